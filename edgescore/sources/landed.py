@@ -152,14 +152,14 @@ def read_edges(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return parse_two_field_lines(lines_of(lines, EDGES_FILE), "\t")
 
 
-def parse_all(lines: DataFrame) -> DataFrame:
+def parse_all(lines: DataFrame, dedupe: bool = True) -> DataFrame:
     """Every distinct landed line parsed in one pass, with its outcome.
 
     Columns: path, line_no, line, kind, status ('loaded', 'quarantined',
     'blank'), the six node fields, src_id, dst_id, label.  Lines of unknown
     files have a null kind and are quarantined.
     """
-    df = distinct_lines(lines).withColumn("kind", file_kind("path"))
+    df = (distinct_lines(lines) if dedupe else lines).withColumn("kind", file_kind("path"))
     spaces = split_pieces("line", " ")
     tabs = split_pieces("line", "\t")
     pieces = (F.when(F.col("kind") == "edges", tabs)
