@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from edgescore.operators import metrics as M
+from edgescore.plans.sql_common import CURVE_POINTS, PR_AREA, ROC_AREA, SCORES, curve_cte, ratio
 from edgescore.sources import tables
 
 RUN = ("run_id",)
@@ -120,3 +121,106 @@ def approx_threshold_curve(spark: SparkSession, folder: str) -> DataFrame:
     """At most 1,000 exact threshold-curve points per run, evenly spaced in rows."""
     curve = M.score_curve(_scores(spark, folder), RUN)
     return M.curve_metrics(M.coarse_curve(curve, RUN), RUN)
+
+
+# ---------------------------------------------------------------- DuckDB statements
+# Independent SQL statements of what the jobs above return, used in tests.
+
+_CONFUSION = """
+cm AS (
+  SELECT run_id, any_value(model) AS model,
+         count(*) FILTER (WHERE prediction = 1.0 AND label = 1.0) AS tp,
+         count(*) FILTER (WHERE prediction = 1.0 AND label = 0.0) AS fp,
+         count(*) FILTER (WHERE prediction = 0.0 AND label = 0.0) AS tn,
+         count(*) FILTER (WHERE prediction = 0.0 AND label = 1.0) AS fn
+  FROM model_scores GROUP BY run_id)"""
+
+POSITIVE_PROBABILITY_SQL = SCORES
+
+CONFUSION_MATRIX_SQL = f"""WITH {_CONFUSION}
+SELECT run_id, model, tp::BIGINT AS tp, fp::BIGINT AS fp, tn::BIGINT AS tn, fn::BIGINT AS fn
+FROM cm"""
+
+PER_CLASS_METRICS_SQL = f"""WITH {_CONFUSION}
+SELECT run_id, {ratio('tp', 'tp + fp')} AS precision_1, {ratio('tp', 'tp + fn')} AS recall_1,
+       {ratio('2 * tp', '2 * tp + fp + fn')} AS f1_1,
+       {ratio('tn', 'tn + fn')} AS precision_0, {ratio('tn', 'tn + fp')} AS recall_0,
+       {ratio('2 * tn', '2 * tn + fn + fp')} AS f1_0
+FROM cm"""
+
+ACCURACY_SQL = f"""WITH {_CONFUSION}
+SELECT run_id, (tp + tn)::DOUBLE / (tp + fp + tn + fn) AS accuracy FROM cm"""
+
+HARD_PREDICTION_AUC_SQL = f"""WITH {_CONFUSION}
+SELECT run_id,
+       CASE WHEN tn + fp = 0 THEN 1.0::DOUBLE WHEN tp + fn = 0 THEN 0.0::DOUBLE
+            ELSE (tp::DOUBLE / (tp + fn) + tn::DOUBLE / (tn + fp)) / 2 END AS auc
+FROM cm"""
+
+THRESHOLD_CURVE_SQL = f"""WITH {curve_cte()}, {CURVE_POINTS}
+SELECT run_id, threshold, tp::BIGINT AS tp, fp::BIGINT AS fp, precision_1, recall_1, f1_1
+FROM curve_m"""
+
+BEST_F1_THRESHOLD_SQL = f"""WITH {curve_cte()}, {CURVE_POINTS}
+SELECT run_id, threshold, f1_1, precision_1, recall_1 FROM best"""
+
+APPLY_THRESHOLD_SQL = f"""WITH {curve_cte()}, {CURVE_POINTS}
+SELECT s.run_id, s.pair_id, s.label, s.score,
+       CASE WHEN s.score >= b.threshold THEN 1.0::DOUBLE ELSE 0.0::DOUBLE END AS predicted
+FROM s JOIN best b USING (run_id)"""
+
+AREA_UNDER_ROC_SQL = f"""WITH {curve_cte()}, {ROC_AREA}
+SELECT run_id, auc FROM roc"""
+
+AREA_UNDER_PR_SQL = f"""WITH {curve_cte()}, {PR_AREA}
+SELECT run_id, auc_pr FROM pr"""
+
+_AT_BEST = """
+at_best AS (
+  SELECT run_id, threshold, f1_1, precision_1, recall_1, tp, fp,
+         n_total - fp AS tn, p_total - tp AS fn
+  FROM best)"""
+
+SCORE_REPORT_SQL = f"""WITH {curve_cte()}, {CURVE_POINTS}, {ROC_AREA}, {_AT_BEST}
+SELECT run_id, roc.auc AS auc_roc, threshold, f1_1, precision_1, recall_1,
+       tp::BIGINT AS tp, fp::BIGINT AS fp, tn::BIGINT AS tn, fn::BIGINT AS fn,
+       {ratio('tn', 'tn + fn')} AS precision_0, {ratio('tn', 'tn + fp')} AS recall_0,
+       {ratio('2 * tn', '2 * tn + fn + fp')} AS f1_0,
+       (tp + tn)::DOUBLE / (tp + fp + tn + fn) AS accuracy
+FROM at_best JOIN roc USING (run_id)"""
+
+ACCURACY_AT_BEST_F1_SQL = f"""WITH {curve_cte()}, {CURVE_POINTS}, {_AT_BEST}
+SELECT run_id, (tp + tn)::DOUBLE / (tp + fp + tn + fn) AS accuracy FROM at_best"""
+
+_HARD_SCORES = "SELECT run_id, label, prediction FROM model_scores"
+
+HARD_PREDICTION_REPORT_SQL = f"""WITH {_CONFUSION}, {curve_cte(_HARD_SCORES, 'prediction')},
+{ROC_AREA}, {PR_AREA}
+SELECT run_id, tp::BIGINT AS tp, fp::BIGINT AS fp, tn::BIGINT AS tn, fn::BIGINT AS fn,
+       {ratio('tp', 'tp + fp')} AS precision_1, {ratio('tp', 'tp + fn')} AS recall_1,
+       {ratio('2 * tp', '2 * tp + fp + fn')} AS f1_1,
+       {ratio('tn', 'tn + fn')} AS precision_0, {ratio('tn', 'tn + fp')} AS recall_0,
+       {ratio('2 * tn', '2 * tn + fn + fp')} AS f1_0,
+       (tp + tn)::DOUBLE / (tp + fp + tn + fn) AS accuracy,
+       roc.auc AS auc_roc, pr.auc_pr
+FROM cm JOIN roc USING (run_id) JOIN pr USING (run_id)"""
+
+COMPARE_MODEL_RUNS_SQL = f"""WITH {curve_cte()}, {CURVE_POINTS}, {ROC_AREA}, {_AT_BEST},
+models AS (SELECT run_id, min(model) AS model FROM model_scores
+           WHERE probability IS NOT NULL GROUP BY run_id)
+SELECT run_id, model, roc.auc AS auc_roc, f1_1 AS best_f1,
+       (tp + tn)::DOUBLE / (tp + fp + tn + fn) AS accuracy,
+       (row_number() OVER (ORDER BY roc.auc DESC, run_id ASC))::INTEGER AS run_rank
+FROM at_best JOIN roc USING (run_id) JOIN models USING (run_id)"""
+
+# Runs under 1,000 rows are exact, so on such data the exact area is the answer.
+APPROX_AREA_UNDER_ROC_SQL = AREA_UNDER_ROC_SQL
+
+APPROX_THRESHOLD_CURVE_SQL = f"""WITH {curve_cte()}, {CURVE_POINTS},
+stepped AS (
+  SELECT *, ceil((p_total + n_total) / 1000.0)::BIGINT AS step, tp + fp AS cum,
+         tp + fp - pos_at - neg_at AS cum0
+  FROM curve_m)
+SELECT run_id, threshold, tp::BIGINT AS tp, fp::BIGINT AS fp, precision_1, recall_1, f1_1
+FROM stepped
+WHERE floor(cum / step) > floor(cum0 / step) OR cum = p_total + n_total"""

@@ -11,6 +11,11 @@ from edgescore.operators import pairs as P
 from edgescore.operators import quality
 from edgescore.operators import text_prep as T
 from edgescore.operators.joins import skew_safe_join
+from edgescore.plans.sql_common import (
+    LABELLED_CANDIDATES,
+    PREPARED_PAPERS,
+    joined_features,
+)
 from edgescore.plans.workspace import run_folder, write_table
 from edgescore.sources import sampling, tables
 
@@ -175,3 +180,74 @@ def pair_coverage_after_sampling(spark: SparkSession, folder: str,
                     *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
                       for c in ("pairs", "joinable", "kept")]))
     return parts[0].unionByName(parts[1])
+
+
+# ---------------------------------------------------------------- DuckDB statements
+# Independent SQL statements of what the jobs above return, used in tests.
+
+_TRAIN_JOINED = f"WITH {PREPARED_PAPERS}, {joined_features('SELECT * FROM train_pairs')}"
+_TEST_JOINED = f"WITH {PREPARED_PAPERS}, {joined_features(LABELLED_CANDIDATES)}"
+_FEATURES = ("common_title_words, common_authors, common_abstract_words, "
+             "publication_year_difference, is_same_journal")
+
+LABEL_PAIRS_SQL = LABELLED_CANDIDATES
+
+COMMON_TITLE_WORDS_SQL = f"{_TRAIN_JOINED} SELECT src_id, dst_id, common_title_words FROM jf"
+COMMON_AUTHORS_SQL = f"{_TRAIN_JOINED} SELECT src_id, dst_id, common_authors FROM jf"
+COMMON_ABSTRACT_WORDS_SQL = f"{_TRAIN_JOINED} SELECT src_id, dst_id, common_abstract_words FROM jf"
+PUBLICATION_YEAR_DIFFERENCE_SQL = (
+    f"{_TRAIN_JOINED} SELECT src_id, dst_id, publication_year_difference FROM jf")
+IS_SAME_JOURNAL_SQL = f"{_TRAIN_JOINED} SELECT src_id, dst_id, is_same_journal FROM jf"
+
+BINARIZE_LABEL_SQL = """
+SELECT src_id, dst_id, label,
+       CASE WHEN label IS NULL THEN NULL WHEN label = 1 THEN 1.0::DOUBLE ELSE 0.0::DOUBLE END
+         AS label_value
+FROM train_pairs"""
+
+DROP_INCOMPLETE_PAIRS_SQL = f"""{_TRAIN_JOINED}
+SELECT src_id, dst_id, label, label_value IS NULL AS missing_label,
+       publication_year_difference IS NULL AS missing_year
+FROM jf WHERE label_value IS NULL OR publication_year_difference IS NULL"""
+
+PAIR_FEATURES_SQL = f"""{_TRAIN_JOINED}
+SELECT src_id, dst_id, label_value AS label, {_FEATURES}
+FROM jf WHERE label_value IS NOT NULL AND publication_year_difference IS NOT NULL"""
+
+TEST_PAIR_FEATURES_SQL = f"""{_TEST_JOINED}
+SELECT src_id, dst_id, label_value AS label, {_FEATURES}
+FROM jf WHERE label_value IS NOT NULL AND publication_year_difference IS NOT NULL"""
+
+FEATURE_MEANS_BY_LABEL_SQL = f"""{_TRAIN_JOINED}
+SELECT label_value AS label, count(*)::BIGINT AS pairs,
+       avg(common_title_words)::DOUBLE AS mean_common_title_words,
+       avg(common_authors)::DOUBLE AS mean_common_authors,
+       avg(common_abstract_words)::DOUBLE AS mean_common_abstract_words,
+       avg(publication_year_difference)::DOUBLE AS mean_publication_year_difference,
+       avg(is_same_journal)::DOUBLE AS mean_is_same_journal
+FROM jf WHERE label_value IS NOT NULL AND publication_year_difference IS NOT NULL
+GROUP BY label_value"""
+
+
+def _pair_quality_sql(name: str, labelled: bool) -> str:
+    label_cols = (
+        "count(*) FILTER (WHERE label IS NULL OR label NOT IN (0, 1))::BIGINT",
+        "(SELECT count(*) FROM (SELECT src_id, dst_id FROM train_pairs WHERE label IN (0, 1) "
+        "GROUP BY src_id, dst_id HAVING count(DISTINCT label) = 2))::BIGINT",
+    ) if labelled else ("NULL::BIGINT", "NULL::BIGINT")
+    return f"""
+SELECT '{name}' AS table_name, count(*)::BIGINT AS row_count,
+       (count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {name})))::BIGINT
+         AS duplicate_rows,
+       count(*) FILTER (WHERE src_id = dst_id)::BIGINT AS self_pairs,
+       count(*) FILTER (WHERE src_id NOT IN (SELECT node_id FROM papers)
+                        OR src_id IS NULL AND NOT EXISTS (
+                          SELECT 1 FROM papers WHERE node_id IS NULL))::BIGINT AS unknown_src,
+       count(*) FILTER (WHERE dst_id IS NULL
+                        OR dst_id NOT IN (SELECT node_id FROM papers))::BIGINT AS unknown_dst,
+       {label_cols[0]} AS bad_label, {label_cols[1]} AS conflicting_pairs
+FROM {name}"""
+
+
+VALIDATE_PAIRS_SQL = " UNION ALL ".join(
+    _pair_quality_sql(n, n == "train_pairs") for n in ("train_pairs", "test_pairs", "cite_edges"))

@@ -13,6 +13,7 @@ from edgescore.functions.text import split_authors as split_authors_column
 from edgescore.functions.vectors import sparse_entries
 from edgescore.operators import quality
 from edgescore.operators import text_prep as T
+from edgescore.plans.sql_common import USABLE_YEAR
 from edgescore.sources import sampling, tables
 
 
@@ -81,3 +82,27 @@ def sample_nodes_by_hash(spark: SparkSession, folder: str) -> DataFrame:
 def validate_papers(spark: SparkSession, folder: str) -> DataFrame:
     """One-row quality summary of the paper table."""
     return quality.validate_papers(tables.papers(spark, folder))
+
+
+# ---------------------------------------------------------------- DuckDB statements
+# Independent SQL statements of what the jobs above return, used in tests.
+
+FILL_MISSING_TEXT_SQL = """
+SELECT node_id, year, coalesce(title, '') AS title, coalesce(authors, '') AS authors,
+       coalesce(journal, '') AS journal, coalesce(abstract, '') AS abstract
+FROM papers"""
+
+VALIDATE_PAPERS_SQL = f"""
+SELECT count(*)::BIGINT AS row_count,
+       count(DISTINCT node_id)::BIGINT AS distinct_ids,
+       (count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM papers)))::BIGINT
+         AS duplicate_rows,
+       (SELECT count(*) FROM (SELECT node_id FROM (SELECT DISTINCT * FROM papers)
+                              GROUP BY node_id HAVING count(*) >= 2))::BIGINT
+         AS conflicting_ids,
+       count(*) FILTER (WHERE {USABLE_YEAR.format('year')} IS NULL)::BIGINT AS bad_year,
+       count(*) FILTER (WHERE coalesce(title, '') = '')::BIGINT AS null_title,
+       count(*) FILTER (WHERE coalesce(authors, '') = '')::BIGINT AS null_authors,
+       count(*) FILTER (WHERE coalesce(journal, '') = '')::BIGINT AS null_journal,
+       count(*) FILTER (WHERE coalesce(abstract, '') = '')::BIGINT AS null_abstract
+FROM papers"""
