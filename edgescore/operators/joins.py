@@ -32,26 +32,44 @@ def null_safe_condition(left: DataFrame, right: DataFrame,
 
 
 def find_hot_keys(df: DataFrame, keys: Sequence[str], *, sample_fraction: float = 0.02,
-                  min_share: float = 0.002, max_keys: int = 500,
-                  seed: int = 7) -> list[tuple]:
-    """Key values that hold at least ``min_share`` of a sample of ``df``.
+                  min_count: int = 5, max_keys: int = 500, seed: int = 7) -> list[tuple]:
+    """The heaviest key values of ``df``, found in a Bernoulli sample.
 
-    Reads only the key columns of a Bernoulli sample; returns at most
-    ``max_keys`` tuples, so the driver never holds more than that.
+    Reads only the key columns of the sample and returns the at most
+    ``max_keys`` values seen at least ``min_count`` times, heaviest first, so
+    the driver never holds more than that.  One small Spark job.
     """
-    sample = df.select(*keys).sample(False, sample_fraction, seed)
-    total = sample.count()
-    if total == 0:
-        return []
-    threshold = max(2, int(total * min_share))
-    rows = (sample.groupBy(*keys).count()
-            .filter(F.col("count") >= threshold)
+    rows = (df.select(*keys).sample(False, sample_fraction, seed)
+            .groupBy(*keys).count()
+            .filter(F.col("count") >= min_count)
             .orderBy(F.desc("count"))
             .limit(max_keys)
             .collect())
     return [tuple(r[k] for k in keys) for r in rows]
 
 
+def find_hot_ends(pairs: DataFrame, ends: Sequence[str] = ("src_id", "dst_id"), *,
+                  sample_fraction: float = 0.02, min_count: int = 5, max_keys: int = 500,
+                  seed: int = 7) -> dict[str, list[tuple]]:
+    """Heaviest values of each id column of a pair table, from one sampled job.
+
+    Returns column name -> at most ``max_keys`` one-element key tuples.
+    """
+    entries = F.array(*[F.struct(F.lit(c).alias("end"), F.col(c).alias("key")) for c in ends])
+    rows = (pairs.select(*ends).sample(False, sample_fraction, seed)
+            .select(F.explode(entries).alias("e")).select("e.end", "e.key")
+            .groupBy("end", "key").count()
+            .filter(F.col("count") >= min_count)
+            .orderBy(F.desc("count"))
+            .limit(max_keys * len(ends))
+            .collect())
+    out: dict[str, list[tuple]] = {c: [] for c in ends}
+    for r in rows:
+        if len(out[r["end"]]) < max_keys:
+            out[r["end"]].append((r["key"],))
+    return out
+
+
 def _hot_frame(spark, df: DataFrame, keys: Sequence[str], hot: list[tuple],
                names: Sequence[str]) -> DataFrame:
     fields = [df.schema[k] for k in keys]

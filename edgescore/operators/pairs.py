@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgescore.functions.text import occurrence_tags, usable_year
-from edgescore.operators.joins import find_hot_keys, skew_safe_join
+from edgescore.operators.joins import find_hot_ends, find_hot_keys, skew_safe_join
 
 
 def label_pairs(candidates: DataFrame, edges: DataFrame, *,
@@ -45,7 +45,8 @@ class HotKeys:
 
     @staticmethod
     def of(pairs: DataFrame) -> "HotKeys":
-        return HotKeys(find_hot_keys(pairs, ["src_id"]), find_hot_keys(pairs, ["dst_id"]))
+        found = find_hot_ends(pairs, ("src_id", "dst_id"))
+        return HotKeys(found["src_id"], found["dst_id"])
 
     @staticmethod
     def none() -> "HotKeys":

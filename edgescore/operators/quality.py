@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgescore.functions.text import is_usable_year
-from edgescore.operators.joins import find_hot_keys, skew_safe_join
+from edgescore.operators.joins import find_hot_ends, skew_safe_join
 from edgescore.operators.text_prep import PAPER_COLUMNS
 
 
@@ -54,10 +54,11 @@ def _known_flags(pairs: DataFrame, ids: DataFrame) -> DataFrame:
     whether each end names a paper."""
     known_src = ids.select(F.col("node_id").alias("_ks"), F.lit(True).alias("_src_known"))
     known_dst = ids.select(F.col("node_id").alias("_kd"), F.lit(True).alias("_dst_known"))
+    hot = find_hot_ends(pairs, ("src_id", "dst_id"))
     with_src = skew_safe_join(pairs, known_src, ["src_id"], ["_ks"], "left",
-                              hot=find_hot_keys(pairs, ["src_id"]), spread_by=["dst_id"])
+                              hot=hot["src_id"], spread_by=["dst_id"])
     both = skew_safe_join(with_src, known_dst, ["dst_id"], ["_kd"], "left",
-                          hot=find_hot_keys(pairs, ["dst_id"]), spread_by=["src_id"])
+                          hot=hot["dst_id"], spread_by=["src_id"])
     return both.drop("_ks", "_kd")
 
 

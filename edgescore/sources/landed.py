@@ -33,9 +33,10 @@ NODE_FIELDS = ("node_id", "year", "title", "authors", "journal", "abstract")
 
 # One CSV field after a leading comma: either a double-quoted field (which may
 # hold commas and doubled quotes) that ends at a comma or the end of the line,
-# or a run of non-commas.
-_CSV_FIELD = r',("(?:[^"]|"")*"(?=,|$)|[^,]*)'
-_QUOTED = r'^"(?:[^"]|"")*"$'
+# or a run of non-commas.  Possessive quantifiers keep Java's regex engine from
+# recursing once per character on long quoted abstracts.
+_CSV_FIELD = r',("(?:[^"]++|"")*+"(?=,|$)|[^,]*+)'
+_QUOTED = r'^"(?:[^"]++|"")*+"$'
 # A label is an optional sign and decimal digits; range is checked by the cast.
 _INTEGER = r"^[+-]?[0-9]+$"
 # Lines made only of whitespace carry no node.
