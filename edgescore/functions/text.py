@@ -40,7 +40,7 @@ FILLED_TEXT_COLUMNS = ("title", "authors", "journal", "abstract")
 
 # A year is usable when, after trimming spaces and tabs, it is ASCII digits with
 # an optional fractional part; the integer part is its value.
-USABLE_YEAR_PATTERN = r"^[ \t]*([0-9]+)(\.[0-9]+)?[ \t]*$"
+USABLE_YEAR_PATTERN = r"^[ \t]*([0-9]+)(\.[0-9]+)?[ \t]*\z"
 
 # Separates a token from its occurrence number; the number never contains it,
 # so the tagged form stays unique.

@@ -35,10 +35,11 @@ NODE_FIELDS = ("node_id", "year", "title", "authors", "journal", "abstract")
 # hold commas and doubled quotes) that ends at a comma or the end of the line,
 # or a run of non-commas.  Possessive quantifiers keep Java's regex engine from
 # recursing once per character on long quoted abstracts.
-_CSV_FIELD = r',("(?:[^"]++|"")*+"(?=,|$)|[^,]*+)'
-_QUOTED = r'^"(?:[^"]++|"")*+"$'
+_CSV_FIELD = r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*+)'
+_QUOTED = r'^"(?:[^"]++|"")*+"\z'
 # A label is an optional sign and decimal digits; range is checked by the cast.
-_INTEGER = r"^[+-]?[0-9]+$"
+# ``\z`` is the very end: Java's ``$`` would also match before a final '\r'.
+_INTEGER = r"^[+-]?[0-9]+\z"
 # Lines made only of whitespace carry no node.
 _BLANK = r"^\s*$"
 
@@ -69,7 +70,7 @@ def split_pieces(line: Column | str, separator: str) -> Column:
     """Pieces between single separators, trailing empty pieces dropped."""
     col = F.col(line) if isinstance(line, str) else line
     sep = "\\t" if separator == "\t" else separator
-    trimmed_tail = F.regexp_replace(col, f"(?:{sep})+$", "")
+    trimmed_tail = F.regexp_replace(col, f"(?:{sep})+\\z", "")
     return F.when(trimmed_tail == "", F.array().cast("array<string>")).otherwise(
         F.split(trimmed_tail, sep, -1))
 
