@@ -82,7 +82,8 @@ def occurrence_tags(tokens: Column | str) -> Column:
     ['x', 'x', 'y'] becomes ['x\\0' + '0', 'x\\0' + '1', 'y\\0' + '0'].  The
     tagged lists of two texts share exactly min(count in A, count in B) entries
     per word, so the multiset overlap is the size of a plain set intersection.
-    Tagging runs once per paper, not once per pair.
+    This form rescans the list for every token; ``sorted_occurrence_tags`` is
+    the fast form for a column that is already sorted.
     """
     arr = F.col(tokens) if isinstance(tokens, str) else tokens
     return F.transform(
@@ -95,6 +96,31 @@ def occurrence_tags(tokens: Column | str) -> Column:
     )
 
 
+def with_occurrence_tags(df, tokens: str, out: str):
+    """Add column ``out``: the occurrence tags of the token list ``tokens``.
+
+    Same tags as ``occurrence_tags`` (in sorted order) in linear time: the list
+    is sorted, the start of each run of equal tokens is found, and each run of
+    length k yields its token tagged 0 to k - 1.  The steps are separate
+    projections so the sorted list and the run starts are computed once.
+    """
+    from pyspark.sql import functions as F
+
+    s_name, r_name = f"_{out}_sorted", f"_{out}_starts"
+    s, r = F.col(s_name), F.col(r_name)
+    n = F.size(s)
+    starts = F.filter(F.sequence(F.lit(0), F.greatest(n - 1, F.lit(0))),
+                      lambda i: (i < n) & ((i == 0) | (F.get(s, i) != F.get(s, i - 1))))
+    runs = F.transform(r, lambda start, j: F.transform(
+        F.sequence(F.lit(0), F.coalesce(F.get(r, j + 1), n) - start - 1),
+        lambda m: F.concat(F.get(s, start), F.lit(_TAG_SEPARATOR), m.cast("string"))))
+    tags = F.when(n == 0, F.array().cast("array<string>")).otherwise(F.flatten(runs))
+    return (df.withColumn(s_name, F.sort_array(tokens))
+            .withColumn(r_name, starts)
+            .withColumn(out, tags)
+            .drop(s_name, r_name))
+
+
 def tagged_overlap(tags_a: Column | str, tags_b: Column | str) -> Column:
     """Multiset overlap of two token lists given their occurrence tags; 0 for null."""
     a = F.col(tags_a) if isinstance(tags_a, str) else tags_a

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgescore.functions.text import occurrence_tags, usable_year
+from edgescore.functions.text import usable_year, with_occurrence_tags
 from edgescore.operators.joins import find_hot_ends, find_hot_keys, skew_safe_join
 
 
@@ -73,13 +73,19 @@ def node_side(nodes: DataFrame, prefix: str, *, attributes: bool = True,
         cols += [
             usable_year("year").alias(f"{prefix}year_value"),
             F.col("journal").alias(f"{prefix}journal_key"),
-            occurrence_tags("authors_tokens").alias(f"{prefix}authors_tags"),
-            occurrence_tags("title_clean").alias(f"{prefix}title_tags"),
-            occurrence_tags("abstract_clean").alias(f"{prefix}abstract_tags"),
+            F.col("authors_tokens").alias("_authors_list"),
+            F.col("title_clean").alias("_title_list"),
+            F.col("abstract_clean").alias("_abstract_list"),
         ]
     if tfidf:
         cols.append(F.col("tf_idf").alias(f"{prefix}tf_idf"))
-    return nodes.select(*cols)
+    side = nodes.select(*cols)
+    if not overlap_inputs:
+        return side
+    # The tags, not the raw lists, are what the pair join carries.
+    for name in ("authors", "title", "abstract"):
+        side = with_occurrence_tags(side, f"_{name}_list", f"{prefix}{name}_tags")
+    return side.drop("_authors_list", "_title_list", "_abstract_list")
 
 
 def attach_source(pairs: DataFrame, nodes: DataFrame, *, hot: HotKeys | None = None,
