@@ -256,53 +256,72 @@ def threshold_curve(scores: DataFrame, group_cols: Sequence[str] = ("run_id",),
     return curve_metrics(score_curve(scores, group_cols, score, label), group_cols)
 
 
-def roc_area(curve: DataFrame, group_cols: Sequence[str] = ("run_id",)) -> DataFrame:
-    """Trapezoid ROC area from (0, 0) through each threshold's point to (1, 1)."""
+def _roc_term() -> Column:
     tp, fp, P, N = F.col("tp"), F.col("fp"), F.col("P"), F.col("N")
     x, y = ratio(fp, N), ratio(tp, P)
     x0, y0 = ratio(fp - F.col("neg_at"), N), ratio(tp - F.col("pos_at"), P)
-    term = (x - x0) * (y + y0) / 2
-    agg = curve.groupBy(*group_cols).agg(F.sum(term).alias("_a"), F.max("P").alias("_P"),
-                                         F.max("N").alias("_N"))
-    last = F.when(F.col("_N") == 0,
-                  (1 + F.when(F.col("_P") > 0, F.lit(1.0)).otherwise(F.lit(0.0))) / 2) \
-        .otherwise(F.lit(0.0))
-    return agg.select(*group_cols, (F.col("_a") + last).alias("auc"))
+    return (x - x0) * (y + y0) / 2
 
 
-def pr_area(curve: DataFrame, group_cols: Sequence[str] = ("run_id",)) -> DataFrame:
-    """Trapezoid area over recall, starting at (0, precision at the top score)."""
+def _pr_term() -> Column:
     tp, fp, P = F.col("tp"), F.col("fp"), F.col("P")
     tp0, fp0 = tp - F.col("pos_at"), fp - F.col("neg_at")
     p = ratio(tp, tp + fp)
     p0 = F.when(tp0 + fp0 == 0, p).otherwise(ratio(tp0, tp0 + fp0))
-    r, r0 = ratio(tp, P), ratio(tp0, P)
-    term = (r - r0) * (p + p0) / 2
-    return curve.groupBy(*group_cols).agg(F.sum(term).alias("auc_pr"))
+    return (ratio(tp, P) - ratio(tp0, P)) * (p + p0) / 2
+
+
+def _best_struct() -> Column:
+    tp, fp, P = F.col("tp"), F.col("fp"), F.col("P")
+    return F.struct(ratio(2 * tp, tp + fp + P).alias("f1_1"), F.col("threshold"),
+                    ratio(tp, tp + fp).alias("precision_1"), ratio(tp, P).alias("recall_1"),
+                    tp, fp, P, F.col("N"))
+
+
+def curve_summary(curve: DataFrame, group_cols: Sequence[str] = ("run_id",)) -> DataFrame:
+    """ROC area, PR area and the best-F1 row of each group, in one aggregate.
+
+    ROC: trapezoids from (0, 0) through each threshold's point to (1, 1).  PR:
+    trapezoids over recall starting at (0, precision at the top score).  Best:
+    highest F1, computed as 2tp / (tp + fp + P) (one rounding of exact counts,
+    so equal ratios compare equal), ties to the higher threshold.
+    """
+    agg = curve.groupBy(*group_cols).agg(
+        F.sum(_roc_term()).alias("_roc"), F.sum(_pr_term()).alias("auc_pr"),
+        F.max(_best_struct()).alias("_b"))
+    n_total, p_total = F.col("_b.N"), F.col("_b.P")
+    last = F.when(n_total == 0,
+                  (1 + F.when(p_total > 0, F.lit(1.0)).otherwise(F.lit(0.0))) / 2) \
+        .otherwise(F.lit(0.0))
+    return agg.select(*group_cols, (F.col("_roc") + last).alias("auc"), "auc_pr", "_b.*")
+
+
+def roc_area(curve: DataFrame, group_cols: Sequence[str] = ("run_id",)) -> DataFrame:
+    """Trapezoid ROC area from (0, 0) through each threshold's point to (1, 1)."""
+    return curve_summary(curve, group_cols).select(*group_cols, "auc")
+
+
+def pr_area(curve: DataFrame, group_cols: Sequence[str] = ("run_id",)) -> DataFrame:
+    """Trapezoid area over recall, starting at (0, precision at the top score)."""
+    return curve_summary(curve, group_cols).select(*group_cols, "auc_pr")
 
 
 def best_f1(curve: DataFrame, group_cols: Sequence[str] = ("run_id",)) -> DataFrame:
     """Highest-F1 row per group; equal F1 goes to the higher threshold.
 
-    F1 is computed as 2tp / (tp + fp + P), a single rounding of exact counts,
-    so equal ratios compare equal.  Columns: group, threshold, f1_1,
-    precision_1, recall_1, tp, fp, P, N.
+    Columns: group, f1_1, threshold, precision_1, recall_1, tp, fp, P, N.
     """
-    tp, fp, P = F.col("tp"), F.col("fp"), F.col("P")
-    ranked = curve.select(*group_cols, F.struct(
-        ratio(2 * tp, tp + fp + P).alias("f1_1"), F.col("threshold"),
-        ratio(tp, tp + fp).alias("precision_1"), ratio(tp, P).alias("recall_1"),
-        tp, fp, P, F.col("N")).alias("_b"))
-    return ranked.groupBy(*group_cols).agg(F.max("_b").alias("_b")).select(*group_cols, "_b.*")
+    return curve_summary(curve, group_cols).drop("auc", "auc_pr")
 
 
-def report_at_best(best: DataFrame, group_cols: Sequence[str] = ("run_id",)) -> DataFrame:
+def report_at_best(best: DataFrame, group_cols: Sequence[str] = ("run_id",),
+                   extra: Sequence[str] = ()) -> DataFrame:
     """Confusion counts, class-0 metrics and accuracy at each group's best threshold."""
     tp, fp = F.col("tp"), F.col("fp")
     tn = (F.col("N") - fp)
     fn = (F.col("P") - tp)
     m = class_metrics(tp, fp, tn, fn)
-    return best.select(*group_cols, "threshold", "f1_1", "precision_1", "recall_1",
+    return best.select(*group_cols, *extra, "threshold", "f1_1", "precision_1", "recall_1",
                        tp.alias("tp"), fp.alias("fp"), tn.cast("bigint").alias("tn"),
                        fn.cast("bigint").alias("fn"),
                        m["precision_0"].alias("precision_0"), m["recall_0"].alias("recall_0"),
@@ -313,12 +332,12 @@ def report_at_best(best: DataFrame, group_cols: Sequence[str] = ("run_id",)) ->
 def score_report(scores: DataFrame, group_cols: Sequence[str] = ("run_id",),
                  score: str = "score", label: str = "label") -> DataFrame:
     """ROC area, best-F1 threshold and the confusion metrics there, per group."""
-    curve = score_curve(scores, group_cols, score, label)
-    auc = roc_area(curve, group_cols).withColumnRenamed("auc", "auc_roc")
-    rep = report_at_best(best_f1(curve, group_cols), group_cols)
+    summary = curve_summary(score_curve(scores, group_cols, score, label), group_cols)
+    rep = report_at_best(summary.withColumnRenamed("auc", "auc_roc"), group_cols,
+                         extra=("auc_roc",))
     cols = ["auc_roc", "threshold", "f1_1", "precision_1", "recall_1", "tp", "fp", "tn", "fn",
             "precision_0", "recall_0", "f1_0", "accuracy"]
-    return auc.join(rep, list(group_cols), "inner").select(*group_cols, *cols)
+    return rep.select(*group_cols, *cols)
 
 
 def hard_prediction_report(df: DataFrame, group_cols: Sequence[str] = ("run_id",),
@@ -332,7 +351,7 @@ def hard_prediction_report(df: DataFrame, group_cols: Sequence[str] = ("run_id",
     base = c.select(*g, "tp", "fp", "tn", "fn", *[v.alias(k) for k, v in m.items()],
                     accuracy_of(tp, fp, tn, fn).alias("accuracy"))
     curve = score_curve(df, g, prediction, label, buckets=4)
-    areas = roc_area(curve, g).withColumnRenamed("auc", "auc_roc").join(pr_area(curve, g), g)
+    areas = curve_summary(curve, g).select(*g, F.col("auc").alias("auc_roc"), "auc_pr")
     return base.join(areas, g, "inner")
 
 

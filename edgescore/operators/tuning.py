@@ -105,7 +105,7 @@ def accuracy_at_best_threshold(scored: DataFrame) -> float | None:
     return None if row is None else row["accuracy"]
 
 
-def search_layer_shapes(train: DataFrame, test: DataFrame, shapes=None, parallelism: int = 4,
+def search_layer_shapes(train: DataFrame, test: DataFrame, shapes=None, parallelism: int = 8,
                         features: str = "features", label: str = "label") -> ShapeSearch:
     """Fit one network per shape on ``train``, score ``test``, keep the best.
 

@@ -99,15 +99,14 @@ def compare_model_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Leaderboard of probabilistic runs by ROC area, with best F1 and accuracy."""
     ms = tables.model_scores(spark, folder)
     scores = M.positive_probability(ms)
-    curve = M.score_curve(scores, RUN)
-    auc = M.roc_area(curve, RUN).withColumnRenamed("auc", "auc_roc")
-    at_best = M.report_at_best(M.best_f1(curve, RUN), RUN).select(
-        "run_id", F.col("f1_1").alias("best_f1"), "accuracy")
+    summary = M.curve_summary(M.score_curve(scores, RUN), RUN)
+    at_best = M.report_at_best(summary, RUN, extra=("auc",)).select(
+        "run_id", F.col("auc").alias("auc_roc"), F.col("f1_1").alias("best_f1"), "accuracy")
     models = ms.filter(F.col("probability").isNotNull()).groupBy("run_id").agg(
         F.min("model").alias("model"))
     # One row per run: ranking them in a single window is a tiny sort.
     rank = Window.orderBy(F.desc("auc_roc"), F.asc("run_id"))
-    return (auc.join(at_best, "run_id").join(models, "run_id")
+    return (at_best.join(models, "run_id")
             .select("run_id", "model", "auc_roc", "best_f1", "accuracy",
                     F.row_number().over(rank).cast("int").alias("run_rank")))
 
