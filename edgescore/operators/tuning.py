@@ -35,6 +35,28 @@ MLP_WIDTHS = (4, 8, 12, 16)
 MLP_MAX_HIDDEN_LAYERS = 3
 
 
+def memory_bounded_parallelism(spark, bytes_per_fit: float, cap: int) -> int:
+    """How many fits may run at once so their copies of the data fit in memory.
+
+    MLlib trees bin every row into a dense int array and networks stack rows
+    into dense blocks, so each concurrent fit holds about ``bytes_per_fit``.
+    The budget is half the unified memory of all block managers (the
+    executors, or the driver in local mode).
+    """
+    status = spark.sparkContext._jsc.sc().getExecutorMemoryStatus()
+    it = status.values().iterator()
+    total = 0
+    while it.hasNext():
+        total += it.next()._1()
+    if bytes_per_fit <= 0:
+        return max(1, cap)
+    return int(max(1, min(cap, (0.5 * total) // bytes_per_fit)))
+
+
+def _dense_bytes(df: DataFrame, width: int, bytes_per_value: int) -> float:
+    return float(df.count()) * width * bytes_per_value
+
+
 def add_folds(df: DataFrame, folds: int = FOLDS, seed: int = FOLD_SEED,
               cols=("src_id", "dst_id"), name: str = "fold") -> DataFrame:
     """Assign each row a fold from a hash of its pair ids."""
@@ -64,6 +86,9 @@ def tune_depth(train: DataFrame, kind: str = "decision_tree", depths=DEPTH_GRID,
     refitted on all rows."""
     est = decision_tree() if kind == "decision_tree" else random_forest()
     est = est.setFeaturesCol(features).setLabelCol(label)
+    # Each fold's fit bins 4/5 of the rows into dense int arrays.
+    per_fit = 0.8 * _dense_bytes(train, feature_width(train, features), 4)
+    parallelism = memory_bounded_parallelism(train.sparkSession, per_fit, parallelism)
     grid = ParamGridBuilder().addGrid(est.maxDepth, list(depths)).build()
     data = add_folds(train, folds, seed)
     cv = CrossValidator(estimator=est, estimatorParamMaps=grid,
@@ -114,6 +139,9 @@ def search_layer_shapes(train: DataFrame, test: DataFrame, shapes=None, parallel
     """
     shapes = list(shapes or layer_shapes())
     width = feature_width(train, features)
+    # Each fit stacks the rows into dense blocks of doubles.
+    parallelism = memory_bounded_parallelism(train.sparkSession,
+                                             _dense_bytes(train, width, 8), parallelism)
 
     def run(shape):
         est = multilayer_perceptron(width, shape).setFeaturesCol(features).setLabelCol(label)
