@@ -7,14 +7,12 @@ from (B, A).
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgescore.functions.text import tagged_overlap
-from edgescore.operators.pairs import HotKeys, attach_both
+from edgescore.operators.pairs import HotKeys, OverlapOptions, attach_both
 
 FEATURE_COLUMNS = (
     "common_title_words",
@@ -42,12 +40,14 @@ def feature_expressions() -> dict[str, Column]:
         "common_authors": tagged_overlap("src_authors_tags", "dst_authors_tags"),
         "common_abstract_words": tagged_overlap("src_abstract_tags", "dst_abstract_tags"),
         "publication_year_difference": F.abs(F.col("src_year_value") - F.col("dst_year_value")),
-        "is_same_journal": (F.col("src_journal_key") == F.col("dst_journal_key")).cast("int"),
+        "is_same_journal": F.coalesce(
+            (F.col("src_journal_key") == F.col("dst_journal_key")).cast("int"), F.lit(0)),
     }
 
 
 def joined_features(pairs: DataFrame, nodes: DataFrame, *, hot: HotKeys | None = None,
-                    tfidf: bool = False, attributes: bool = False) -> DataFrame:
+                    tfidf: bool = False, attributes: bool = False,
+                    options: OverlapOptions = OverlapOptions()) -> DataFrame:
     """Every joined row of ``pairs`` with both papers, with the five features.
 
     Keeps src_id, dst_id and, if present, the raw ``label``; adds
@@ -55,7 +55,7 @@ def joined_features(pairs: DataFrame, nodes: DataFrame, *, hot: HotKeys | None =
     Incomplete rows are kept here; ``complete_rows`` removes them.
     """
     joined = attach_both(pairs, nodes, hot=hot, attributes=attributes,
-                         overlap_inputs=True, tfidf=tfidf)
+                         overlap_inputs=True, tfidf=tfidf, options=options)
     exprs = feature_expressions()
     cols = [F.col("src_id"), F.col("dst_id")]
     if "label" in pairs.columns:
@@ -90,13 +90,14 @@ def incomplete_rows(df: DataFrame) -> DataFrame:
 
 
 def pair_feature_table(pairs: DataFrame, nodes: DataFrame, *, hot: HotKeys | None = None,
-                       tfidf: bool = False) -> DataFrame:
+                       tfidf: bool = False,
+                       options: OverlapOptions = OverlapOptions()) -> DataFrame:
     """Feature table: src_id, dst_id, label (double) and the five features.
 
     ``pairs`` may carry an integer ``label``; without one (unlabelled
     candidates) only the ids and features come out.
     """
-    df = complete_rows(joined_features(pairs, nodes, hot=hot, tfidf=tfidf))
+    df = complete_rows(joined_features(pairs, nodes, hot=hot, tfidf=tfidf, options=options))
     cols = ["src_id", "dst_id"]
     if "label" in pairs.columns:
         cols.append(F.col("label_value").alias("label"))
@@ -117,10 +118,3 @@ def assemble_features(features: DataFrame, *, with_tfidf: bool = True,
     inputs = VECTOR_INPUTS if with_tfidf else FEATURE_COLUMNS
     return assembler(inputs, output).transform(features)
 
-
-@dataclass
-class FeatureTables:
-    """Training and scoring feature tables built with one text preparation."""
-
-    train: DataFrame
-    test: DataFrame

@@ -53,8 +53,22 @@ class HotKeys:
         return HotKeys([], [])
 
 
+@dataclass(frozen=True)
+class OverlapOptions:
+    """Opt-in departures from the project's feature definitions.
+
+    ``trim_authors`` trims blanks around author names so ' Bob' matches
+    'Bob'.  With ``missing_matches`` off, empty tokens, empty author names and
+    empty journals no longer count as shared.
+    """
+
+    trim_authors: bool = False
+    missing_matches: bool = True
+
+
 def node_side(nodes: DataFrame, prefix: str, *, attributes: bool = True,
-              overlap_inputs: bool = True, tfidf: bool = False) -> DataFrame:
+              overlap_inputs: bool = True, tfidf: bool = False,
+              options: OverlapOptions = OverlapOptions()) -> DataFrame:
     """Per-paper columns needed at one end of a pair, renamed with ``prefix``.
 
     ``nodes`` is a prepared paper table.  Year parsing and occurrence tagging
@@ -70,12 +84,20 @@ def node_side(nodes: DataFrame, prefix: str, *, attributes: bool = True,
             F.col("abstract_clean").alias(f"{prefix}abstract_clean"),
         ]
     if overlap_inputs:
+        authors = F.col("authors_tokens")
+        if options.trim_authors:
+            authors = F.transform(authors, lambda a: F.trim(a))
+        lists = [authors, F.col("title_clean"), F.col("abstract_clean")]
+        journal = F.col("journal")
+        if not options.missing_matches:
+            lists = [F.filter(x, lambda t: t != "") for x in lists]
+            journal = F.when(journal != "", journal)
         cols += [
             usable_year("year").alias(f"{prefix}year_value"),
-            F.col("journal").alias(f"{prefix}journal_key"),
-            F.col("authors_tokens").alias("_authors_list"),
-            F.col("title_clean").alias("_title_list"),
-            F.col("abstract_clean").alias("_abstract_list"),
+            journal.alias(f"{prefix}journal_key"),
+            lists[0].alias("_authors_list"),
+            lists[1].alias("_title_list"),
+            lists[2].alias("_abstract_list"),
         ]
     if tfidf:
         cols.append(F.col("tf_idf").alias(f"{prefix}tf_idf"))
@@ -89,10 +111,12 @@ def node_side(nodes: DataFrame, prefix: str, *, attributes: bool = True,
 
 
 def attach_source(pairs: DataFrame, nodes: DataFrame, *, hot: HotKeys | None = None,
-                  attributes: bool = True, overlap_inputs: bool = False) -> DataFrame:
+                  attributes: bool = True, overlap_inputs: bool = False,
+                  options: OverlapOptions = OverlapOptions()) -> DataFrame:
     """Inner join of pairs with the citing paper's prepared attributes."""
     hot = hot or HotKeys.none()
-    side = node_side(nodes, "src_", attributes=attributes, overlap_inputs=overlap_inputs)
+    side = node_side(nodes, "src_", attributes=attributes, overlap_inputs=overlap_inputs,
+                     options=options)
     spread = [c for c in ("dst_id", "label") if c in pairs.columns]
     return skew_safe_join(pairs, side, ["src_id"], ["src_node_id"], "inner",
                           hot=hot.src, spread_by=spread).drop("src_node_id")
@@ -100,7 +124,7 @@ def attach_source(pairs: DataFrame, nodes: DataFrame, *, hot: HotKeys | None = N
 
 def attach_both(pairs: DataFrame, nodes: DataFrame, *, hot: HotKeys | None = None,
                 attributes: bool = True, overlap_inputs: bool = True,
-                tfidf: bool = False) -> DataFrame:
+                tfidf: bool = False, options: OverlapOptions = OverlapOptions()) -> DataFrame:
     """Join pairs to the citing and the cited paper; pairs missing either drop out.
 
     The cited end is joined last because it carries the wide TF-IDF vector and
@@ -108,9 +132,9 @@ def attach_both(pairs: DataFrame, nodes: DataFrame, *, hot: HotKeys | None = Non
     """
     hot = hot or HotKeys.none()
     with_src = attach_source(pairs, nodes, hot=hot, attributes=attributes,
-                             overlap_inputs=overlap_inputs)
+                             overlap_inputs=overlap_inputs, options=options)
     side = node_side(nodes, "dst_", attributes=attributes, overlap_inputs=overlap_inputs,
-                     tfidf=tfidf)
+                     tfidf=tfidf, options=options)
     spread = [c for c in ("src_id", "label") if c in pairs.columns]
     return skew_safe_join(with_src, side, ["dst_id"], ["dst_node_id"], "inner",
                           hot=hot.dst, spread_by=spread).drop("dst_node_id")

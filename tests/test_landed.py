@@ -120,3 +120,19 @@ def test_stream_labelling_equals_batch_after_restart(spark, scratch):
         "src_id", "dst_id"), edges).collect())
     assert streamed == batch
     assert len(streamed) == 5
+
+
+def test_reading_files_from_storage(spark, scratch):
+    from edgescore.sources import files
+
+    # Invented upstream files.
+    with open(f"{scratch}/node_information.csv", "w") as fh:
+        fh.write('1,1999,"A, b",Ann,J,abs\n2,2000,,,,\n')
+    with open(f"{scratch}/training_set.txt", "w") as fh:
+        fh.write("1 2 1\n1 2 x\n")
+    nodes = files.read_node_csv(spark, f"{scratch}/node_information.csv").collect()
+    assert [tuple(r) for r in nodes] == [("1", "1999", "A, b", "Ann", "J", "abs"),
+                                         ("2", "2000", None, None, None, None)]
+    good, bad = files.read_labeled_pair_file(spark, f"{scratch}/training_set.txt")
+    assert [(r.src_id, r.dst_id, r.label) for r in good.collect()] == [("1", "2", 1)]
+    assert bad.count() == 1

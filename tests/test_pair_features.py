@@ -136,3 +136,14 @@ def test_usable_year(spark):
     df = spark.createDataFrame([(v,) for v in values], "y string")
     got = [r.v for r in df.select(usable_year("y").alias("v")).collect()]
     assert got == [1999, 1999, 1994, 2001, None, None, None, None, None, None]
+
+
+def test_opt_in_overlap_options(tables):
+    papers, train = tables
+    opts = P.OverlapOptions(trim_authors=True, missing_matches=False)
+    got = {(r.src_id, r.dst_id): (r.common_title_words, r.common_authors,
+                                  r.common_abstract_words, r.is_same_journal)
+           for r in FT.pair_feature_table(train, T.tokenize(papers), options=opts).collect()}
+    assert got[("1", "3")] == (0, 2, 0, 0)
+    assert got[("3", "4")] == (0, 0, 0, 0)
+    assert got[("4", "5")] == (0, 0, 0, 0)
