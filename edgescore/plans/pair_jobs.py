@@ -182,6 +182,40 @@ def pair_coverage_after_sampling(spark: SparkSession, folder: str,
     return parts[0].unionByName(parts[1])
 
 
+def most_cited_papers(spark: SparkSession, folder: str, top: int = 20) -> DataFrame:
+    """The ``top`` papers holding the most training pairs as the cited end.
+
+    Per paper id: training rows as cited and as citing end, citation rows
+    received and made, and the shares of all training and citation rows.
+    These are the ids the destination join spreads over sub-keys.  Counting
+    is a grouped aggregate with map-side combine, so hot ids stay cheap;
+    ties go to the smaller id.
+    """
+    train = tables.train_pairs(spark, folder)
+    edges = tables.cite_edges(spark, folder)
+
+    def ends(df, table):
+        return df.select(F.explode(F.array(
+            F.struct(F.lit(table).alias("t"), F.lit("citing").alias("end"),
+                     F.col("src_id").alias("node_id")),
+            F.struct(F.lit(table).alias("t"), F.lit("cited").alias("end"),
+                     F.col("dst_id").alias("node_id")))).alias("e")).select("e.*")
+
+    both = ends(train, "train").unionByName(ends(edges, "edges"))
+    per_id = both.filter(F.col("node_id").isNotNull()).groupBy("node_id").agg(
+        F.count_if((F.col("t") == "train") & (F.col("end") == "cited")).alias("train_as_cited"),
+        F.count_if((F.col("t") == "train") & (F.col("end") == "citing")).alias("train_as_citing"),
+        F.count_if((F.col("t") == "edges") & (F.col("end") == "cited")).alias("citations_received"),
+        F.count_if((F.col("t") == "edges") & (F.col("end") == "citing")).alias("citations_made"))
+    n_train, n_edges = train.count(), edges.count()
+    return (per_id.orderBy(F.desc("train_as_cited"), F.asc("node_id")).limit(top)
+            .select("node_id", "train_as_cited", "train_as_citing", "citations_received",
+                    "citations_made",
+                    (F.col("train_as_cited") / F.lit(max(n_train, 1))).alias("train_share"),
+                    (F.col("citations_received") / F.lit(max(n_edges, 1)))
+                    .alias("citation_share")))
+
+
 # ---------------------------------------------------------------- DuckDB statements
 # Independent SQL statements of what the jobs above return, used in tests.
 
@@ -251,3 +285,24 @@ FROM {name}"""
 
 VALIDATE_PAIRS_SQL = " UNION ALL ".join(
     _pair_quality_sql(n, n == "train_pairs") for n in ("train_pairs", "test_pairs", "cite_edges"))
+
+MOST_CITED_PAPERS_SQL = """
+WITH e AS (
+  SELECT 'train' AS t, 'citing' AS e, src_id AS node_id FROM train_pairs
+  UNION ALL SELECT 'train', 'cited', dst_id FROM train_pairs
+  UNION ALL SELECT 'edges', 'citing', src_id FROM cite_edges
+  UNION ALL SELECT 'edges', 'cited', dst_id FROM cite_edges),
+c AS (
+  SELECT node_id,
+         count(*) FILTER (WHERE t = 'train' AND e = 'cited') AS train_as_cited,
+         count(*) FILTER (WHERE t = 'train' AND e = 'citing') AS train_as_citing,
+         count(*) FILTER (WHERE t = 'edges' AND e = 'cited') AS citations_received,
+         count(*) FILTER (WHERE t = 'edges' AND e = 'citing') AS citations_made
+  FROM e WHERE node_id IS NOT NULL GROUP BY node_id
+  ORDER BY train_as_cited DESC, node_id ASC LIMIT 20)
+SELECT node_id, train_as_cited::BIGINT AS train_as_cited, train_as_citing::BIGINT AS train_as_citing,
+       citations_received::BIGINT AS citations_received, citations_made::BIGINT AS citations_made,
+       train_as_cited::DOUBLE / (SELECT greatest(count(*), 1) FROM train_pairs) AS train_share,
+       citations_received::DOUBLE / (SELECT greatest(count(*), 1) FROM cite_edges)
+         AS citation_share
+FROM c"""
