@@ -27,8 +27,8 @@ from edgescore.operators.joins import find_hot_keys, skew_safe_join
 
 # Buckets of the exact curve's prefix sum, and the quantile accuracy used to
 # place their boundaries.
-CURVE_BUCKETS = 1024
-CURVE_QUANTILE_ACCURACY = 20_000
+CURVE_BUCKETS = 256
+CURVE_QUANTILE_ACCURACY = 10_000
 
 # Per-group tables up to this many rows are brought to the driver and
 # broadcast; larger ones are joined with hot keys spread.
@@ -206,9 +206,9 @@ def curve_from_counts(counts: DataFrame, group_cols: Sequence[str] = ("run_id",)
     levels = [k / buckets for k in range(1, buckets)]
     bounds = counts.groupBy(*g).agg(
         F.percentile_approx("threshold", levels, accuracy).alias("_bounds"))
+    # percentile_approx returns the boundaries in ascending order already.
     with_bucket = attach_per_group(counts, bounds, g).withColumn(
-        "_bucket", count_at_most(F.array_sort(F.col("_bounds")), F.col("threshold"),
-                                 buckets)).drop("_bounds")
+        "_bucket", count_at_most(F.col("_bounds"), F.col("threshold"), buckets)).drop("_bounds")
 
     inside = Window.partitionBy(*g, "_bucket").orderBy(F.desc("threshold")).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
@@ -411,7 +411,7 @@ def approx_roc_area(scores: DataFrame, group_cols: Sequence[str] = ("run_id",),
                   .groupBy(*g).agg(F.collect_set(score).alias("_all")))
     empty = F.array().cast("array<double>")
     thresholds = (stats.join(exact_sets, g, "left")
-                  .select(*g, F.array_sort(F.array_distinct(
+                  .select(*g, F.sort_array(F.array_distinct(
                       F.when(F.col("_all").isNotNull(), F.col("_all")).otherwise(
                           F.concat(F.coalesce("_qp", empty), F.coalesce("_qn", empty),
                                    F.array(F.col("_min")))))).alias("_t")))
