@@ -66,14 +66,47 @@ class OverlapOptions:
     missing_matches: bool = True
 
 
+def with_overlap_inputs(nodes: DataFrame,
+                        options: OverlapOptions = OverlapOptions()) -> DataFrame:
+    """A prepared paper table plus the per-paper inputs of the pair features.
+
+    Adds year_value (usable year), journal_key and the occurrence tags of the
+    author, clean title and clean abstract lists.  This is the expensive,
+    once-per-paper-row part of feature building; persisting its result lets
+    both ends of every pair join read it without recomputing it.  A table
+    that already has the tags is returned as it is.
+    """
+    if "title_tags" in nodes.columns:
+        return nodes
+    authors = F.col("authors_tokens")
+    if options.trim_authors:
+        authors = F.transform(authors, lambda a: F.trim(a))
+    lists = [authors, F.col("title_clean"), F.col("abstract_clean")]
+    journal = F.col("journal")
+    if not options.missing_matches:
+        lists = [F.filter(x, lambda t: t != "") for x in lists]
+        journal = F.when(journal != "", journal)
+    side = nodes.select("*", usable_year("year").alias("year_value"),
+                        journal.alias("journal_key"), lists[0].alias("_authors_list"),
+                        lists[1].alias("_title_list"), lists[2].alias("_abstract_list"))
+    for name in ("authors", "title", "abstract"):
+        side = with_occurrence_tags(side, f"_{name}_list", f"{name}_tags")
+    return side.drop("_authors_list", "_title_list", "_abstract_list")
+
+
+OVERLAP_INPUTS = ("year_value", "journal_key", "authors_tags", "title_tags", "abstract_tags")
+
+
 def node_side(nodes: DataFrame, prefix: str, *, attributes: bool = True,
               overlap_inputs: bool = True, tfidf: bool = False,
               options: OverlapOptions = OverlapOptions()) -> DataFrame:
     """Per-paper columns needed at one end of a pair, renamed with ``prefix``.
 
-    ``nodes`` is a prepared paper table.  Year parsing and occurrence tagging
-    happen here, once per paper row, rather than once per pair.
+    ``nodes`` is a prepared paper table, with or without its overlap inputs
+    (see ``with_overlap_inputs``); they are computed here when missing.
     """
+    if overlap_inputs:
+        nodes = with_overlap_inputs(nodes, options)
     cols = [F.col("node_id").alias(f"{prefix}node_id")]
     if attributes:
         cols += [
@@ -84,30 +117,10 @@ def node_side(nodes: DataFrame, prefix: str, *, attributes: bool = True,
             F.col("abstract_clean").alias(f"{prefix}abstract_clean"),
         ]
     if overlap_inputs:
-        authors = F.col("authors_tokens")
-        if options.trim_authors:
-            authors = F.transform(authors, lambda a: F.trim(a))
-        lists = [authors, F.col("title_clean"), F.col("abstract_clean")]
-        journal = F.col("journal")
-        if not options.missing_matches:
-            lists = [F.filter(x, lambda t: t != "") for x in lists]
-            journal = F.when(journal != "", journal)
-        cols += [
-            usable_year("year").alias(f"{prefix}year_value"),
-            journal.alias(f"{prefix}journal_key"),
-            lists[0].alias("_authors_list"),
-            lists[1].alias("_title_list"),
-            lists[2].alias("_abstract_list"),
-        ]
+        cols += [F.col(c).alias(f"{prefix}{c}") for c in OVERLAP_INPUTS]
     if tfidf:
         cols.append(F.col("tf_idf").alias(f"{prefix}tf_idf"))
-    side = nodes.select(*cols)
-    if not overlap_inputs:
-        return side
-    # The tags, not the raw lists, are what the pair join carries.
-    for name in ("authors", "title", "abstract"):
-        side = with_occurrence_tags(side, f"_{name}_list", f"{prefix}{name}_tags")
-    return side.drop("_authors_list", "_title_list", "_abstract_list")
+    return nodes.select(*cols)
 
 
 def attach_source(pairs: DataFrame, nodes: DataFrame, *, hot: HotKeys | None = None,

@@ -106,9 +106,20 @@ def training_features(spark: SparkSession, folder: str) -> DataFrame:
     return FT.pair_feature_table(train, T.tokenize(papers), hot=P.HotKeys.of(train))
 
 
+def _write_features(spark: SparkSession, folder: str, pairs: DataFrame, hot_source: DataFrame,
+                    job: str) -> DataFrame:
+    nodes = P.with_overlap_inputs(T.tokenize(tables.papers(spark, folder))).persist()
+    try:
+        feats = FT.pair_feature_table(pairs, nodes, hot=P.HotKeys.of(hot_source))
+        return write_table(feats, run_folder(spark, job))
+    finally:
+        nodes.unpersist()
+
+
 def pair_features(spark: SparkSession, folder: str) -> DataFrame:
     """Write and return the training feature table: label and five features."""
-    return write_table(training_features(spark, folder), run_folder(spark, "pair_features"))
+    train = tables.train_pairs(spark, folder)
+    return _write_features(spark, folder, train, train, "pair_features")
 
 
 def test_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -121,7 +132,9 @@ def test_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def test_pair_features(spark: SparkSession, folder: str) -> DataFrame:
     """Write and return the labelled candidate feature table."""
-    return write_table(test_features(spark, folder), run_folder(spark, "test_pair_features"))
+    test = tables.test_pairs(spark, folder)
+    labelled = P.label_pairs(test, tables.cite_edges(spark, folder))
+    return _write_features(spark, folder, labelled, test, "test_pair_features")
 
 
 def assemble_features(spark: SparkSession, folder: str) -> DataFrame:

@@ -33,11 +33,15 @@ DEFAULT_MODEL = "decision_tree"
 class FeatureSet:
     """Assembled training and candidate tables and the preparation behind them."""
 
-    preparation: T.PreparedNodes
+    preparation: T.PreparedNodes | None
     train: DataFrame
     test: DataFrame
+    nodes: DataFrame | None = None
 
     def persist(self) -> "FeatureSet":
+        """Keep the papers' overlap inputs and both tables; fits reread them."""
+        if self.nodes is not None:
+            self.nodes.persist(StorageLevel.MEMORY_AND_DISK)
         self.train.persist(StorageLevel.MEMORY_AND_DISK)
         self.test.persist(StorageLevel.MEMORY_AND_DISK)
         return self
@@ -45,6 +49,8 @@ class FeatureSet:
     def release(self) -> None:
         self.train.unpersist()
         self.test.unpersist()
+        if self.nodes is not None:
+            self.nodes.unpersist()
 
 
 def build_features(papers: DataFrame, train: DataFrame, candidates: DataFrame,
@@ -52,14 +58,15 @@ def build_features(papers: DataFrame, train: DataFrame, candidates: DataFrame,
                    with_tfidf: bool = True) -> FeatureSet:
     """Prepare papers, label candidates and assemble both feature tables."""
     prepared = T.prepare_nodes(papers, num_features) if with_tfidf else None
-    nodes = prepared.nodes if prepared else T.tokenize(papers)
+    # Computed once per paper row and read by all four pair joins.
+    nodes = P.with_overlap_inputs(prepared.nodes if prepared else T.tokenize(papers))
     labelled = P.label_pairs(candidates, edges)
     train_f = FT.pair_feature_table(train, nodes, hot=P.HotKeys.of(train), tfidf=with_tfidf)
     test_f = FT.pair_feature_table(labelled, nodes, hot=P.HotKeys.of(candidates),
                                    tfidf=with_tfidf)
     return FeatureSet(prepared,
                       FT.assemble_features(train_f, with_tfidf=with_tfidf),
-                      FT.assemble_features(test_f, with_tfidf=with_tfidf))
+                      FT.assemble_features(test_f, with_tfidf=with_tfidf), nodes)
 
 
 @dataclass
