@@ -340,6 +340,30 @@ def score_report(scores: DataFrame, group_cols: Sequence[str] = ("run_id",),
     return rep.select(*group_cols, *cols)
 
 
+def report_at_threshold(scores: DataFrame, threshold: float,
+                        group_cols: Sequence[str] = ("run_id",), score: str = "score",
+                        label: str = "label") -> DataFrame:
+    """The score report's columns at a threshold fixed in advance.
+
+    Use it with a threshold chosen on other pairs, so the confusion metrics
+    are not tuned on the rows they describe.
+    """
+    g = list(group_cols)
+    auc = curve_summary(score_curve(scores, g, score, label), g).select(
+        *g, F.col("auc").alias("auc_roc"))
+    predicted = scores.withColumn("_p", F.when(F.col(score) >= threshold, F.lit(1.0))
+                                  .otherwise(F.lit(0.0)))
+    c = confusion_counts(predicted, g, label, "_p")
+    tp, fp, tn, fn = F.col("tp"), F.col("fp"), F.col("tn"), F.col("fn")
+    m = class_metrics(tp, fp, tn, fn)
+    rep = c.select(*g, F.lit(float(threshold)).alias("threshold"), m["f1_1"].alias("f1_1"),
+                   m["precision_1"].alias("precision_1"), m["recall_1"].alias("recall_1"),
+                   "tp", "fp", "tn", "fn", m["precision_0"].alias("precision_0"),
+                   m["recall_0"].alias("recall_0"), m["f1_0"].alias("f1_0"),
+                   accuracy_of(tp, fp, tn, fn).alias("accuracy"))
+    return auc.join(rep, g, "inner")
+
+
 def hard_prediction_report(df: DataFrame, group_cols: Sequence[str] = ("run_id",),
                            label: str = "label", prediction: str = "prediction") -> DataFrame:
     """Confusion counts, both classes' metrics, accuracy and both areas with the

@@ -101,11 +101,17 @@ def fit_model(name: str, train: DataFrame, test: DataFrame | None = None, *,
     return MD.estimator(name, input_size=width).fit(train), None, {}
 
 
-def quality_report(name: str, scored: DataFrame) -> DataFrame:
-    """One-row report: hard-prediction report for the SVM, score report otherwise."""
+def quality_report(name: str, scored: DataFrame, threshold: float | None = None) -> DataFrame:
+    """One-row report: hard-prediction report for the SVM, score report otherwise.
+
+    The score report picks the best-F1 threshold on the scored rows, unless a
+    ``threshold`` chosen elsewhere is given.
+    """
     tagged = scored.withColumn("model", F.lit(name))
     if name == "linear_svm":
         return M.hard_prediction_report(tagged, ("model",))
+    if threshold is not None:
+        return M.report_at_threshold(tagged, threshold, ("model",))
     return M.score_report(tagged, ("model",))
 
 
@@ -114,25 +120,37 @@ def predict_edges(papers: DataFrame, train: DataFrame, candidates: DataFrame,
                   fraction: float | None = sampling.NODE_FRACTION,
                   seed: int = sampling.NODE_SEED, work: str | None = None,
                   num_features: int = T.TF_BUCKETS, depths=MD.DEPTH_GRID,
-                  folds: int = TU.FOLDS, shapes=None, parallelism: int = 4) -> EdgePrediction:
+                  folds: int = TU.FOLDS, shapes=None, parallelism: int = 4,
+                  validation: DataFrame | None = None,
+                  threshold: float | None = None) -> EdgePrediction:
     """Run the whole job for one classifier.
 
     ``fraction`` keeps each paper row with that probability (None keeps all).
     With ``work`` set, the kept papers, the scored candidates and the report
     are written there, so the sample is fixed once and results survive.
+    By default the network shape and the report's threshold are chosen on the
+    scored candidates themselves; ``validation`` (candidate pairs labelled
+    from the same citations) takes over the shape choice, and ``threshold``
+    fixes the report's threshold.
     """
     kept = papers if fraction is None else sampling.sample_rows(papers, fraction, seed)
     if work:
         kept = write_table(kept, f"{work}/papers_kept")
     feats = build_features(kept, train, candidates, edges, num_features=num_features).persist()
+    selection = None
+    if validation is not None:
+        labelled = P.label_pairs(validation, edges)
+        selection = FT.assemble_features(FT.pair_feature_table(
+            labelled, feats.nodes, hot=P.HotKeys.of(validation), tfidf=True))
     try:
-        fitted, search, details = fit_model(model, feats.train, feats.test, depths=depths,
-                                            folds=folds, shapes=shapes,
+        fitted, search, details = fit_model(model, feats.train,
+                                            selection if selection is not None else feats.test,
+                                            depths=depths, folds=folds, shapes=shapes,
                                             parallelism=parallelism)
         scored = MD.score_pairs(fitted, feats.test)
         if work:
             scored = write_table(scored, f"{work}/scored")
-        report = quality_report(model, scored)
+        report = quality_report(model, scored, threshold)
         if work:
             report = write_table(report, f"{work}/report")
             if search is not None:

@@ -1,7 +1,7 @@
 """Reading the upstream files directly from storage.
 
 The node file is headerless CSV read with Spark's CSV reader (six nullable
-strings, as the original program reads it); pair and edge files are text read
+strings, Spark's CSV defaults); pair and edge files are text read
 line by line and split with the same rules as landed lines.  Plain text reads
 carry no line numbers, so ``line_no`` is null here; tables of landed lines
 (``edgescore.sources.landed``) keep exact line numbers.

@@ -136,3 +136,9 @@ def test_apply_threshold_law(spark):
         rows = [r for r in out if r.run_id == run]
         low_pos = min(r.score for r in rows if r.predicted == 1.0)
         assert all((r.score >= low_pos) == (r.predicted == 1.0) for r in rows)
+
+
+def test_report_at_fixed_threshold(spark):
+    rep = M.report_at_threshold(scored(spark, SCORES), 0.6, G).first()
+    assert (rep.tp, rep.fp, rep.tn, rep.fn) == (3, 1, 2, 0)
+    assert rep.auc_roc == pytest.approx(0.833333, abs=1e-6)

@@ -116,3 +116,13 @@ def test_predict_edges_end_to_end(spark, small, scratch):
     report = result.report.collect()
     assert len(report) == 1
     assert report[0].tp + report[0].fp + report[0].tn + report[0].fn == len(scored)
+
+
+def test_validation_table_and_fixed_threshold(spark, small, scratch):
+    papers, train, test, edges = small
+    result = PE.predict_edges(papers, train, test, edges, "multilayer_perceptron",
+                              fraction=None, shapes=[(2,)], validation=test,
+                              threshold=0.5, parallelism=1)
+    rep = result.report.first()
+    assert rep.threshold == 0.5
+    assert rep.tp + rep.fp + rep.tn + rep.fn == result.scored.count()
