@@ -14,23 +14,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgescore.functions.text import usable_year, with_occurrence_tags
-from edgescore.operators.joins import find_hot_ends, find_hot_keys, skew_safe_join
+from edgescore.operators.joins import find_hot_ends, skew_safe_join
 
 
-def label_pairs(candidates: DataFrame, edges: DataFrame, *,
-                hot: list[tuple] | None = None, detect_skew: bool = True) -> DataFrame:
+def label_pairs(candidates: DataFrame, edges: DataFrame) -> DataFrame:
     """Label each candidate 1 per matching directed edge row, else 0 once.
 
     An edge listed twice doubles its candidate, and edge (A, B) does not label
     candidate (B, A).  Returns the candidate's src_id and dst_id plus ``label``.
+    The join key is the whole pair, so rows sharing a key are identical
+    copies: there is nothing to salt them by, and adaptive execution splits a
+    partition that a heavily repeated candidate makes too large.
     """
-    if hot is None and detect_skew:
-        hot = find_hot_keys(candidates, ["src_id", "dst_id"])
     e = edges.select(F.col("src_id").alias("_edge_src"), F.col("dst_id").alias("_edge_dst"),
                      F.lit(1).alias("_edge"))
     joined = skew_safe_join(candidates.select("src_id", "dst_id"), e, ["src_id", "dst_id"],
-                            ["_edge_src", "_edge_dst"], "left", hot=hot,
-                            spread_by=["src_id", "dst_id"])
+                            ["_edge_src", "_edge_dst"], "left")
     return joined.select("src_id", "dst_id",
                          F.when(F.col("_edge").isNotNull(), F.lit(1)).otherwise(F.lit(0))
                          .cast("int").alias("label"))
