@@ -77,6 +77,38 @@ def test_label_pairs_keeps_fan_out_and_direction(spark):
                            ("4", "5", 1): 2})
 
 
+def test_label_pairs_with_a_heavily_repeated_candidate(spark):
+    # Made-up candidates: one pair is a third of all rows; some ids are null.
+    cand_rows = [("7", "8")] * 400 + [(str(i), str(i + 1)) for i in range(800)]
+    cand_rows += [(None, "8"), ("7", None), (None, None)]
+    edge_rows = [("7", "8"), ("7", "8"), (None, "8"), ("3", "4"), ("4", "3")]
+    cands = spark.createDataFrame(cand_rows, "src_id string, dst_id string")
+    edges = spark.createDataFrame(edge_rows, "src_id string, dst_id string")
+    want = Counter()
+    for c in cand_rows:
+        hits = sum(1 for e in edge_rows if e == c)
+        want[c + (1,)] += hits
+        if not hits:
+            want[c + (0,)] += 1
+    keys = ("spark.sql.autoBroadcastJoinThreshold",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    saved = {k: spark.conf.get(k) for k in keys}
+    # Small thresholds make adaptive execution split the repeated pair's partition.
+    spark.conf.set(keys[0], "-1")
+    spark.conf.set(keys[1], "1k")
+    spark.conf.set(keys[2], "1k")
+    try:
+        got = Counter(tuple(r) for r in P.label_pairs(cands, edges).collect())
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+    assert got == +want
+    # ("7", "8") also comes up once in the sequence: 401 copies, two edges each.
+    assert got[("7", "8", 1)] == 401 * 2
+    assert sum(got.values()) == 401 * 2 + 799 + 3
+
+
 def test_tokens_keep_inner_empties_and_drop_trailing(spark):
     df = spark.createDataFrame([("x", " The  Cat, "), ("y", " "), ("z", None)],
                                "node_id string, title string")
