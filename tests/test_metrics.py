@@ -142,3 +142,29 @@ def test_report_at_fixed_threshold(spark):
     rep = M.report_at_threshold(scored(spark, SCORES), 0.6, G).first()
     assert (rep.tp, rep.fp, rep.tn, rep.fn) == (3, 1, 2, 0)
     assert rep.auc_roc == pytest.approx(0.833333, abs=1e-6)
+
+
+def test_curve_with_a_score_holding_a_third_of_rows(spark):
+    rng = random.Random(11)
+    rows = []
+    for run, n in ((1, 1500), (2, 7)):
+        for i in range(n):
+            s = 0.5 if i % 3 == 0 else round(rng.random(), 2)   # many ties
+            rows.append((run, s, float(rng.random() < s)))
+    df = spark.createDataFrame(rows, "run_id long, score double, label double")
+    got = {(r.run_id, r.threshold, r.tp, r.fp)
+           for r in M.score_curve(df, G, buckets=16).collect()}
+    want = set()
+    for run in (1, 2):
+        part = [(s, lab) for r_, s, lab in rows if r_ == run]
+        for t in {s for s, _ in part}:
+            tp = sum(1 for s, lab in part if s >= t and lab == 1.0)
+            fp = sum(1 for s, lab in part if s >= t and lab == 0.0)
+            want.add((run, t, tp, fp))
+    assert got == want
+    roc = {r.run_id: r.auc for r in M.roc_area(M.score_curve(df, G), G).collect()}
+    pr = {r.run_id: r.auc_pr for r in M.pr_area(M.score_curve(df, G), G).collect()}
+    part = df.filter(F.col("run_id") == 1)
+    ev = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label", numBins=0)
+    assert roc[1] == pytest.approx(ev.evaluate(part), abs=1e-9)
+    assert pr[1] == pytest.approx(ev.setMetricName("areaUnderPR").evaluate(part), abs=1e-9)
