@@ -42,3 +42,18 @@ def test_curve_windows_are_partitioned(spark, folder):
     for partition_by in specs:
         assert "run_id" in partition_by
     assert "SinglePartition" not in plan
+
+
+@pytest.mark.parametrize("job", [pair_jobs.training_features, pair_jobs.label_pairs,
+                                 pair_jobs.validate_pairs, pair_jobs.most_cited_papers,
+                                 metric_jobs.threshold_curve, metric_jobs.score_report])
+def test_no_all_pairs_joins_and_only_partial_rows_meet_in_one_task(spark, folder, job):
+    plan = plan_of(job(spark, folder))
+    assert "CartesianProduct" not in plan
+    assert "BroadcastNestedLoopJoin" not in plan
+    # Only partial aggregates (one row per map task) may meet in one task.
+    lines = plan.splitlines()
+    for i, line in enumerate(lines):
+        if "Exchange SinglePartition" in line:
+            child = lines[i + 1]
+            assert "HashAggregate" in child and "partial_" in child, child
