@@ -44,10 +44,15 @@ def test_curve_windows_are_partitioned(spark, folder):
     assert "SinglePartition" not in plan
 
 
-@pytest.mark.parametrize("job", [pair_jobs.training_features, pair_jobs.label_pairs,
-                                 pair_jobs.validate_pairs, pair_jobs.most_cited_papers,
-                                 metric_jobs.threshold_curve, metric_jobs.score_report])
+@pytest.mark.parametrize("job", [
+    pair_jobs.training_features, pair_jobs.test_features, pair_jobs.label_pairs,
+    pair_jobs.validate_pairs, pair_jobs.most_cited_papers, pair_jobs.feature_means_by_label,
+    pair_jobs.pair_coverage_after_sampling, text_jobs.validate_papers, text_jobs.idf_weights,
+    metric_jobs.threshold_curve, metric_jobs.score_report, metric_jobs.hard_prediction_report,
+    metric_jobs.approx_threshold_curve, metric_jobs.accuracy_at_best_f1])
 def test_no_all_pairs_joins_and_only_partial_rows_meet_in_one_task(spark, folder, job):
+    """compare_model_runs is left out: it ranks its leaderboard, one row per
+    model run, in one window on purpose."""
     plan = plan_of(job(spark, folder))
     assert "CartesianProduct" not in plan
     assert "BroadcastNestedLoopJoin" not in plan
