@@ -18,6 +18,8 @@ import os
 import re
 import zlib
 from collections.abc import Callable, Iterator
+from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -35,8 +37,8 @@ END_ID = 2
 VOCABULARY = "byte_bpe_50k.json"
 #: A file is closed at the first document that takes it to this many tokens.
 SHARD_TOKENS = 4_000_000
-#: Words whose ids a task remembers before it starts anew.
-REMEMBERED_WORDS = 1_000_000
+#: A worker that knows more words than this forgets the later half; frequent words come early.
+REMEMBERED_WORDS = 800_000
 _NO_ID = np.iinfo(np.int64).min
 
 
@@ -98,6 +100,7 @@ class TokenFile:
         return values
 
 
+@lru_cache(maxsize=1)  # a worker process keeps its words from task to task
 def word_encoder(vocabulary: str, remembered: int = REMEMBERED_WORDS) -> Callable[[list[str]], list[bytes]]:
     """A function from texts to their ids, as bytes of little-endian 32-bit integers.
 
@@ -116,7 +119,9 @@ def word_encoder(vocabulary: str, remembered: int = REMEMBERED_WORDS) -> Callabl
 
     def encoded(texts: list[str]) -> list[bytes]:
         if len(known) > remembered:
+            early = dict(islice(known.items(), remembered // 2))
             known.clear()
+            known.update(early)
         pieces, whole = [], []
         for i, text in enumerate(texts):
             if "\0" in text or _ODD_SPACE.search(text) or any(s in text for s in special):
