@@ -103,8 +103,9 @@ def ngram_scores(found: DataFrame, words: DataFrame) -> DataFrame:
     before = pairs.select(F.col("pair").alias("_before"), F.col("pair_n").alias("_before_n"))
     triple = F.col("ngram") > _PAIR
     return (counts.withColumn("pair", F.col("ngram").bitwiseAND(F.lit(_PAIR))).join(pairs, "pair")
+            # Rows that need no context get keys of their own, which match nothing and spread evenly.
             .join(before, F.when(triple & (F.col("n") >= MIN_COUNT), F.shiftright("ngram", _WORD_BITS))
-                  == F.col("_before"), "left")
+                  .otherwise(-F.col("ngram")) == F.col("_before"), "left")
             .select("ngram", F.when(~triple, F.col("pair_score"))
                     .when(F.col("n") >= MIN_COUNT, F.log(F.col("n") / F.col("_before_n")))
                     .otherwise(F.lit(float(np.log(BACKOFF))) + F.col("pair_score")).alias("log_score")))
