@@ -72,8 +72,8 @@ def usable_year(year: Column | str) -> Column:
 
 
 def is_usable_year(year: Column | str) -> Column:
-    """True when usable_year gives a value (null-safe, never null itself)."""
-    return usable_year(year).isNotNull()
+    """True for digits with an optional '.digits' part, of any length; never null."""
+    return F.coalesce(F.col(year) if isinstance(year, str) else year, F.lit("")).rlike(USABLE_YEAR_PATTERN)
 
 
 def occurrence_tags(tokens: Column | str) -> Column:

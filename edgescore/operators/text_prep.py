@@ -113,8 +113,3 @@ def idf_weights(papers: DataFrame, num_features: int = TF_BUCKETS) -> DataFrame:
     return (buckets.join(df, "bucket", "left")
             .select("bucket", doc_freq.alias("doc_freq"),
                     F.log(F.lit(float(m + 1)) / (doc_freq + 1)).alias("idf")))
-
-
-def tfidf_entries(prepared: DataFrame, vector: str = "tf_idf") -> tuple:
-    """(indices, values) columns of a prepared TF-IDF vector, zeros kept."""
-    return sparse_entries(vector)

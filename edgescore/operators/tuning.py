@@ -11,6 +11,7 @@ from __future__ import annotations
 import itertools
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
@@ -33,6 +34,9 @@ FOLD_SEED = 2024
 # Hidden-layer widths and depth limit of the network search.
 MLP_WIDTHS = (4, 8, 12, 16)
 MLP_MAX_HIDDEN_LAYERS = 3
+# Labelled pairs that each network of the search is fitted on, about.  Networks
+# hold a dense copy of their rows, 80 KB each at full width.
+MLP_FIT_ROWS = 1000
 
 
 def memory_bounded_parallelism(spark, bytes_per_fit: float, cap: int) -> int:
@@ -59,9 +63,29 @@ def _dense_bytes(df: DataFrame, width: int, bytes_per_value: int) -> float:
 
 def add_folds(df: DataFrame, folds: int = FOLDS, seed: int = FOLD_SEED,
               cols=("src_id", "dst_id"), name: str = "fold") -> DataFrame:
-    """Assign each row a fold from a hash of its pair ids."""
-    return df.withColumn(name, F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in cols]),
-                                      F.lit(folds)).cast("int"))
+    """Assign each row a fold from a hash of its pair ids.
+
+    Folds are ranges of the hash cut at its quantiles over distinct pairs, so
+    they have about equal numbers of pairs, on small samples too.
+    """
+    key = F.xxhash64(F.lit(seed), *[F.col(c) for c in cols])
+    shares = [i / folds for i in range(1, folds)]
+    cuts = df.select(key.alias("key")).distinct().agg(F.percentile_approx("key", shares)).first()[0] or []
+    fold = F.lit(0)
+    for cut in cuts:
+        fold = fold + (key > F.lit(cut)).cast("int")
+    return df.withColumn(name, fold)
+
+
+def bounded_rows(df: DataFrame, rows: int | None, seed: int = FOLD_SEED,
+                 cols=("src_id", "dst_id")) -> DataFrame:
+    """About ``rows`` rows of ``df``, chosen by a hash of the pair; all for None."""
+    total = df.count() if rows else 0
+    if not rows or total <= rows:
+        return df
+    parts = 1 << 30
+    return df.filter(F.pmod(F.xxhash64(F.lit(seed + 1), *[F.col(c) for c in cols]), F.lit(parts))
+                     < int(parts * rows / total))
 
 
 def hard_prediction_evaluator(label: str = "label") -> BinaryClassificationEvaluator:
@@ -123,21 +147,31 @@ class ShapeSearch:
     scored: DataFrame
 
 
-def accuracy_at_best_threshold(scored: DataFrame) -> float | None:
-    """Accuracy of one scored table when predicting 1 at its best-F1 threshold."""
-    curve = M.score_curve(scored.withColumn("_g", F.lit(0)), ["_g"], "score", "label")
-    row = M.report_at_best(M.best_f1(curve, ["_g"]), ["_g"]).select("accuracy").first()
-    return None if row is None else row["accuracy"]
+def accuracies_at_best_threshold(scored: list[DataFrame]) -> list[float | None]:
+    """Accuracy of each scored table when predicting 1 at its best-F1 threshold."""
+    tagged = [df.select("label", "score", F.lit(i).alias("_table")) for i, df in enumerate(scored)]
+    curve = M.score_curve(reduce(DataFrame.union, tagged), ["_table"], "score", "label")
+    rows = M.report_at_best(M.best_f1(curve, ["_table"]), ["_table"]).select("_table", "accuracy").collect()
+    found = {r["_table"]: r["accuracy"] for r in rows}
+    return [found.get(i) for i in range(len(scored))]
 
 
 def search_layer_shapes(train: DataFrame, test: DataFrame, shapes=None, parallelism: int = 8,
-                        features: str = "features", label: str = "label") -> ShapeSearch:
+                        features: str = "features", label: str = "label",
+                        fit_rows: int | None = MLP_FIT_ROWS) -> ShapeSearch:
     """Fit one network per shape on ``train``, score ``test``, keep the best.
 
-    A shape's score is its accuracy on ``test`` at its best-F1 threshold; the
-    first shape wins ties.  The input width is read from the vector metadata.
+    Networks are fitted on about ``fit_rows`` rows of ``train`` (None for all),
+    the same ones for every shape; all of ``test`` is scored.  A shape's score
+    is its accuracy on ``test`` at its best-F1 threshold; the first shape wins
+    ties.  The input width is read from the vector metadata.
     """
     shapes = list(shapes or layer_shapes())
+    train = bounded_rows(train, fit_rows)
+    if fit_rows:
+        # Every training step is a job; few rows in few partitions keep it short.
+        train = train.coalesce(-(-fit_rows // 1000))
+    train = train.persist()
     width = feature_width(train, features)
     # Each fit stacks the rows into dense blocks of doubles.
     parallelism = memory_bounded_parallelism(train.sparkSession,
@@ -146,16 +180,19 @@ def search_layer_shapes(train: DataFrame, test: DataFrame, shapes=None, parallel
     def run(shape):
         est = multilayer_perceptron(width, shape).setFeaturesCol(features).setLabelCol(label)
         model = est.fit(train)
-        scored = score_pairs(model, test)
-        return model, scored, accuracy_at_best_threshold(scored)
-
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        results = list(pool.map(run, shapes))
-    accs = [r[2] if r[2] is not None else float("-inf") for r in results]
+        return model, score_pairs(model, test)
+
+    try:
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            results = list(pool.map(run, shapes))
+    finally:
+        train.unpersist()
+    accuracies = accuracies_at_best_threshold([scored for _, scored in results])
+    accs = [a if a is not None else float("-inf") for a in accuracies]
     best = max(range(len(shapes)), key=lambda i: (accs[i], -i))
     spark = train.sparkSession
     board = spark.createDataFrame(
-        [(",".join(str(w) for w in s), i + 1, results[i][2], i == best)
+        [(",".join(str(w) for w in s), i + 1, accuracies[i], i == best)
          for i, s in enumerate(shapes)],
         "hidden_layers string, shape_no int, accuracy double, is_best boolean")
     return ShapeSearch(board, tuple(shapes[best]), results[best][0], results[best][1])

@@ -104,15 +104,24 @@ def fit_model(name: str, train: DataFrame, test: DataFrame | None = None, *,
 def quality_report(name: str, scored: DataFrame, threshold: float | None = None) -> DataFrame:
     """One-row report: hard-prediction report for the SVM, score report otherwise.
 
+    Without scored rows, its counts are zero and its ratios null.
+
     The score report picks the best-F1 threshold on the scored rows, unless a
     ``threshold`` chosen elsewhere is given.
     """
     tagged = scored.withColumn("model", F.lit(name))
     if name == "linear_svm":
-        return M.hard_prediction_report(tagged, ("model",))
-    if threshold is not None:
-        return M.report_at_threshold(tagged, threshold, ("model",))
-    return M.score_report(tagged, ("model",))
+        report = M.hard_prediction_report(tagged, ("model",))
+    elif threshold is not None:
+        report = M.report_at_threshold(tagged, threshold, ("model",))
+    else:
+        report = M.score_report(tagged, ("model",))
+    if not scored.isEmpty():
+        return report
+    kinds = dict(report.dtypes)
+    return scored.sparkSession.range(1).select(*[
+        (F.lit(name) if c == "model" else F.lit(0 if kinds[c] in ("bigint", "int") else None)).cast(kinds[c]).alias(c)
+        for c in report.columns])
 
 
 def predict_edges(papers: DataFrame, train: DataFrame, candidates: DataFrame,

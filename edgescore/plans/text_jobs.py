@@ -14,6 +14,7 @@ from edgescore.functions.vectors import sparse_entries
 from edgescore.operators import quality
 from edgescore.operators import text_prep as T
 from edgescore.plans.sql_common import USABLE_YEAR
+from edgescore.plans.workspace import run_folder
 from edgescore.sources import sampling, tables
 
 
@@ -61,8 +62,13 @@ def tf_idf(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def prepare_nodes(spark: SparkSession, folder: str) -> DataFrame:
-    """Prepared attributes of every paper row with its sparse TF-IDF vector."""
+    """Prepared attributes of every paper row with its sparse TF-IDF vector.
+
+    The fitted preparation is saved as a ``PipelineModel`` under the shared
+    checkpoint root, so later papers can get the same weights.
+    """
     prepared = T.prepare_nodes(tables.papers(spark, folder))
+    prepared.model.write().save(f"{run_folder(spark, 'prepare_nodes')}/preparation")
     idx, val = sparse_entries("tf_idf")
     return prepared.nodes.select(
         "node_id", "year", "journal", "authors_tokens", "title_clean", "abstract_clean",
