@@ -49,5 +49,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         links = write_table(_point_at_smallest(_large_star(links)), f"{folder}/pass-{number}")
         now = links.agg(F.count("*"), F.sum(F.xxhash64("node", "near").cast("decimal(38,0)"))).first()
         if now == state:
-            return links.select("node", F.col("near").alias("component"))
+            lowest = links.select(F.col("near").alias("node")).distinct()
+            return (links.select("node", F.col("near").alias("component"))
+                    .union(lowest.select("node", F.col("node").alias("component"))))
         state = now

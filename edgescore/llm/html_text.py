@@ -154,6 +154,7 @@ PAGES = (
 1 <p>Start small.</p>""",
     """1 <article><p><a href=/m>All letters</a></p>
 1 <p>The letters were found in a box under the stairs.</p></article>""",
+    """1 <article><p>Closed for repairs.</p></article>""",
     """1 <p>Closed on Monday.</p>
 0 <footer>Example Museum</footer>""",
 )
