@@ -23,8 +23,9 @@ MIN_WORDS = 10
 MAX_REPEATED_SHARE = 0.20
 WINDOW_WORDS = 5
 CHUNK_BYTES = 4096
-#: Up to this many bytes, a text's compressed size must be between these shares of its size.
-BANDS = ((200, 0.25, 1.15), (1000, 0.15, 0.95), (4096, 0.12, 0.85), (float("inf"), 0.08, 0.80))
+#: Up to this many bytes, a text's compressed size must be between these shares of its size.  Prose lies
+#: well inside; encoded data comes to about 0.75.  Very short texts do not compress, so they have no upper limit.
+BANDS = ((200, 0.30, float("inf")), (1000, 0.25, 0.95), (4096, 0.20, 0.70), (float("inf"), 0.15, 0.65))
 #: The share of chunks that may lie outside their band.
 MAX_BAD_CHUNKS = 0.5
 _SYMBOLS = re.compile(rb"[#*$%&|<>]")

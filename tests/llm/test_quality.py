@@ -29,6 +29,6 @@ def test_counts_and_verdicts(make_docs, sentence):
         count = (r["n_words"], r["word_chars"], r["n_symbols"], r["n_dup_lines"], r["n_repeat_words"])
         assert count == expected(text)
         assert r["base_failed"] == (count[0] < 10 or 100 * count[4] > 20 * count[0])
-    assert [i for i in rows if rows[i]["kept"]] == [0, 9, 10] or [i for i in rows if rows[i]["kept"]] == [0, 10]
+    assert [i for i in rows if rows[i]["kept"]] == [0, 10]
     assert good_documents(make_docs([(1, texts[0]), (2, None)])).count() == 1
     assert quality_rules(make_docs([])).count() == 0
