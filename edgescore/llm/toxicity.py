@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import math
 import re
+import sys
 from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass
@@ -82,11 +83,19 @@ def word_keys(word: str) -> list[str]:
 
 def learn_insults(documents: list[tuple[set[str], int]]) -> list[str]:
     """Word keys that mark toxic documents, without those that a shorter key implies."""
-    totals, counts = Counter(label for _, label in documents), (Counter(), Counter())
+    totals = Counter(label for _, label in documents)
+    counts = Counter(), Counter()
     for words, label in documents:
-        counts[label].update({key for word in words for key in word_keys(word)})
+        if label:
+            counts[1].update({key for word in words for key in word_keys(word)})
+    # Even without a clean document, a key needs this many toxic ones for the evidence.
+    least = MIN_EVIDENCE / (2 * math.log(len(documents) / totals[1])) if 0 < totals[1] < len(documents) else math.inf
+    able = {key: toxic for key, toxic in counts[1].items() if toxic >= least}
+    for words, label in documents:
+        if not label:
+            counts[0].update({key for word in words for key in word_keys(word) if key in able})
     found = []
-    for key, toxic in counts[1].items():
+    for key, toxic in able.items():
         clean = counts[0][key]
         expected = (toxic + clean) * totals[1] / len(documents)
         evidence = 2 * toxic * math.log(toxic / expected) if toxic > expected else 0.0
@@ -169,7 +178,7 @@ def _without_copies(rows: list[tuple[str, int]]) -> list[tuple[set[str], int]]:
         runs = [hash(run) for run in zip(words, words[1:], words[2:])] or [hash(tuple(words))]
         traits = {(seed, min(run ^ seed for run in runs)) for seed in (0, 0x5BD1E995F3A7, 0x2545F4914F6CDD1D)}
         if not traits & seen:
-            kept.append((set(words), label))
+            kept.append(({sys.intern(word) for word in words}, label))
         seen |= traits
     return kept
 
