@@ -13,11 +13,15 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from edgescore.operators.joins import find_hot_keys, skew_safe_join
+from edgescore.plans.workspace import run_folder, write_table
 from edgescore.sources.tables import read_table
 
 #: Shares of the sources are evened out by this power: 1 keeps them, 0 makes them equal.
 TEMPER = 0.7
 SEED = 17
+#: Rates sent to every task at once; more sources are joined by a shuffle that splits the large ones.
+BROADCAST_ROWS = 100_000
 
 
 def tempered_rates(docs: DataFrame, *, source_column: str = "source", text_column: str = "text",
@@ -58,15 +62,21 @@ def mix_sources(docs: DataFrame, rates: DataFrame, *, id_column: str = "doc_id",
     column of that name.
     Repeated rows and rows with equal ids get equal counts.
     """
-    top = rates.agg(F.max("rate")).first()[0] or 0.0
+    # Written once, since working the rates out may read all documents.
+    rates = write_table(rates.select(F.col("source").alias("_source"), F.col("rate").alias("_rate")),
+                        f"{run_folder(docs.sparkSession, 'mixing')}/rates")
+    top, sources = rates.agg(F.coalesce(F.max("_rate"), F.lit(0.0)), F.count("*")).first()
     if top > 500:
         raise ValueError("a source would repeat over 500 times; lower its target weight")
     most = math.ceil(top + 12 * math.sqrt(top) + 25)
-    rates = rates.select(F.col("source").alias("_source"), F.col("rate").alias("_rate"))
+    if sources <= BROADCAST_ROWS:
+        rated = docs.join(F.broadcast(rates), docs[source_column].eqNullSafe(rates["_source"]))
+    else:
+        rated = skew_safe_join(docs, rates, [source_column], ["_source"],
+                               hot=find_hot_keys(docs, [source_column]), spread_by=[id_column])
     key = F.xxhash64(F.lit(seed), F.col(id_column))
     uniform = (F.shiftrightunsigned(key, 11).cast("double") + 0.5) / F.lit(float(1 << 53))
-    counted = (docs.join(rates, docs[source_column].eqNullSafe(rates["_source"]))
-               .withColumn("_count", poisson_quantile(uniform, F.col("_rate"), most))
+    counted = (rated.withColumn("_count", poisson_quantile(uniform, F.col("_rate"), most))
                .filter("_count > 0")
                .withColumn("copy_no", F.explode(F.sequence(F.lit(0), F.col("_count") - 1)))
                .drop("_source", "_rate", "_count"))

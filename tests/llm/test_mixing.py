@@ -7,6 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from edgescore.llm import mixing
 from edgescore.llm.mixing import mix_sources, poisson_quantile, tempered_rates
 
 
@@ -38,3 +39,12 @@ def test_tempered_rates_keep_the_amount_of_text(spark):
     assert 900 * rates["big"] + 100 * rates["small"] == pytest.approx(1000)
     assert rates["big"] < 1 < rates["small"] and rates["none"] == rates[None] == 1
     assert mix_sources(docs.limit(0), tempered_rates(docs.limit(0))).count() == 0
+
+
+def test_many_sources_give_the_same_mix(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, "t", "big" if i % 3 else f"s{i % 50}") for i in range(3000)],
+                                 "doc_id long, text string, source string")
+    rates = tempered_rates(docs)
+    sent = sorted(map(tuple, mix_sources(docs, rates).collect()))
+    monkeypatch.setattr(mixing, "BROADCAST_ROWS", 0)
+    assert sorted(map(tuple, mix_sources(docs, rates).collect())) == sent
