@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from edgescore.operators import models as MD
 from edgescore.operators import tuning as TU
 from edgescore.plans import predict_edges as PE
+from edgescore.plans.ingest_jobs import ingest
 from edgescore.plans.workspace import run_folder, write_table
 from edgescore.sources import tables
 
@@ -157,3 +158,16 @@ def predict_edges_random_forest(spark: SparkSession, folder: str) -> DataFrame:
 
 def predict_edges_mlp_search(spark: SparkSession, folder: str) -> DataFrame:
     return _predict(spark, folder, "multilayer_perceptron")
+
+
+def predict_edges_from_landed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """From landed lines to scored candidates, with a tuned decision tree and all papers.
+
+    The parsed tables, the malformed lines and the report are written beside them.
+    """
+    work = run_folder(spark, "predict_edges_from_landed_files")
+    ingest(tables.read_table(spark, folder, "delivery_lines"), f"{work}/tables")
+    papers, train, candidates, edges = [
+        spark.read.parquet(f"{work}/tables/{name}").drop("path", "line_no")
+        for name in ("nodes", "labeled_pairs", "candidate_pairs", "edges")]
+    return PE.predict_edges(papers, train, candidates, edges, fraction=None, work=work).scored

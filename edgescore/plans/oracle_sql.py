@@ -5,9 +5,9 @@ A job ``name`` has a statement when its module defines ``NAME_SQL``.
 
 from __future__ import annotations
 
-from edgescore.plans import ingest_jobs, metric_jobs, pair_jobs, text_jobs
+from edgescore.plans import citation_jobs, ingest_jobs, metric_jobs, pair_jobs, text_jobs
 
-_MODULES = (text_jobs, pair_jobs, metric_jobs, ingest_jobs)
+_MODULES = (text_jobs, pair_jobs, metric_jobs, ingest_jobs, citation_jobs)
 
 
 def all_queries() -> dict[str, str]:

@@ -59,14 +59,15 @@ def build_features(papers: DataFrame, train: DataFrame, candidates: DataFrame,
     """Prepare papers, label candidates and assemble both feature tables."""
     prepared = T.prepare_nodes(papers, num_features) if with_tfidf else None
     # Computed once per paper row and read by all four pair joins.
-    nodes = P.with_overlap_inputs(prepared.nodes if prepared else T.tokenize(papers))
+    nodes = P.with_overlap_inputs(prepared.nodes if prepared else T.tokenize(papers)).select(
+        "node_id", *P.OVERLAP_INPUTS, *(["tf_idf"] if with_tfidf else []))
     labelled = P.label_pairs(candidates, edges)
     train_f = FT.pair_feature_table(train, nodes, hot=P.HotKeys.of(train), tfidf=with_tfidf)
     test_f = FT.pair_feature_table(labelled, nodes, hot=P.HotKeys.of(candidates),
                                    tfidf=with_tfidf)
     return FeatureSet(prepared,
-                      FT.assemble_features(train_f, with_tfidf=with_tfidf),
-                      FT.assemble_features(test_f, with_tfidf=with_tfidf), nodes)
+                      FT.assemble_features(train_f, with_tfidf=with_tfidf).drop("dst_tf_idf"),
+                      FT.assemble_features(test_f, with_tfidf=with_tfidf).drop("dst_tf_idf"), nodes)
 
 
 @dataclass

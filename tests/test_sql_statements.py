@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import pytest
 
-from edgescore.plans import ingest_jobs, metric_jobs, oracle_sql, pair_jobs, text_jobs
+from edgescore.plans import citation_jobs, ingest_jobs, metric_jobs, oracle_sql, pair_jobs, text_jobs
 from tests.compare import assert_same_rows, duck_connection
 
 STATEMENTS = oracle_sql.all_queries()
-MODULES = (text_jobs, pair_jobs, metric_jobs, ingest_jobs)
+MODULES = (text_jobs, pair_jobs, metric_jobs, ingest_jobs, citation_jobs)
 
 
 def job(name):
