@@ -31,12 +31,11 @@ KINDS = {NODE_FILE: "nodes", TRAINING_FILE: "training", TESTING_FILE: "testing",
 
 NODE_FIELDS = ("node_id", "year", "title", "authors", "journal", "abstract")
 
-# One CSV field after a leading comma: either a double-quoted field (which may
-# hold commas and doubled quotes) that ends at a comma or the end of the line,
-# or a run of non-commas.  Possessive quantifiers keep Java's regex engine from
-# recursing once per character on long quoted abstracts.
-_CSV_FIELD = r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*+)'
-_QUOTED = r'^"(?:[^"]++|"")*+"\z'
+# One CSV field after a leading comma.  A quoted part may hold commas; whatever
+# follows its closing quote belongs to the field, up to the next comma.  Possessive
+# quantifiers keep Java's regex engine from recursing on long quoted abstracts.
+_CSV_FIELD = r',("[^"]*+"[^,]*+|[^,]*+)'
+_QUOTED = r'^"[^"]*+"\z'
 # A label is an optional sign and decimal digits; range is checked by the cast.
 # ``\z`` is the very end: Java's ``$`` would also match before a final '\r'.
 _INTEGER = r"^[+-]?[0-9]+\z"
@@ -80,8 +79,10 @@ def _substring_inner(f: Column) -> Column:
 
 
 def csv_fields(line: Column | str) -> Column:
-    """Fields of a CSV line: quotes around a field removed, doubled quotes kept,
-    unquoted empty fields null."""
+    """Fields of a CSV line: quotes around a field removed, unquoted empty fields null.
+
+    A field with further quotes inside keeps all of them, the outer ones too.
+    """
     col = F.col(line) if isinstance(line, str) else line
     raw = F.regexp_extract_all(F.concat(F.lit(","), col), F.lit(_CSV_FIELD), 1)
     return F.transform(raw, lambda f: F.when(f == "", F.lit(None).cast("string"))

@@ -22,15 +22,16 @@ def lines(spark, path, texts, arrived=T0):
 def test_node_lines(spark):
     # Invented node lines covering quoting, short, long and blank lines.
     texts = ['1,1999,"A, b",,J,"x ""y"" z"', "2,2000", "3,a,b,c,d,e,f,g", "   ",
-             '4,,"","Ann,Bob",,"t"', '5,"q"w",x,y,z,w']
+             '4,,"","Ann,Bob",,"t"', '5,"q"w",x,y,z,w', '6,1,"x, ""y"" z","x ""y, z"""']
     df = landed.read_nodes(lines(spark, "landing/batch=1/node_information.csv", texts))
     got = {r.node_id: tuple(r)[3:] for r in df.collect()}
-    assert got["1"] == ("1999", "A, b", None, "J", 'x ""y"" z')
+    assert got["1"] == ("1999", "A, b", None, "J", '"x ""y"" z"')
     assert got["2"] == ("2000", None, None, None, None)
     assert got["3"] == ("a", "b", "c", "d", "e")
     assert got["4"] == (None, "", "Ann,Bob", None, "t")
     assert got["5"] == ('"q"w"', "x", "y", "z", "w")
-    assert len(got) == 5
+    assert got["6"] == ("1", '"x, ""y"" z"', '"x ""y', ' z"""', None)
+    assert len(got) == 6
 
 
 def test_training_lines(spark):
