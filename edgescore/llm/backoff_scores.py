@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +28,8 @@ from edgescore.sources.tables import read_table
 MIN_SHARE = 1 / 60_000
 MIN_COUNT = 2
 BACKOFF = 0.4
+#: About this much text is cut into words at once; a longer document is cut alone.
+SLICE_BYTES = 2_000_000
 _WORD_BITS = 16
 _PAIR = (1 << 2 * _WORD_BITS) - 1
 
@@ -44,6 +47,16 @@ def count_words(docs: DataFrame, text_column: str = "text") -> DataFrame:
     return docs.select(text_column).mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Parts of a batch of ids and texts, small enough to hold their words."""
+    size = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    # A row's place shares a 64-bit key with the n-gram, so it must fit 16 bits.
+    part = size // SLICE_BYTES + (np.arange(len(size)) >> _WORD_BITS)
+    starts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(size)]
+    for start, end in zip(starts, starts[1:]):
+        yield batch.slice(start, end - start)
+
+
 def longest_ngrams(docs: DataFrame, vocabulary: dict[bytes, int], scores: np.ndarray, *,
                    id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``id, ngram, n, score``: the n-grams of two or three words in each document.
@@ -56,9 +69,7 @@ def longest_ngrams(docs: DataFrame, vocabulary: dict[bytes, int], scores: np.nda
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = vocabulary.get
         for batch in batches:
-            # The place in the batch shares a 64-bit key with the n-gram, so it must fit 16 bits.
-            for at in range(0, batch.num_rows, 1 << _WORD_BITS):
-                part = batch.slice(at, 1 << _WORD_BITS)
+            for part in _slices(batch):
                 words = [(t or b"").split() for t in part.column(1).cast(pa.binary()).to_pylist()]
                 sizes = np.array([len(w) for w in words], np.int64)
                 # Two unknown words before each document keep contexts apart.
