@@ -97,29 +97,30 @@ def longest_ngrams(docs: DataFrame, vocabulary: dict[bytes, int], scores: np.nda
             .mapInArrow(cut, "id long, ngram long, n long, score double"))
 
 
-def ngram_scores(found: DataFrame, words: DataFrame) -> DataFrame:
-    """``ngram, log_score`` of every n-gram in ``found(ngram, n)``.
+def pair_scores(counts: DataFrame, words: DataFrame) -> DataFrame:
+    """``pair, pair_n, pair_score`` of the last two words of every n-gram in ``counts(ngram, n)``.
 
     ``words`` has ``word_no, word_n, word_score`` for the vocabulary.
     """
-    counts = found.groupBy("ngram").agg(F.sum("n").alias("n"))
-    pairs = (counts.groupBy(F.col("ngram").bitwiseAND(F.lit(_PAIR)).alias("pair")).agg(F.sum("n").alias("pair_n")))
+    pairs = counts.groupBy(F.col("ngram").bitwiseAND(F.lit(_PAIR)).alias("pair")).agg(F.sum("n").alias("pair_n"))
     context = F.broadcast(words.select(F.col("word_no").alias("_context"), F.col("word_n").alias("_context_n")))
     word = F.broadcast(words.select(F.col("word_no").alias("_word"), "word_score"))
-    seen = F.log(F.col("pair_n") / F.col("_context_n"))
-    pairs = (pairs.join(context, F.shiftright("pair", _WORD_BITS) == F.col("_context"))
-             .join(word, F.col("pair").bitwiseAND(F.lit((1 << _WORD_BITS) - 1)) == F.col("_word"))
-             .select("pair", "pair_n", F.when(F.col("pair_n") >= MIN_COUNT, seen)
-                     .otherwise(F.lit(float(np.log(BACKOFF))) + F.col("word_score")).alias("pair_score")))
-    before = pairs.select(F.col("pair").alias("_before"), F.col("pair_n").alias("_before_n"))
-    triple = F.col("ngram") > _PAIR
-    return (counts.withColumn("pair", F.col("ngram").bitwiseAND(F.lit(_PAIR))).join(pairs, "pair")
-            # Rows that need no context get keys of their own, which match nothing and spread evenly.
-            .join(before, F.when(triple & (F.col("n") >= MIN_COUNT), F.shiftright("ngram", _WORD_BITS))
-                  .otherwise(-F.col("ngram")) == F.col("_before"), "left")
-            .select("ngram", F.when(~triple, F.col("pair_score"))
-                    .when(F.col("n") >= MIN_COUNT, F.log(F.col("n") / F.col("_before_n")))
-                    .otherwise(F.lit(float(np.log(BACKOFF))) + F.col("pair_score")).alias("log_score")))
+    return (pairs.join(context, F.shiftright("pair", _WORD_BITS) == F.col("_context"))
+            .join(word, F.col("pair").bitwiseAND(F.lit((1 << _WORD_BITS) - 1)) == F.col("_word"))
+            .select("pair", "pair_n", F.when(F.col("pair_n") >= MIN_COUNT, F.log(F.col("pair_n") / F.col("_context_n")))
+                    .otherwise(F.lit(float(np.log(BACKOFF))) + F.col("word_score")).alias("pair_score")))
+
+
+def ngram_scores(counts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``ngram, log_score`` of every n-gram in ``counts(ngram, n)``, given their ``pair_scores``."""
+    triple, kept = F.col("ngram") > _PAIR, F.col("n") >= MIN_COUNT
+    # Only three-word n-grams that stay in the model need the count of their first two words.
+    whole = (counts.filter(triple & kept).join(pairs, F.shiftright("ngram", _WORD_BITS) == F.col("pair"))
+             .select("ngram", F.log(F.col("n") / F.col("pair_n")).alias("log_score")))
+    shorter = (counts.filter(~(triple & kept)).join(pairs, F.col("ngram").bitwiseAND(F.lit(_PAIR)) == F.col("pair"))
+               .select("ngram", (F.when(triple, F.lit(float(np.log(BACKOFF)))).otherwise(0.0)
+                                 + F.col("pair_score")).alias("log_score")))
+    return whole.union(shorter)
 
 
 def backoff_scores(docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -129,11 +130,11 @@ def backoff_scores(docs: DataFrame, *, id_column: str = "doc_id", text_column: s
     without words, null ones included, have score 0 and no mean.
     """
     spark, folder = docs.sparkSession, run_folder(docs.sparkSession, "backoff-scores")
-    counts = write_table(count_words(docs, text_column), f"{folder}/words")
-    total, types = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    word_counts = write_table(count_words(docs, text_column), f"{folder}/words")
+    total, types = word_counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     # At most 1 / MIN_SHARE words.
-    common = [(bytes(r["word"]), r["n"]) for r in
-              counts.filter(F.col("n") >= MIN_SHARE * total).orderBy(F.desc("n"), "word").collect()] if total else []
+    frequent = word_counts.filter(F.col("n") >= MIN_SHARE * total).orderBy(F.desc("n"), "word")
+    common = [(bytes(r["word"]), r["n"]) for r in frequent.collect()] if total else []
     rare, rare_types = total - sum(n for _, n in common), types - len(common)
     # An unknown word gets the mean share of the words outside the vocabulary.
     shares = [rare / rare_types / total if rare else 1.0, *(n / total for _, n in common)]
@@ -145,7 +146,9 @@ def backoff_scores(docs: DataFrame, *, id_column: str = "doc_id", text_column: s
     found = write_table(longest_ngrams(docs, {w: i + 1 for i, (w, _) in enumerate(common)}, scores,
                                        id_column=id_column, text_column=text_column), f"{folder}/ngrams")
     grams = found.filter("ngram > 0").select("id", "ngram", "n")
-    scored = (grams.join(ngram_scores(grams, words), "ngram")
+    counts = write_table(grams.groupBy("ngram").agg(F.sum("n").alias("n")), f"{folder}/counts")
+    pairs = write_table(pair_scores(counts, words), f"{folder}/pairs")
+    scored = (grams.join(ngram_scores(counts, pairs), "ngram")
               .select("id", F.lit(0).cast("long").alias("n_words"), (F.col("n") * F.col("log_score")).alias("score")))
     return (found.filter("ngram = 0").select("id", F.col("n").alias("n_words"), "score").union(scored)
             .groupBy("id").agg(F.sum("n_words").alias("n_words"), F.sum("score").alias("log_score"))
