@@ -2,23 +2,28 @@
 
 Citation data is skewed: a handful of much-cited papers sit at the destination
 end of a large share of all pairs.  A plain hash join sends every row of such a
-key to one task.  ``skew_safe_join`` finds the hot keys from a small sample of
-the big side, spreads their rows over ``salts`` sub-keys and copies the other
-side's rows for those keys only, so no task receives more than about
-1/``salts`` of a hot key.  The hot-key list is bounded by ``max_keys`` and is the
-only thing brought to the driver.  Adaptive query execution's skew handling
-still applies on top of this.
+key to one task.  ``skew_safe_join`` spreads the
+rows of hot keys over sub-keys and copies the other side's rows for those keys
+only.  A key is hot if a small sample gives it more than half a task's fair
+share of the rows, and it gets one sub-key for each such half, so no task
+receives much more than its share however heavy a key is.  At most two keys per
+task can be that heavy, which bounds the list that the driver sees.  Adaptive
+query execution's skew handling still applies on top of this.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SALT = "_salt"
-_HOT = "_hot"
+_PARTS = "_parts"
+
+#: Key values with the number of sub-keys that each one's rows are spread over.
+HotKeyParts = Mapping[tuple, int]
 
 
 def null_safe_condition(left: DataFrame, right: DataFrame,
@@ -32,59 +37,45 @@ def null_safe_condition(left: DataFrame, right: DataFrame,
 
 
 def find_hot_keys(df: DataFrame, keys: Sequence[str], *, sample_fraction: float = 0.02,
-                  min_count: int = 5, max_keys: int = 500, seed: int = 7) -> list[tuple]:
-    """The heaviest key values of ``df``, found in a Bernoulli sample.
+                  min_count: int = 5, tasks: int | None = None, seed: int = 7) -> dict[tuple, int]:
+    """Sub-keys for every key value that holds over half a task's share of ``df``.
 
-    Reads only the key columns of the sample and returns the at most
-    ``max_keys`` values seen at least ``min_count`` times, heaviest first, so
-    the driver never holds more than that.  One small Spark job.
+    Shares come from a Bernoulli sample of the key columns, in which a value
+    must occur ``min_count`` times.  ``tasks`` defaults to the session's number
+    of shuffle partitions; at most ``2 * tasks`` values can qualify.
     """
+    tasks = tasks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = (df.select(*keys).sample(False, sample_fraction, seed)
-            .groupBy(*keys).count()
-            .filter(F.col("count") >= min_count)
-            .orderBy(F.desc("count"))
-            .limit(max_keys)
+            .groupingSets([[], list(keys)], *keys)
+            .agg(F.grouping_id().alias("_all"), F.count(F.lit(1)).alias("_rows"))
+            .filter(F.col("_rows") >= min_count)
+            .orderBy(F.desc("_all"), F.desc("_rows"))
+            .limit(2 * tasks + 1)
             .collect())
-    return [tuple(r[k] for k in keys) for r in rows]
-
+    # The first row counts the whole sample.
+    return {tuple(r[k] for k in keys): math.ceil(2 * tasks * r["_rows"] / rows[0]["_rows"])
+            for r in rows[1:] if 2 * tasks * r["_rows"] > rows[0]["_rows"]}
 
-def find_hot_ends(pairs: DataFrame, ends: Sequence[str] = ("src_id", "dst_id"), *,
-                  sample_fraction: float = 0.02, min_count: int = 5, max_keys: int = 500,
-                  seed: int = 7) -> dict[str, list[tuple]]:
-    """Heaviest values of each id column of a pair table, from one sampled job.
 
-    Returns column name -> at most ``max_keys`` one-element key tuples.
-    """
-    entries = F.array(*[F.struct(F.lit(c).alias("end"), F.col(c).alias("key")) for c in ends])
-    rows = (pairs.select(*ends).sample(False, sample_fraction, seed)
-            .select(F.explode(entries).alias("e")).select("e.end", "e.key")
-            .groupBy("end", "key").count()
-            .filter(F.col("count") >= min_count)
-            .orderBy(F.desc("count"))
-            .limit(max_keys * len(ends))
-            .collect())
-    out: dict[str, list[tuple]] = {c: [] for c in ends}
-    for r in rows:
-        if len(out[r["end"]]) < max_keys:
-            out[r["end"]].append((r["key"],))
-    return out
+def find_hot_ends(pairs: DataFrame, ends: Sequence[str] = ("src_id", "dst_id"),
+                  **options) -> dict[str, dict[tuple, int]]:
+    """``find_hot_keys`` of each id column of a pair table, by column name."""
+    return {end: find_hot_keys(pairs, [end], **options) for end in ends}
 
 
-def _hot_frame(spark, df: DataFrame, keys: Sequence[str], hot: list[tuple],
-               names: Sequence[str]) -> DataFrame:
-    fields = [df.schema[k] for k in keys]
-    schema = ", ".join(f"`{n}` {f.dataType.simpleString()}" for n, f in zip(names, fields))
-    return spark.createDataFrame(hot, schema).withColumn(_HOT, F.lit(True))
+def _hot_frame(df: DataFrame, keys: Sequence[str], hot: HotKeyParts, names: Sequence[str]) -> DataFrame:
+    schema = ", ".join(f"`{n}` {df.schema[k].dataType.simpleString()}" for n, k in zip(names, keys))
+    return df.sparkSession.createDataFrame([(*key, parts) for key, parts in hot.items()], f"{schema}, {_PARTS} int")
 
 
 def skew_safe_join(left: DataFrame, right: DataFrame, left_keys: Sequence[str],
                    right_keys: Sequence[str], how: str = "inner", *,
-                   hot: list[tuple] | None = None, salts: int = 32,
+                   hot: HotKeyParts | None = None,
                    spread_by: Sequence[str] | None = None) -> DataFrame:
     """Null-safe equi-join of ``left`` (the big side) with ``right``.
 
-    ``hot`` lists key values of ``left`` to spread; when empty this is an
-    ordinary join.  A hot row's sub-key is a hash of ``spread_by`` (default:
+    ``hot`` gives key values of ``left`` to spread, with their numbers of
+    sub-keys; when empty this is an ordinary join.  A hot row's sub-key is a hash of ``spread_by`` (default:
     every non-key column of ``left``), so the result is deterministic and the
     same rows come out as from the plain join.  ``how`` is 'inner' or 'left'.
     The result has the columns of both sides, ``left``'s first.
@@ -94,28 +85,23 @@ def skew_safe_join(left: DataFrame, right: DataFrame, left_keys: Sequence[str],
     if not hot:
         return left.join(right, null_safe_condition(left, right, left_keys, right_keys), how)
 
-    spark = left.sparkSession
     hk_left = [f"_hk{i}" for i in range(len(left_keys))]
-    hot_left = _hot_frame(spark, left, left_keys, hot, hk_left)
+    hot_left = _hot_frame(left, left_keys, hot, hk_left)
     spread = list(spread_by) if spread_by else [c for c in left.columns if c not in left_keys]
     spread_cols = [F.col(c) for c in spread] or [F.lit(0)]
 
-    # The hot-key table is at most len(hot) rows, so broadcasting it is safe.
+    # The hot-key table has at most two rows per task, so broadcasting it is safe.
     lsalted = (left.join(F.broadcast(hot_left),
                          null_safe_condition(left, hot_left, left_keys, hk_left), "left")
-               .withColumn(SALT, F.when(F.col(_HOT),
-                                        F.pmod(F.xxhash64(*spread_cols), F.lit(salts)))
-                           .otherwise(F.lit(0)).cast("int"))
-               .drop(_HOT, *hk_left))
+               .withColumn(SALT, F.coalesce(F.pmod(F.xxhash64(*spread_cols), F.col(_PARTS)), F.lit(0)).cast("int"))
+               .drop(_PARTS, *hk_left))
 
     hk_right = [f"_hr{i}" for i in range(len(right_keys))]
-    hot_right = _hot_frame(spark, right, right_keys, hot, hk_right)
+    hot_right = _hot_frame(right, right_keys, hot, hk_right)
     rsalted = (right.join(F.broadcast(hot_right),
                           null_safe_condition(right, hot_right, right_keys, hk_right), "left")
-               .withColumn(SALT, F.explode(F.when(F.col(_HOT), F.sequence(F.lit(0), F.lit(salts - 1)))
-                                           .otherwise(F.array(F.lit(0)))))
-               .drop(_HOT, *hk_right)
-               .withColumnRenamed(SALT, "_rsalt"))
+               .withColumn("_rsalt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col(_PARTS), F.lit(1)) - 1)))
+               .drop(_PARTS, *hk_right))
 
     cond = null_safe_condition(lsalted, rsalted, left_keys, right_keys) & (
         lsalted[SALT] == rsalted["_rsalt"])

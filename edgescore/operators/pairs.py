@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgescore.functions.text import usable_year, with_occurrence_tags
-from edgescore.operators.joins import find_hot_ends, skew_safe_join
+from edgescore.operators.joins import HotKeyParts, find_hot_ends, skew_safe_join
 
 
 def label_pairs(candidates: DataFrame, edges: DataFrame) -> DataFrame:
@@ -37,10 +37,10 @@ def label_pairs(candidates: DataFrame, edges: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """Key values to spread when joining pairs to papers, per end."""
+    """Ids to spread when joining pairs to papers, with their numbers of sub-keys, per end."""
 
-    src: list[tuple]
-    dst: list[tuple]
+    src: HotKeyParts
+    dst: HotKeyParts
 
     @staticmethod
     def of(pairs: DataFrame) -> "HotKeys":
@@ -49,7 +49,7 @@ class HotKeys:
 
     @staticmethod
     def none() -> "HotKeys":
-        return HotKeys([], [])
+        return HotKeys({}, {})
 
 
 @dataclass(frozen=True)

@@ -49,7 +49,7 @@ def test_salted_join_matches_plain_join(spark, how):
     hot = find_hot_ends(pairs, ("src_id", "dst_id"), sample_fraction=1.0)
     assert ("hot",) in hot["dst_id"]
     joined = skew_safe_join(pairs, papers, ["dst_id"], ["node_id"], how,
-                            hot=hot["dst_id"], salts=8, spread_by=["src_id"])
+                            hot=hot["dst_id"], spread_by=["src_id"])
     got = Counter((r["src_id"], r["dst_id"], r["name"]) for r in joined.collect())
     assert got == _brute(_pairs(), _papers(), how)
     assert set(joined.columns) == {"src_id", "dst_id", "node_id", "name"}
@@ -59,8 +59,8 @@ def test_hot_rows_spread_over_sub_keys(spark):
     pairs = spark.createDataFrame(_pairs(), "src_id string, dst_id string")
     papers = spark.createDataFrame(_papers(), "node_id string, name string")
     joined = skew_safe_join(pairs, papers, ["dst_id"], ["node_id"], "inner",
-                            hot=[("hot",)], salts=8, spread_by=["src_id"])
-    plain = skew_safe_join(pairs, papers, ["dst_id"], ["node_id"], "inner", hot=[])
+                            hot={("hot",): 8}, spread_by=["src_id"])
+    plain = skew_safe_join(pairs, papers, ["dst_id"], ["node_id"], "inner", hot={})
 
     def hot_parts(df):
         return (df.filter(F.col("dst_id") == "hot")
@@ -79,8 +79,23 @@ def test_hot_rows_spread_over_sub_keys(spark):
             spark.conf.set(k, v)
 
 
-def test_find_hot_keys_is_bounded(spark):
-    pairs = spark.createDataFrame(_pairs(), "src_id string, dst_id string")
-    keys = find_hot_keys(pairs, ["dst_id"], sample_fraction=1.0, min_count=5, max_keys=3)
-    assert len(keys) == 3
-    assert keys[0] == ("hot",)
+def test_hot_keys_get_sub_keys_by_their_share(spark):
+    # One id holds half the rows, another a tenth; the rest are light.
+    ids = ["half"] * 5000 + ["tenth"] * 1000 + [f"d{i}" for i in range(4000)]
+    pairs = spark.createDataFrame([(f"s{i}", d) for i, d in enumerate(ids)], "src_id string, dst_id string")
+    hot = find_hot_ends(pairs, sample_fraction=1.0, tasks=100)
+    assert hot == {"src_id": {}, "dst_id": {("half",): 100, ("tenth",): 20}}
+    assert find_hot_keys(pairs.limit(0), ["dst_id"]) == {}
+
+
+def test_two_thousand_hot_keys_leave_no_large_sub_key(spark):
+    pairs = (spark.range(100_000).select(F.concat(F.lit("s"), "id").alias("src_id"), F.when(
+        F.col("id") % 2 == 0, F.lit("half")).otherwise((F.col("id") % 4000).cast("string")).alias("dst_id")))
+    tasks = 2500
+    hot = find_hot_keys(pairs, ["dst_id"], sample_fraction=1.0, tasks=tasks)
+    assert len(hot) == 2001 and hot[("half",)] == tasks
+    sizes = {(r["dst_id"],): r["count"] for r in pairs.groupBy("dst_id").count().collect()}
+    assert max(sizes[key] / parts for key, parts in hot.items()) <= 100_000 / tasks / 2
+    papers = pairs.select(F.col("dst_id").alias("node_id")).distinct()
+    joined = skew_safe_join(pairs, papers, ["dst_id"], ["node_id"], hot=hot, spread_by=["src_id"])
+    assert joined.count() == 100_000

@@ -61,7 +61,7 @@ def test_salted_join_gives_the_plain_join_rows(spark, tables):
     rows = [("1", "2", 1)] * 40 + [("3", "2", 0)] * 30 + [("4", "5", 1), ("2", "1", 0)]
     train = spark.createDataFrame(rows, "src_id string, dst_id string, label int")
     nodes = T.tokenize(papers)
-    salted = FT.pair_feature_table(train, nodes, hot=P.HotKeys([], [("2",)]))
+    salted = FT.pair_feature_table(train, nodes, hot=P.HotKeys({}, {("2",): 32}))
     plain = FT.pair_feature_table(train, nodes, hot=P.HotKeys.none())
     assert Counter(salted.collect()) == Counter(plain.collect())
     assert salted.count() == 72
