@@ -82,3 +82,18 @@ def test_repeated_passages_go_once(make_docs, sentence):
     assert found[None]["removed_chunks"] > 0
     extra = remove_repeated_chunks(docs.withColumn("number", F.lit(1)))
     assert extra.columns == ["doc_id", "text", "number", "removed_chunks"] and extra.count() == 7
+
+
+def test_short_passages_go_whole_from_different_documents(make_docs, sentence):
+    rows, expected = [], {}
+    for lines in range(1, 6):
+        passage = "\n".join(sentence(10 * lines + i, 60 // lines) for i in range(lines))
+        for copy in range(6):
+            doc_id = 10 * lines + copy
+            before, after = sentence(1000 + doc_id, 30), sentence(2000 + doc_id, 30)
+            rows.append((doc_id, f"{before}\n{passage}\n\n{after}"))
+            expected[doc_id] = f"{before}\n{after}" if copy else rows[-1][1]
+    # A short line alone is no passage.
+    rows += [(100, "Contents\n" + sentence(1, 9)), (101, "Contents\n" + sentence(2, 9))]
+    expected |= dict(rows[-2:])
+    assert {r["doc_id"]: r["text"] for r in remove_repeated_chunks(make_docs(rows)).collect()} == expected
