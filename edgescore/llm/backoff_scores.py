@@ -1,10 +1,9 @@
 """Language-model scores of documents from n-gram counts with stupid backoff.
 
-The model is counted on the documents themselves.  Its vocabulary is every word
-that makes up at least ``MIN_SHARE`` of all words, so it has a fixed largest
-size; an n-gram ends where a rarer word stands.  Each position gives its longest
-n-gram of up to three words.  Summed by their last two words, the same rows
-give the two-word counts.
+The model is counted on the documents themselves, with every word that they
+have.  Words are keyed by 64-bit hashes, and all counts stay in tables that are
+joined by these keys, so the model grows with the text and no task holds a
+vocabulary.
 
 An n-gram seen once is dropped from the model, and its word is scored by the
 shorter context times ``BACKOFF``.
@@ -12,115 +11,54 @@ shorter context times ``BACKOFF``.
 
 from __future__ import annotations
 
-from collections import Counter
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgescore.plans.workspace import run_folder, write_table
 from edgescore.sources.tables import read_table
 
-#: At most 60,000 words can reach this share.
-MIN_SHARE = 1 / 60_000
 MIN_COUNT = 2
 BACKOFF = 0.4
 #: About this much text is cut into words at once; a longer document is cut alone.
 SLICE_BYTES = 2_000_000
-_WORD_BITS = 16
-_PAIR = (1 << 2 * _WORD_BITS) - 1
-
-
-def count_words(docs: DataFrame, text_column: str = "text") -> DataFrame:
-    """``word, n``: how often each word separated by white space occurs."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            seen = Counter()
-            for text in batch.column(0).cast(pa.binary()).to_pylist():
-                seen.update((text or b"").split())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(list(seen), pa.binary()), pa.array(list(seen.values()), pa.int64())], ["word", "n"])
-
-    return docs.select(text_column).mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """Parts of a batch of ids and texts, small enough to hold their words."""
     size = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
-    # A row's place shares a 64-bit key with the n-gram, so it must fit 16 bits.
-    part = size // SLICE_BYTES + (np.arange(len(size)) >> _WORD_BITS)
-    starts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(size)]
+    starts = [0, *(np.flatnonzero(np.diff(size // SLICE_BYTES)) + 1).tolist(), len(size)]
     for start, end in zip(starts, starts[1:]):
         yield batch.slice(start, end - start)
 
 
-def longest_ngrams(docs: DataFrame, vocabulary: dict[bytes, int], scores: np.ndarray, *,
-                   id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``id, ngram, n, score``: the n-grams of two or three words in each document.
+def word_positions(docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """``id, first, second, word``: every word separated by white space, after the two words before it.
 
-    ``vocabulary`` numbers the words from 1, and ``scores`` has the log score of
-    each number alone, unknown words first.  An n-gram is its numbers, 16 bits
-    each, the last word lowest.  One row per document has ngram 0, its number
-    of words and the summed score of those that have no context.
+    Words are hashes; 0 stands where a document has no word.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = vocabulary.get
         for batch in batches:
             for part in _slices(batch):
                 words = [(t or b"").split() for t in part.column(1).cast(pa.binary()).to_pylist()]
                 sizes = np.array([len(w) for w in words], np.int64)
-                # Two unknown words before each document keep contexts apart.
-                found = np.array([x for w in words for x in (0, 0, *(number(v, 0) for v in w))], np.uint64)
-                row = np.repeat(np.arange(len(words), dtype=np.uint64), sizes + 2)
-                starts = np.cumsum(sizes + 2) - sizes - 2
-                real = np.ones(len(found), bool)
-                real[starts] = real[starts + 1] = False
-                last = np.concatenate([[0], found[:-1]]).astype(np.uint64)
-                first = np.concatenate([[0, 0], found[:-2]]).astype(np.uint64) * (last > 0)
-                paired = (found > 0) & (last > 0)
-                alone = np.bincount(row.astype(np.int64), scores[found.astype(np.int64)] * (real & ~paired),
-                                    minlength=len(words))
-                keys = (row << 48 | first << 32 | last << 16 | found)[paired]
-                keys, counts = np.unique(keys, return_counts=True)
-                ids = part.column(0)
+                key = {v: xxhash.xxh64_intdigest(v) or 1 for v in set().union(*words)}
+                # Two zeros before each document keep contexts apart.
+                found = np.array([x for w in words for x in (0, 0, *map(key.get, w))], np.uint64).view(np.int64)
+                at = np.flatnonzero(found)
+                rows = pa.array(np.repeat(np.arange(len(words)), sizes))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.concat_arrays([ids, ids.take(pa.array(keys >> np.uint64(48)))]),
-                     pa.array(np.concatenate([np.zeros(len(words), np.int64),
-                                              (keys & np.uint64((1 << 48) - 1)).astype(np.int64)])),
-                     pa.array(np.concatenate([sizes, counts])),
-                     pa.array(np.concatenate([alone, np.zeros(len(keys))]))], ["id", "ngram", "n", "score"])
+                    [part.column(0).take(rows), *(pa.array(found[at - back]) for back in (2, 1, 0))],
+                    ["id", "first", "second", "word"])
 
     return (docs.select(F.col(id_column).cast("long").alias("id"), text_column)
-            .mapInArrow(cut, "id long, ngram long, n long, score double"))
-
-
-def pair_scores(counts: DataFrame, words: DataFrame) -> DataFrame:
-    """``pair, pair_n, pair_score`` of the last two words of every n-gram in ``counts(ngram, n)``.
-
-    ``words`` has ``word_no, word_n, word_score`` for the vocabulary.
-    """
-    pairs = counts.groupBy(F.col("ngram").bitwiseAND(F.lit(_PAIR)).alias("pair")).agg(F.sum("n").alias("pair_n"))
-    context = F.broadcast(words.select(F.col("word_no").alias("_context"), F.col("word_n").alias("_context_n")))
-    word = F.broadcast(words.select(F.col("word_no").alias("_word"), "word_score"))
-    return (pairs.join(context, F.shiftright("pair", _WORD_BITS) == F.col("_context"))
-            .join(word, F.col("pair").bitwiseAND(F.lit((1 << _WORD_BITS) - 1)) == F.col("_word"))
-            .select("pair", "pair_n", F.when(F.col("pair_n") >= MIN_COUNT, F.log(F.col("pair_n") / F.col("_context_n")))
-                    .otherwise(F.lit(float(np.log(BACKOFF))) + F.col("word_score")).alias("pair_score")))
-
-
-def ngram_scores(counts: DataFrame, pairs: DataFrame) -> DataFrame:
-    """``ngram, log_score`` of every n-gram in ``counts(ngram, n)``, given their ``pair_scores``."""
-    triple, kept = F.col("ngram") > _PAIR, F.col("n") >= MIN_COUNT
-    # Only three-word n-grams that stay in the model need the count of their first two words.
-    whole = (counts.filter(triple & kept).join(pairs, F.shiftright("ngram", _WORD_BITS) == F.col("pair"))
-             .select("ngram", F.log(F.col("n") / F.col("pair_n")).alias("log_score")))
-    shorter = (counts.filter(~(triple & kept)).join(pairs, F.col("ngram").bitwiseAND(F.lit(_PAIR)) == F.col("pair"))
-               .select("ngram", (F.when(triple, F.lit(float(np.log(BACKOFF)))).otherwise(0.0)
-                                 + F.col("pair_score")).alias("log_score")))
-    return whole.union(shorter)
+            .mapInArrow(cut, "id long, first long, second long, word long"))
 
 
 def backoff_scores(docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -129,29 +67,38 @@ def backoff_scores(docs: DataFrame, *, id_column: str = "doc_id", text_column: s
     Rows that share an id, or have none, are scored as one document.  Texts
     without words, null ones included, have score 0 and no mean.
     """
-    spark, folder = docs.sparkSession, run_folder(docs.sparkSession, "backoff-scores")
-    word_counts = write_table(count_words(docs, text_column), f"{folder}/words")
-    total, types = word_counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    # At most 1 / MIN_SHARE words.
-    frequent = word_counts.filter(F.col("n") >= MIN_SHARE * total).orderBy(F.desc("n"), "word")
-    common = [(bytes(r["word"]), r["n"]) for r in frequent.collect()] if total else []
-    rare, rare_types = total - sum(n for _, n in common), types - len(common)
-    # An unknown word gets the mean share of the words outside the vocabulary.
-    shares = [rare / rare_types / total if rare else 1.0, *(n / total for _, n in common)]
-    scores = np.log(np.array(shares, float))
-    words = spark.createDataFrame(
-        [(i + 1, n, float(scores[i + 1])) for i, (_, n) in enumerate(common)],
-        "word_no long, word_n long, word_score double")
-
-    found = write_table(longest_ngrams(docs, {w: i + 1 for i, (w, _) in enumerate(common)}, scores,
-                                       id_column=id_column, text_column=text_column), f"{folder}/ngrams")
-    grams = found.filter("ngram > 0").select("id", "ngram", "n")
-    counts = write_table(grams.groupBy("ngram").agg(F.sum("n").alias("n")), f"{folder}/counts")
-    pairs = write_table(pair_scores(counts, words), f"{folder}/pairs")
-    scored = (grams.join(ngram_scores(counts, pairs), "ngram")
-              .select("id", F.lit(0).cast("long").alias("n_words"), (F.col("n") * F.col("log_score")).alias("score")))
-    return (found.filter("ngram = 0").select("id", F.col("n").alias("n_words"), "score").union(scored)
-            .groupBy("id").agg(F.sum("n_words").alias("n_words"), F.sum("score").alias("log_score"))
+    folder = run_folder(docs.sparkSession, "backoff-scores")
+    # Cut anew for every count, since the positions take far more room than the texts.
+    positions = word_positions(docs, id_column=id_column, text_column=text_column)
+    words = write_table(positions.groupBy("word").agg(F.count("*").alias("word_n")), f"{folder}/words")
+    total = words.agg(F.sum("word_n")).first()[0] or 1
+
+    def kept(*key: str) -> DataFrame:
+        return positions.filter(F.col(key[0]) != 0).groupBy(*key).agg(F.count("*").alias("n")).filter(
+            F.col("n") >= MIN_COUNT)
+
+    context = words.select(F.col("word").alias("second"), F.col("word_n").alias("context_n"))
+    pairs = write_table(kept("second", "word").join(context, "second").select(
+        "second", "word", F.col("n").alias("pair_n"), F.log(F.col("n") / F.col("context_n")).alias("pair_score")),
+        f"{folder}/pairs")
+    # The first two words of a kept n-gram occur at least as often, so they are in ``pairs``.
+    context = pairs.select(F.col("second").alias("first"), F.col("word").alias("second"), "pair_n")
+    triples = write_table(kept("first", "second", "word").join(context, ["first", "second"]).select(
+        "first", "second", "word", F.log(F.col("n") / F.col("pair_n")).alias("triple_score")), f"{folder}/triples")
+
+    def dropped(column: str) -> F.Column:
+        return F.when(F.col(column) != 0, F.lit(math.log(BACKOFF))).otherwise(0.0)
+
+    score = F.coalesce("triple_score", F.col("pair_score") + dropped("first"),
+                       F.log(F.col("word_n") / F.lit(total)) + dropped("first") + dropped("second"))
+    scored = (positions.join(triples, ["first", "second", "word"], "left")
+              .join(pairs.drop("pair_n"), ["second", "word"], "left").join(words, "word")
+              .select("id", F.lit(1).cast("long").alias("n_words"), score.alias("score")))
+    # Texts without words have no positions.
+    every = docs.select(F.col(id_column).cast("long").alias("id"), F.lit(0).cast("long").alias("n_words"),
+                        F.lit(0.0).alias("score"))
+    return (scored.union(every).groupBy("id")
+            .agg(F.sum("n_words").alias("n_words"), F.sum("score").alias("log_score"))
             .select(F.col("id").alias(id_column), "n_words", "log_score",
                     F.when(F.col("n_words") > 0, F.col("log_score") / F.col("n_words")).alias("mean_log_score")))
 

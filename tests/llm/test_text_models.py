@@ -47,8 +47,10 @@ def test_learned_insults_hold_on_unseen_documents(spark, sentence):
     assert empty.filter("score IS NULL").count() == 0
 
 
-def test_scores_follow_the_counts(make_docs):
-    rows = [(1, "a b c a b c"), (2, "a b c d"), (3, None), (4, " "), (5, "b a"), (6, "a b c d")]
+@pytest.mark.parametrize("common", [0, 150_000])
+def test_scores_follow_the_counts(make_docs, common):
+    # Beside much text of one word, the others are rare but keep their counts and contexts.
+    rows = [(1, "a b c a b c"), (2, "a b c d"), (3, None), (4, " "), (5, "b a"), (6, "a b c d"), (7, "z " * common)]
     docs = {i: (t or "").split() for i, t in rows}
     grams = [Counter(tuple(w[i:i + n]) for w in docs.values() for i in range(len(w) - n + 1)) for n in (1, 2, 3)]
     total = sum(grams[0].values())
