@@ -31,6 +31,8 @@ INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 MAIN_TAGS = frozenset(["article", "main"])
 ASIDE_TAGS = frozenset("nav header footer aside form menu dialog".split())
+#: A form, or an element that only its name marks, is the page itself if it holds this share of the words.
+PAGE_SHARE = 0.8
 _ASIDE_NAME = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|newsletter|"
     r"subscribe|signup|login|sidebar|widget|menu|nav\w*|breadcrumbs?|footer|masthead|share|sharing|social|"
@@ -54,18 +56,58 @@ class Block:
     main: bool
 
 
+@dataclass(eq=False)
+class Element:
+    """An element, whether it is a side element or an article, and the words inside."""
+
+    tag: str
+    aside: bool
+    main: bool
+    around: tuple[Element, ...]
+    words: int = 0
+
+
+def unmark_wrappers(elements: list[Element], words: int) -> None:
+    """Clear the side marks of forms and named elements that hold the content of the page.
+
+    These are the ones around the article that has the fewest of them, so
+    teasers and comments that are articles too stay side elements.  Without an
+    article, they are those with most of the page's ``words``.
+    """
+    def may_wrap(element: Element) -> bool:
+        return element.tag == "form" or element.tag not in ASIDE_TAGS
+
+    articles = []
+    for element in elements:
+        if element.main and element.words and not any(e.main for e in element.around):
+            sides = [e for e in element.around if e.aside]
+            if all(map(may_wrap, sides)):
+                articles.append((len(sides), -element.words, sides))
+    wrappers = (min(articles, key=lambda a: a[:2])[2] if articles else
+                [e for e in elements if e.aside and may_wrap(e) and e.words >= PAGE_SHARE * words])
+    for element in wrappers:
+        element.aside = False
+
+
 def text_blocks(page: str) -> list[Block]:
     """The blocks of a page in order, with references decoded and white space made single."""
-    blocks, parts = [], []
-    # Open elements that matter: tag, and whether each is a side element or an article.
-    stack: list[tuple[str, bool, bool]] = []
+    found: list[tuple[str, int, tuple[Element, ...]]] = []
+    parts, marked, total = [], [], 0
+    stack: list[Element] = []
     link, at, size = 0, 0, len(page)
 
+    def around() -> tuple[Element, ...]:
+        return tuple(e for e in stack if e.aside or e.main)
+
     def close() -> None:
+        nonlocal total
         text = " ".join("".join(t for t, _ in parts).split())
         if text:
-            blocks.append(Block(text, sum(len(t.split()) for t, in_link in parts if in_link),
-                                any(s[1] for s in stack), any(s[2] for s in stack)))
+            found.append((text, sum(len(t.split()) for t, in_link in parts if in_link), around()))
+            words = text.count(" ") + 1
+            total += words
+            for element in found[-1][2]:
+                element.words += words
         parts.clear()
 
     while at < size:
@@ -94,20 +136,24 @@ def text_blocks(page: str) -> list[Block]:
         if name in EMPTY:
             continue
         if closing:
-            if any(s[0] == name for s in stack):
-                while stack.pop()[0] != name:
+            if any(e.tag == name for e in stack):
+                while stack.pop().tag != name:
                     pass
             link = 0
         elif name not in ("p", "li", "html", "body"):
             named = " ".join(v.strip("\"'") for v in _NAMES.findall(tag[3]))
             # A header inside an article holds its title.
-            in_main = any(s[2] for s in stack)
+            in_main = any(e.main for e in stack)
             header = name == "header" or _HEADER_NAME.search(named)
             aside = bool((header and not in_main) or name in ASIDE_TAGS - {"header"}
                          or _ASIDE_NAME.search(named) or _HIDDEN.search(tag[3]))
-            stack.append((name, aside and name not in MAIN_TAGS, name in MAIN_TAGS))
+            stack.append(Element(name, aside and name not in MAIN_TAGS, name in MAIN_TAGS, around()))
+            if stack[-1].aside or stack[-1].main:
+                marked.append(stack[-1])
     close()
-    return blocks
+    unmark_wrappers(marked, total)
+    return [Block(text, linked, any(e.aside for e in inside), any(e.main for e in inside))
+            for text, linked, inside in found]
 
 
 def block_features(blocks: list[Block]) -> np.ndarray:
@@ -157,6 +203,14 @@ PAGES = (
     """1 <article><p>Closed for repairs.</p></article>""",
     """1 <p>Closed on Monday.</p>
 0 <footer>Example Museum</footer>""",
+    """0 <form action=/page><div class="menu"><a href=/>Start</a> <a href=/o>Offices</a></div>
+1 <main><h1>Winter opening hours</h1>
+1 <p>From November the office opens at nine and closes at four, except on the last Friday of the month.</p></main>
+0 <div class="footer">Town of Example, all rights reserved</div></form>""",
+    """0 <header>Example Garden</header>
+1 <div class="content-sidebar-wrap"><article><p>Plant bulbs before the first frost, twice as deep as they are high.</p>
+1 <p>Water them once.</p></article>
+0 <div class="sidebar"><article>Ten plants for a dark and narrow balcony that need hardly any care</article></div></div>""",
 )
 
 

@@ -35,3 +35,16 @@ def test_article_text_of_odd_pages():
                                      "Second one is a little longer than the first, and it has a link.")
     assert main_text(None, tree) == main_text("", tree) == main_text("<nav>Home</nav>", tree) == ""
     assert main_text("<article><p>cut off in the mid", tree) == "cut off in the mid"
+
+
+def test_article_text_inside_page_wide_elements():
+    tree = fit_tree(*training_blocks())
+    text = "The bridge was closed for two years and opens again on Sunday with a walk for everyone."
+    teaser = "<article><p>Ten more stories about bridges that our readers liked in the last month.</p></article>"
+    bar = f'<nav><a href="/">Home</a></nav><aside>{teaser}</aside><div class="related">{teaser}</div>'
+    for page in (f"<form>{bar}<article><p>{text}</p></article></form>",
+                 f'<div class="content-sidebar-wrap">{bar}<main><p>{text}</p></main></div>',
+                 f'<form>{bar}<div class="content-sidebar-wrap"><main><p>{text}</p></main></div></form>',
+                 f'<form><div class="menu"><a href="/">Home</a></div><div><p>{text}</p></div></form>',
+                 f'<article><p>{text}</p><div class="comments">{teaser}</div></article>{bar}'):
+        assert main_text(page, tree) == text
