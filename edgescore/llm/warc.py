@@ -37,7 +37,7 @@ HEADERS = ("WARC-Record-ID", "WARC-Target-URI", "WARC-Type", "WARC-Payload-Diges
 
 
 def revisits(pages: DataFrame, min_bytes: int = MIN_REVISIT_BYTES) -> DataFrame:
-    """``page_id, refers_to``: pages whose payload the page with the largest id stores.
+    """``page_id, digest, size, refers_to``: payloads of pages that the page with the largest id stores.
 
     ``pages`` has ``page_id, digest, size``.
     """
@@ -45,7 +45,7 @@ def revisits(pages: DataFrame, min_bytes: int = MIN_REVISIT_BYTES) -> DataFrame:
     stored = (large.groupBy("digest", "size").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n"))
               .filter("n > 1").drop("n"))
     return (large.join(stored, ["digest", "size"]).filter("page_id < refers_to")
-            .select("page_id", "refers_to").distinct())
+            .select("page_id", "digest", "size", "refers_to").distinct())
 
 
 def write_archives(pages: DataFrame, path: str) -> None:
@@ -55,8 +55,8 @@ def write_archives(pages: DataFrame, path: str) -> None:
     Pages that repeat with their id repeat as records of the same id.
     """
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
-    size, digest = F.octet_length(payload), F.sha1(payload)
-    again = write_table(revisits(pages.select("page_id", digest.alias("digest"), size.alias("size"))),
+    pages = pages.select("page_id", "url", "html", F.sha1(payload).alias("digest"), F.octet_length(payload).alias("size"))
+    again = write_table(revisits(pages.select("page_id", "digest", "size")),
                         f"{run_folder(pages.sparkSession, 'archives')}/revisits")
     if again.count() <= BROADCAST_ROWS:
         again = F.broadcast(again)
@@ -72,11 +72,13 @@ def write_archives(pages: DataFrame, path: str) -> None:
         line("WARC-Record-ID", F.concat(F.lit("<urn:page:"), F.col("page_id"), F.lit(">"))),
         # A line end inside an address would end the header.
         line("WARC-Target-URI", F.regexp_replace("url", r"[\r\n]", " ")),
-        line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), digest)), line("WARC-Payload-Length", size),
+        line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("digest"))),
+        line("WARC-Payload-Length", F.col("size")),
         F.when(revisit, line("WARC-Refers-To", F.concat(F.lit("<urn:page:"), F.col("refers_to"), F.lit(">"))))
         .otherwise(""), line("Content-Length", F.octet_length(body)), F.lit("\r\n"), body)
     # The writer closes each row with the two line ends that close a record.
-    (pages.select("page_id", "url", "html").join(again, "page_id", "left").select(record.alias("value"))
+    # An id may occur with several payloads, of which only some are stored elsewhere.
+    (pages.join(again, ["page_id", "digest", "size"], "left").select(record.alias("value"))
      .write.option("lineSep", END.decode()).option("maxRecordsPerFile", RECORDS_PER_FILE).text(path))
 
 

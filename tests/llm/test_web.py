@@ -24,6 +24,17 @@ def test_archives_return_every_page(spark, scratch):
         assert row["record_type"] == ("revisit" if page_id in (1, 2) else "response")
 
 
+def test_every_payload_of_a_repeated_id_is_stored(spark, scratch):
+    shared, own = "a" * 1500, "b" * 1500
+    write_archives(spark.createDataFrame([(1, "u", shared), (1, "u", own), (2, "v", shared)],
+                                         "page_id long, url string, html string"), f"{scratch}/warc")
+    found = {(r["record_id"], r["payload_digest"]): r["record_type"]
+             for r in read_archives(spark, f"{scratch}/warc").collect()}
+    digests = [hashlib.sha1(p.encode()).hexdigest() for p in (shared, own)]
+    assert found == {("<urn:page:1>", digests[0]): "revisit", ("<urn:page:1>", digests[1]): "response",
+                     ("<urn:page:2>", digests[0]): "response"}
+
+
 def test_article_text_of_odd_pages():
     tree = fit_tree(*training_blocks())
     page = """<!doctype html><title>T</title><script>var a = "</p><p>no";</script><nav><a href="/">Home</a></nav>
