@@ -41,13 +41,21 @@ def tempered_rates(docs: DataFrame, *, source_column: str = "source", text_colum
                                      * F.col("all_chars") / F.col("chars")).otherwise(1.0).alias("rate")))
 
 
-def poisson_quantile(uniform: Column, rate: Column, most: int) -> Column:
+def poisson_quantile(uniform: Column, rate: Column, most: int | None = None) -> Column:
     """The smallest count whose cumulative Poisson probability exceeds ``uniform``.
 
-    ``most`` ends the sum; choose it so that larger counts have no weight.
+    Only counts near the rate are summed, since others have no weight.
+    ``most`` ends the sum at a count of choice.
     """
-    state = F.struct(F.exp(-rate).alias("term"), F.exp(-rate).alias("below"), F.lit(0).alias("count"))
-    return F.aggregate(F.sequence(F.lit(1), F.lit(most)), state, lambda s, k: F.when(
+    spread = 12 * F.sqrt(rate) + 25
+    # The probability of 0 is too small for a double at large rates; there the sum starts below the
+    # rate, with the factorial from Stirling's series.
+    start = F.when(rate > 500, F.floor(rate - spread)).otherwise(0).cast("long")
+    first = F.when(rate > 500, F.exp(start * F.log(rate / start) + start - rate - F.log(2 * math.pi * start) / 2
+                                     - 1 / (12 * start))).otherwise(F.exp(-rate))
+    end = F.ceil(rate + spread).cast("long") if most is None else F.lit(most).cast("long")
+    state = F.struct(first.alias("term"), first.alias("below"), start.alias("count"))
+    return F.aggregate(F.sequence(start + 1, end), state, lambda s, k: F.when(
         s["below"] > uniform, s).otherwise(F.struct(
             (s["term"] * rate / k).alias("term"), (s["below"] + s["term"] * rate / k).alias("below"),
             k.alias("count"))), lambda s: s["count"])
@@ -65,18 +73,14 @@ def mix_sources(docs: DataFrame, rates: DataFrame, *, id_column: str = "doc_id",
     # Written once, since working the rates out may read all documents.
     rates = write_table(rates.select(F.col("source").alias("_source"), F.col("rate").alias("_rate")),
                         f"{run_folder(docs.sparkSession, 'mixing')}/rates")
-    top, sources = rates.agg(F.coalesce(F.max("_rate"), F.lit(0.0)), F.count("*")).first()
-    if top > 500:
-        raise ValueError("a source would repeat over 500 times; lower its target weight")
-    most = math.ceil(top + 12 * math.sqrt(top) + 25)
-    if sources <= BROADCAST_ROWS:
+    if rates.count() <= BROADCAST_ROWS:
         rated = docs.join(F.broadcast(rates), docs[source_column].eqNullSafe(rates["_source"]))
     else:
         rated = skew_safe_join(docs, rates, [source_column], ["_source"],
                                hot=find_hot_keys(docs, [source_column]), spread_by=[id_column])
     key = F.xxhash64(F.lit(seed), F.col(id_column))
     uniform = (F.shiftrightunsigned(key, 11).cast("double") + 0.5) / F.lit(float(1 << 53))
-    counted = (rated.withColumn("_count", poisson_quantile(uniform, F.col("_rate"), most))
+    counted = (rated.withColumn("_count", poisson_quantile(uniform, F.col("_rate")).cast("int"))
                .filter("_count > 0")
                .withColumn("copy_no", F.explode(F.sequence(F.lit(0), F.col("_count") - 1)))
                .drop("_source", "_rate", "_count"))

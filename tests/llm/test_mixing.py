@@ -48,3 +48,15 @@ def test_many_sources_give_the_same_mix(spark, monkeypatch):
     sent = sorted(map(tuple, mix_sources(docs, rates).collect()))
     monkeypatch.setattr(mixing, "BROADCAST_ROWS", 0)
     assert sorted(map(tuple, mix_sources(docs, rates).collect())) == sent
+
+
+def test_tiny_sources_may_repeat_often(spark):
+    docs = spark.createDataFrame([(i, "t", "tiny") for i in range(200)], "doc_id long, text string, source string")
+    counts = [r["count"] for r in mix_sources(docs, spark.createDataFrame([("tiny", 2000.0)], "source string, rate double"))
+              .groupBy("doc_id").count().collect()]
+    mean = sum(counts) / 200
+    assert len(counts) == 200 and mean == pytest.approx(2000, abs=16)
+    assert sum((n - mean) ** 2 for n in counts) / 200 == pytest.approx(2000, rel=0.4)
+    cases = spark.createDataFrame([(600.0,), (1e6,)], "rate double")
+    medians = [r[0] for r in cases.select(poisson_quantile(F.lit(0.5), F.col("rate"))).collect()]
+    assert medians == [600, 1_000_000]
