@@ -2,8 +2,8 @@
 
 Natural text compresses by a predictable factor for its length.  Text far below
 that factor repeats itself; text far above it is noise such as encoded data.
-Both the whole document and fixed chunks of it must stay inside their bands, so
-a repetitive stretch cannot hide in a long document.
+The whole document must stay inside its band, and so must nearly all of the
+overlapping chunks of a long one, so a repetitive stretch cannot hide in it.
 """
 
 from __future__ import annotations
@@ -23,11 +23,12 @@ MIN_WORDS = 10
 MAX_REPEATED_SHARE = 0.20
 WINDOW_WORDS = 5
 CHUNK_BYTES = 4096
+LONG_WORD_BYTES = 40
 #: Up to this many bytes, a text's compressed size must be between these shares of its size.  Prose lies
 #: well inside; encoded data comes to about 0.75.  Very short texts do not compress, so they have no upper limit.
 BANDS = ((200, 0.30, float("inf")), (1000, 0.25, 0.95), (4096, 0.20, 0.70), (float("inf"), 0.15, 0.65))
-#: The share of chunks that may lie outside their band.
-MAX_BAD_CHUNKS = 0.5
+#: The share of chunks that may lie outside their band, such as a table of contents in a book.
+MAX_BAD_CHUNKS = 0.1
 _SYMBOLS = re.compile(rb"[#*$%&|<>]")
 
 RESULT = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
@@ -56,6 +57,12 @@ def outside_band(size: int, packed: int) -> bool:
     return not low * size <= packed <= high * size
 
 
+def overlapping_chunks(text: bytes) -> list[bytes]:
+    """Chunks of ``CHUNK_BYTES``, each half over the one before and the last at the end; none for a shorter text."""
+    last = len(text) - CHUNK_BYTES
+    return [text[at:at + CHUNK_BYTES] for at in (*range(0, last, CHUNK_BYTES // 2), last)] if last > 0 else []
+
+
 def measure(text: bytes | None, packer: zstandard.ZstdCompressor) -> tuple:
     """The numbers of ``RESULT`` for one UTF-8 text; a null text counts as empty."""
     text = text or b""
@@ -68,7 +75,10 @@ def measure(text: bytes | None, packer: zstandard.ZstdCompressor) -> tuple:
             seen.add(line)
     size = len(text)
     ratio = len(packer.compress(text)) / size if size else 0.0
-    chunks = [text[at:at + CHUNK_BYTES] for at in range(0, size, CHUNK_BYTES)] if size > CHUNK_BYTES else []
+    # Long words, such as encoded data, are put together, so they cannot hide by being scattered in prose.
+    unbroken = [w for w in words if len(w) > LONG_WORD_BYTES] if size > CHUNK_BYTES else []
+    chunks = overlapping_chunks(
+        b" ".join([w for w in words if len(w) <= LONG_WORD_BYTES] + unbroken) if unbroken else text)
     bad = sum(outside_band(len(c), len(packer.compress(c))) for c in chunks)
     return (len(words), len(letters.decode("utf-8", "replace")), len(_SYMBOLS.findall(text)), repeats,
             repeated_words(words), ratio, bad, len(chunks))

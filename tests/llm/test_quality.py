@@ -32,3 +32,13 @@ def test_counts_and_verdicts(make_docs, sentence):
     assert [i for i in rows if rows[i]["kept"]] == [0, 10]
     assert good_documents(make_docs([(1, texts[0]), (2, None)])).count() == 1
     assert quality_rules(make_docs([])).count() == 0
+
+
+def test_spoiled_stretches_do_not_hide_in_long_texts(make_docs, sentence):
+    # Made-up noise: encoded-looking lines and a rule line, each about two fifths of the text.
+    rng = random.Random(4)
+    encoded = "\n".join("".join(rng.choices(string.ascii_letters + string.digits + "+/", k=76)) for _ in range(260))
+    start, end = sentence(5, 2500), sentence(6, 2500)
+    texts = [f"{start}\n{end}", f"{start}\n{encoded}\n{end}", f"{start}\n{'-=' * 10_000}\n{end}",
+             "\n".join(f"{sentence(100 + i, 18)}\n{line}" for i, line in enumerate(encoded.split("\n")))]
+    assert [r["doc_id"] for r in good_documents(make_docs(list(enumerate(texts)))).collect()] == [0]
