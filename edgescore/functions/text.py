@@ -6,6 +6,8 @@ composes with whatever plan the caller builds.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -82,8 +84,8 @@ def occurrence_tags(tokens: Column | str) -> Column:
     ['x', 'x', 'y'] becomes ['x\\0' + '0', 'x\\0' + '1', 'y\\0' + '0'].  The
     tagged lists of two texts share exactly min(count in A, count in B) entries
     per word, so the multiset overlap is the size of a plain set intersection.
-    This form rescans the list for every token; ``sorted_occurrence_tags`` is
-    the fast form for a column that is already sorted.
+    This form rescans the list for every token; ``with_occurrence_codes`` is
+    the fast form for whole tables.
     """
     arr = F.col(tokens) if isinstance(tokens, str) else tokens
     return F.transform(
@@ -96,33 +98,33 @@ def occurrence_tags(tokens: Column | str) -> Column:
     )
 
 
-def with_occurrence_tags(df, tokens: str, out: str):
-    """Add column ``out``: the occurrence tags of the token list ``tokens``.
+def with_occurrence_codes(df, tokens: str, seeds: Mapping[str, int]):
+    """Add columns of integer occurrence codes of the token list ``tokens``, one for each seed.
 
-    Same tags as ``occurrence_tags`` (in sorted order) in linear time: the list
-    is sorted, the start of each run of equal tokens is found, and each run of
-    length k yields its token tagged 0 to k - 1.  The steps are separate
-    projections so the sorted list and the run starts are computed once.
+    The k-th occurrence of a token has a 64-bit hash of the seed, the token and
+    k as its code, so two lists share as many codes as ``occurrence_tags``.  Time
+    is linear: the list is sorted, the start of each run of equal tokens is
+    found, and each run yields one code for each of its members.  The steps are
+    separate projections so the sorted list and the run starts are computed once.
     """
-    from pyspark.sql import functions as F
-
-    s_name, r_name = f"_{out}_sorted", f"_{out}_starts"
+    s_name, r_name = f"_{tokens}_sorted", f"_{tokens}_starts"
     s, r = F.col(s_name), F.col(r_name)
     n = F.size(s)
     starts = F.filter(F.sequence(F.lit(0), F.greatest(n - 1, F.lit(0))),
                       lambda i: (i < n) & ((i == 0) | (F.get(s, i) != F.get(s, i - 1))))
-    runs = F.transform(r, lambda start, j: F.transform(
-        F.sequence(F.lit(0), F.coalesce(F.get(r, j + 1), n) - start - 1),
-        lambda m: F.concat(F.get(s, start), F.lit(_TAG_SEPARATOR), m.cast("string"))))
-    tags = F.when(n == 0, F.array().cast("array<string>")).otherwise(F.flatten(runs))
-    return (df.withColumn(s_name, F.sort_array(tokens))
-            .withColumn(r_name, starts)
-            .withColumn(out, tags)
-            .drop(s_name, r_name))
+
+    def codes(seed: int) -> Column:
+        runs = F.transform(r, lambda start, j: F.transform(
+            F.sequence(F.lit(0), F.coalesce(F.get(r, j + 1), n) - start - 1),
+            lambda k: F.xxhash64(F.lit(seed), F.get(s, start), k)))
+        return F.when(n == 0, F.array().cast("array<long>")).otherwise(F.flatten(runs))
+
+    return (df.withColumn(s_name, F.sort_array(tokens)).withColumn(r_name, starts)
+            .withColumns({out: codes(seed) for out, seed in seeds.items()}).drop(s_name, r_name))
 
 
 def tagged_overlap(tags_a: Column | str, tags_b: Column | str) -> Column:
-    """Multiset overlap of two token lists given their occurrence tags; 0 for null."""
+    """Multiset overlap of two token lists given their occurrence tags or codes; 0 for null."""
     a = F.col(tags_a) if isinstance(tags_a, str) else tags_a
     b = F.col(tags_b) if isinstance(tags_b, str) else tags_b
     return F.coalesce(F.size(F.array_intersect(a, b)), F.lit(0))
@@ -131,7 +133,7 @@ def tagged_overlap(tags_a: Column | str, tags_b: Column | str) -> Column:
 def multiset_overlap(a: Column | str, b: Column | str) -> Column:
     """Sum over distinct words of the smaller count in the two lists; 0 for null.
 
-    A direct form for ad-hoc use on two columns; pair features use the tagged
-    form so the per-pair cost stays linear in the list lengths.
+    A direct form for ad-hoc use on two columns; pair features use integer
+    codes, so the per-pair cost stays linear in the list lengths.
     """
     return tagged_overlap(occurrence_tags(a), occurrence_tags(b))

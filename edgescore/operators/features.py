@@ -36,9 +36,9 @@ def binarize_label(label: Column | str) -> Column:
 def feature_expressions() -> dict[str, Column]:
     """The five features over a two-ended join built with overlap inputs."""
     return {
-        "common_title_words": tagged_overlap("src_title_tags", "dst_title_tags"),
-        "common_authors": tagged_overlap("src_authors_tags", "dst_authors_tags"),
-        "common_abstract_words": tagged_overlap("src_abstract_tags", "dst_abstract_tags"),
+        "common_title_words": tagged_overlap("src_title_codes", "dst_title_codes"),
+        "common_authors": tagged_overlap("src_authors_codes", "dst_authors_codes"),
+        "common_abstract_words": tagged_overlap("src_abstract_codes", "dst_abstract_codes"),
         "publication_year_difference": F.abs(F.col("src_year_value") - F.col("dst_year_value")),
         "is_same_journal": F.coalesce(
             (F.col("src_journal_key") == F.col("dst_journal_key")).cast("int"), F.lit(0)),

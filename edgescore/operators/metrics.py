@@ -8,9 +8,8 @@ window over bounded groups:
 * The exact threshold curve needs, for every distinct score t, the number of
   positives and negatives scoring at least t.  A plain window ordered by score
   would put a whole run on one task, so the curve is a two-level prefix sum:
-  counts per distinct score, then order-preserving buckets from approximate
-  quantiles, a running sum inside each bucket, and bucket offsets from a small
-  per-bucket table.
+  counts per distinct score, dealt to ranges of run and score, a running sum
+  inside each range, and one offset for each range.
 * Each curve row carries its own counts and its cumulative counts, so the
   previous point is a subtraction and the areas are plain sums.
 """
@@ -24,11 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from edgescore.operators.joins import find_hot_keys, skew_safe_join
-
-# Buckets of the exact curve's prefix sum, and the quantile accuracy used to
-# place their boundaries.
-CURVE_BUCKETS = 256
-CURVE_QUANTILE_ACCURACY = 10_000
+from edgescore.plans.workspace import run_folder, write_table
 
 # Per-group tables up to this many rows are brought to the driver and
 # broadcast; larger ones are joined with hot keys spread.
@@ -192,52 +187,49 @@ def count_at_most(bounds: Column, x: Column, size_limit: int) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.lit(steps)), init, step, lambda acc: acc["lo"])
 
 
+def _running_counts(counts: DataFrame, within: Sequence[str]) -> DataFrame:
+    """``counts`` with ``tp`` and ``fp``: sums from the top threshold down, inside each group ``within``."""
+    down = Window.partitionBy(*within).orderBy(F.desc("threshold")).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    return counts.withColumns({"tp": F.sum("pos_at").over(down), "fp": F.sum("neg_at").over(down)})
+
+
 def curve_from_counts(counts: DataFrame, group_cols: Sequence[str] = ("run_id",),
-                      buckets: int = CURVE_BUCKETS,
-                      accuracy: int = CURVE_QUANTILE_ACCURACY) -> DataFrame:
+                      buckets: int | None = None) -> DataFrame:
     """Cumulative counts at every distinct threshold of every group.
 
     ``counts`` has group columns, ``threshold``, ``pos_at`` and ``neg_at`` with
     one row per group and threshold.  Returns those columns plus ``tp`` and
     ``fp`` (rows scoring at least the threshold) and the group totals ``P``
     and ``N``.
+
+    The rows are dealt to ``buckets`` ranges of group and threshold, by default
+    as many as the session has shuffle partitions, and written once.  Sums run
+    inside each range and start from the totals of the group's ranges before it.
+    With ``buckets=1`` each group is summed in one piece, for groups of few
+    thresholds.
     """
-    g = list(group_cols)
-    levels = [k / buckets for k in range(1, buckets)]
-    bounds = counts.groupBy(*g).agg(
-        F.percentile_approx("threshold", levels, accuracy).alias("_bounds"))
-    # percentile_approx returns the boundaries in ascending order already.
-    with_bucket = attach_per_group(counts, bounds, g).withColumn(
-        "_bucket", count_at_most(F.col("_bounds"), F.col("threshold"), buckets)).drop("_bounds")
-
-    inside = Window.partitionBy(*g, "_bucket").orderBy(F.desc("threshold")).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    within = (with_bucket
-              .withColumn("_tp_in", F.sum("pos_at").over(inside))
-              .withColumn("_fp_in", F.sum("neg_at").over(inside)))
-
-    # One row per group and bucket: at most `buckets` rows per group.
-    per_bucket = with_bucket.groupBy(*g, "_bucket").agg(
-        F.sum("pos_at").alias("_bp"), F.sum("neg_at").alias("_bn"))
-    above = Window.partitionBy(*g).orderBy(F.desc("_bucket")).rowsBetween(
-        Window.unboundedPreceding, -1)
-    whole = Window.partitionBy(*g)
-    offsets = per_bucket.select(
-        *g, "_bucket",
-        F.coalesce(F.sum("_bp").over(above), F.lit(0)).alias("_tp_off"),
-        F.coalesce(F.sum("_bn").over(above), F.lit(0)).alias("_fp_off"),
-        F.sum("_bp").over(whole).alias("P"),
-        F.sum("_bn").over(whole).alias("N"))
-
-    return (within.join(offsets, g + ["_bucket"], "inner")
-            .select(*g, "threshold", "pos_at", "neg_at",
-                    (F.col("_tp_in") + F.col("_tp_off")).cast("bigint").alias("tp"),
-                    (F.col("_fp_in") + F.col("_fp_off")).cast("bigint").alias("fp"),
-                    F.col("P").cast("bigint").alias("P"), F.col("N").cast("bigint").alias("N")))
+    g, whole = list(group_cols), Window.partitionBy(*group_cols)
+    if buckets == 1:
+        curve = _running_counts(counts, g).withColumns({"P": F.sum("pos_at").over(whole), "N": F.sum("neg_at").over(whole)})
+    else:
+        order = [*[F.col(c) for c in g], F.desc("threshold")]
+        ranged = counts.repartitionByRange(*([buckets] if buckets else []), *order)
+        ranged = write_table(ranged.withColumn("_range", F.spark_partition_id()),
+                             f"{run_folder(counts.sparkSession, 'curves')}/counts")
+        # Ranges are in order, so all groups together have at most one row more than groups and ranges.
+        sums = ranged.groupBy(*g, "_range").agg(F.sum("pos_at").alias("_pos"), F.sum("neg_at").alias("_neg"))
+        before = whole.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+        starts = sums.select(*g, "_range", F.coalesce(F.sum("_pos").over(before), F.lit(0)).alias("_tp"),
+                             F.coalesce(F.sum("_neg").over(before), F.lit(0)).alias("_fp"),
+                             F.sum("_pos").over(whole).alias("P"), F.sum("_neg").over(whole).alias("N"))
+        curve = _running_counts(ranged, [*g, "_range"]).join(starts, [*g, "_range"]).withColumns(
+            {"tp": F.col("tp") + F.col("_tp"), "fp": F.col("fp") + F.col("_fp")})
+    return curve.select(*g, "threshold", "pos_at", "neg_at", *[F.col(c).cast("bigint") for c in ("tp", "fp", "P", "N")])
 
 
 def score_curve(df: DataFrame, group_cols: Sequence[str] = ("run_id",), score: str = "score",
-                label: str = "label", buckets: int = CURVE_BUCKETS) -> DataFrame:
+                label: str = "label", buckets: int | None = None) -> DataFrame:
     """The exact curve of a scored table: see ``curve_from_counts``."""
     return curve_from_counts(score_counts(df, group_cols, score, label), group_cols, buckets)
 
@@ -374,7 +366,7 @@ def hard_prediction_report(df: DataFrame, group_cols: Sequence[str] = ("run_id",
     m = class_metrics(tp, fp, tn, fn)
     base = c.select(*g, "tp", "fp", "tn", "fn", *[v.alias(k) for k, v in m.items()],
                     accuracy_of(tp, fp, tn, fn).alias("accuracy"))
-    curve = score_curve(df, g, prediction, label, buckets=4)
+    curve = score_curve(df, g, prediction, label, buckets=1)
     areas = curve_summary(curve, g).select(*g, F.col("auc").alias("auc_roc"), "auc_pr")
     return base.join(areas, g, "inner")
 
@@ -444,5 +436,5 @@ def approx_roc_area(scores: DataFrame, group_cols: Sequence[str] = ("run_id",),
         *g, label, F.get(F.col("_t"), position).alias("threshold"))
     counts = bucketed.groupBy(*g, "threshold").agg(
         F.count_if(pos).alias("pos_at"), F.count_if(~pos).alias("neg_at"))
-    curve = curve_from_counts(counts, g, buckets=4)
+    curve = curve_from_counts(counts, g, buckets=1)
     return roc_area(curve, g)

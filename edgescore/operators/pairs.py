@@ -13,8 +13,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgescore.functions.text import usable_year, with_occurrence_tags
+from edgescore.functions.text import usable_year, with_occurrence_codes
 from edgescore.operators.joins import HotKeyParts, find_hot_ends, skew_safe_join
+from edgescore.plans.workspace import run_folder, write_table
 
 
 def label_pairs(candidates: DataFrame, edges: DataFrame) -> DataFrame:
@@ -65,17 +66,23 @@ class OverlapOptions:
     missing_matches: bool = True
 
 
-def with_overlap_inputs(nodes: DataFrame,
-                        options: OverlapOptions = OverlapOptions()) -> DataFrame:
+OVERLAP_LISTS = ("authors", "title", "abstract")
+OVERLAP_INPUTS = ("year_value", "journal_key", *(f"{name}_codes" for name in OVERLAP_LISTS))
+# Seeds tried for the token codes; with a billion different tokens, one in 40 has two with the same code.
+CODE_SEEDS = range(8)
+
+
+def with_overlap_inputs(nodes: DataFrame, options: OverlapOptions = OverlapOptions(), *,
+                        seed: int = 0, checks: bool = False) -> DataFrame:
     """A prepared paper table plus the per-paper inputs of the pair features.
 
-    Adds year_value (usable year), journal_key and the occurrence tags of the
+    Adds year_value (usable year), journal_key and the occurrence codes of the
     author, clean title and clean abstract lists.  This is the expensive,
-    once-per-paper-row part of feature building; persisting its result lets
-    both ends of every pair join read it without recomputing it.  A table
-    that already has the tags is returned as it is.
+    once-per-paper-row part of feature building; ``coded_papers`` writes it
+    down for the joins.  A table that already has the codes is returned as it
+    is.  With ``checks``, a second, independent code stands beside each one.
     """
-    if "title_tags" in nodes.columns:
+    if "title_codes" in nodes.columns:
         return nodes
     authors = F.col("authors_tokens")
     if options.trim_authors:
@@ -88,12 +95,36 @@ def with_overlap_inputs(nodes: DataFrame,
     side = nodes.select("*", usable_year("year").alias("year_value"),
                         journal.alias("journal_key"), lists[0].alias("_authors_list"),
                         lists[1].alias("_title_list"), lists[2].alias("_abstract_list"))
-    for name in ("authors", "title", "abstract"):
-        side = with_occurrence_tags(side, f"_{name}_list", f"{name}_tags")
-    return side.drop("_authors_list", "_title_list", "_abstract_list")
+    for name in OVERLAP_LISTS:
+        seeds = {f"{name}_codes": seed} | ({f"{name}_checks": ~seed} if checks else {})
+        side = with_occurrence_codes(side, f"_{name}_list", seeds)
+    return side.drop(*[f"_{name}_list" for name in OVERLAP_LISTS])
+
 
+def codes_are_exact(coded: DataFrame) -> bool:
+    """Whether every code of a table with ``checks`` stands for one token occurrence only."""
+    pairs = F.concat(*[F.arrays_zip(F.col(f"{name}_codes").alias("code"), F.col(f"{name}_checks").alias("check"))
+                       for name in OVERLAP_LISTS])
+    return (coded.select(F.explode(pairs).alias("p")).groupBy("p.code")
+            .agg(F.min("p.check").alias("low"), F.max("p.check").alias("high"))
+            .filter("low <> high").isEmpty())
 
-OVERLAP_INPUTS = ("year_value", "journal_key", "authors_tags", "title_tags", "abstract_tags")
+
+def coded_papers(nodes: DataFrame, *, keep: Sequence[str] = (),
+                 options: OverlapOptions = OverlapOptions()) -> DataFrame:
+    """``node_id``, the overlap inputs and the columns ``keep`` of all papers, written once.
+
+    Codes depend only on the token and a seed, so recomputed rows get the same
+    ones.  A seed under which two tokens of these papers share a code is given
+    up for the next, which makes overlaps of codes equal overlaps of words.
+    """
+    folder = run_folder(nodes.sparkSession, "coded-papers")
+    for seed in CODE_SEEDS:
+        coded = write_table(with_overlap_inputs(nodes, options, seed=seed, checks=True).select(
+            "node_id", *OVERLAP_INPUTS, *[f"{name}_checks" for name in OVERLAP_LISTS], *keep), f"{folder}/{seed}")
+        if codes_are_exact(coded):
+            return coded.drop(*[f"{name}_checks" for name in OVERLAP_LISTS])
+    raise RuntimeError("the papers have too many different words for 64-bit codes")
 
 
 def node_side(nodes: DataFrame, prefix: str, *, attributes: bool = True,

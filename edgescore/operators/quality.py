@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from edgescore.functions.text import is_usable_year
 from edgescore.operators.joins import find_hot_ends, skew_safe_join
 from edgescore.operators.text_prep import PAPER_COLUMNS
+from edgescore.plans.workspace import run_folder, write_table
 
 
 def _empty(col: str):
@@ -81,6 +82,8 @@ def validate_pair_table(name: str, pairs: DataFrame, papers: DataFrame) -> DataF
     per_pair = pairs.groupBy("src_id", "dst_id").agg(*aggs)
     if not has_label:
         per_pair = per_pair.withColumn("_versions", F.lit(1))
+    # Written once, since finding the hot ids of both ends reads it too.
+    per_pair = write_table(per_pair, f"{run_folder(pairs.sparkSession, 'pair-quality')}/{name}")
     flagged = _known_flags(per_pair, papers.select("node_id").distinct())
     rows = F.col("_rows")
     out = [

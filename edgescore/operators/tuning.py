@@ -9,6 +9,7 @@ threads; every fit is itself a distributed MLlib job.
 from __future__ import annotations
 
 import itertools
+import re
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
@@ -34,8 +35,9 @@ FOLD_SEED = 2024
 # Hidden-layer widths and depth limit of the network search.
 MLP_WIDTHS = (4, 8, 12, 16)
 MLP_MAX_HIDDEN_LAYERS = 3
-# Labelled pairs that each network of the search is fitted on, about.  Networks
-# hold a dense copy of their rows, 80 KB each at full width.
+# Labelled pairs that a search fits its models on, about; all candidates are scored.  Fits hold a
+# dense copy of their rows: 40 KB each for trees and forests, 80 KB for networks, at full width.
+TREE_FIT_ROWS = 200_000
 MLP_FIT_ROWS = 1000
 
 
@@ -44,17 +46,23 @@ def memory_bounded_parallelism(spark, bytes_per_fit: float, cap: int) -> int:
 
     MLlib trees bin every row into a dense int array and networks stack rows
     into dense blocks, so each concurrent fit holds about ``bytes_per_fit``.
-    The budget is half the unified memory of all block managers (the
-    executors, or the driver in local mode).
+    The budget is half the unified memory that the session's settings give to
+    the executors, or to the driver in local mode.
     """
-    status = spark.sparkContext._jsc.sc().getExecutorMemoryStatus()
-    it = status.values().iterator()
-    total = 0
-    while it.hasNext():
-        total += it.next()._1()
+    conf, local = spark.sparkContext.getConf(), spark.sparkContext.master.startswith("local")
+    heap = _megabytes(conf.get("spark.driver.memory" if local else "spark.executor.memory", "1g"))
+    executors = 1 if local else int(conf.get("spark.executor.instances", conf.get(
+        "spark.dynamicAllocation.minExecutors", "1")))
+    share = float(conf.get("spark.memory.fraction", "0.6"))
     if bytes_per_fit <= 0:
         return max(1, cap)
-    return int(max(1, min(cap, (0.5 * total) // bytes_per_fit)))
+    return int(max(1, min(cap, (0.5 * share * heap * executors * (1 << 20)) // bytes_per_fit)))
+
+
+def _megabytes(size: str) -> float:
+    """A memory setting such as '8g' or '512m' in MB; a bare number counts as MB."""
+    number, unit = re.fullmatch(r"(\d+)\s*([kmgt]?)b?", size.strip().lower()).groups()
+    return int(number) * {"k": 1 / 1024, "": 1, "m": 1, "g": 1024, "t": 1 << 20}[unit]
 
 
 def _dense_bytes(df: DataFrame, width: int, bytes_per_value: int) -> float:
@@ -105,9 +113,11 @@ class DepthSearch:
 
 def tune_depth(train: DataFrame, kind: str = "decision_tree", depths=DEPTH_GRID,
                folds: int = FOLDS, parallelism: int = 4, seed: int = FOLD_SEED,
-               features: str = "features", label: str = "label") -> DepthSearch:
+               features: str = "features", label: str = "label",
+               fit_rows: int | None = TREE_FIT_ROWS) -> DepthSearch:
     """k-fold search over ``depths``; the best (ties to the smaller depth) is
-    refitted on all rows."""
+    refitted on all rows of the search: about ``fit_rows`` of ``train``, or all for None."""
+    train = bounded_rows(train, fit_rows)
     est = decision_tree() if kind == "decision_tree" else random_forest()
     est = est.setFeaturesCol(features).setLabelCol(label)
     # Each fold's fit bins 4/5 of the rows into dense int arrays.

@@ -20,13 +20,13 @@ from edgescore.plans.workspace import run_folder, write_table
 from edgescore.sources import sampling, tables
 
 
-def _train_joined(spark: SparkSession, folder: str, *, attributes: bool = False,
-                  tfidf: bool = False) -> DataFrame:
-    papers = tables.papers(spark, folder)
+def _coded(spark: SparkSession, folder: str) -> DataFrame:
+    return P.coded_papers(T.tokenize(tables.papers(spark, folder)))
+
+
+def _train_joined(spark: SparkSession, folder: str) -> DataFrame:
     train = tables.train_pairs(spark, folder)
-    nodes = T.prepare_nodes(papers).nodes if tfidf else T.tokenize(papers)
-    return FT.joined_features(train, nodes, hot=P.HotKeys.of(train), tfidf=tfidf,
-                              attributes=attributes)
+    return FT.joined_features(train, _coded(spark, folder), hot=P.HotKeys.of(train))
 
 
 def label_pairs(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,19 +101,14 @@ def drop_incomplete_pairs(spark: SparkSession, folder: str) -> DataFrame:
 
 def training_features(spark: SparkSession, folder: str) -> DataFrame:
     """The training feature table (not written)."""
-    papers = tables.papers(spark, folder)
     train = tables.train_pairs(spark, folder)
-    return FT.pair_feature_table(train, T.tokenize(papers), hot=P.HotKeys.of(train))
+    return FT.pair_feature_table(train, _coded(spark, folder), hot=P.HotKeys.of(train))
 
 
 def _write_features(spark: SparkSession, folder: str, pairs: DataFrame, hot_source: DataFrame,
                     job: str) -> DataFrame:
-    nodes = P.with_overlap_inputs(T.tokenize(tables.papers(spark, folder))).persist()
-    try:
-        feats = FT.pair_feature_table(pairs, nodes, hot=P.HotKeys.of(hot_source))
-        return write_table(feats, run_folder(spark, job))
-    finally:
-        nodes.unpersist()
+    feats = FT.pair_feature_table(pairs, _coded(spark, folder), hot=P.HotKeys.of(hot_source))
+    return write_table(feats, run_folder(spark, job))
 
 
 def pair_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -124,10 +119,9 @@ def pair_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def test_features(spark: SparkSession, folder: str) -> DataFrame:
     """Labelled candidate pairs with the five features (not written)."""
-    papers = tables.papers(spark, folder)
     test = tables.test_pairs(spark, folder)
     labelled = P.label_pairs(test, tables.cite_edges(spark, folder))
-    return FT.pair_feature_table(labelled, T.tokenize(papers), hot=P.HotKeys.of(test))
+    return FT.pair_feature_table(labelled, _coded(spark, folder), hot=P.HotKeys.of(test))
 
 
 def test_pair_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -141,7 +135,7 @@ def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
     """Each training pair's 10,005-slot vector as its non-zero slots."""
     papers = tables.papers(spark, folder)
     train = tables.train_pairs(spark, folder)
-    nodes = T.prepare_nodes(papers).nodes
+    nodes = P.coded_papers(T.prepare_nodes(papers).nodes, keep=["tf_idf"])
     feats = FT.assemble_features(FT.pair_feature_table(train, nodes, hot=P.HotKeys.of(train),
                                                        tfidf=True))
     idx, val = nonzero_entries("features")

@@ -23,7 +23,7 @@ from edgescore.operators import models as MD
 from edgescore.operators import pairs as P
 from edgescore.operators import text_prep as T
 from edgescore.operators import tuning as TU
-from edgescore.plans.workspace import write_table
+from edgescore.plans.workspace import run_folder, write_table
 from edgescore.sources import sampling
 
 DEFAULT_MODEL = "decision_tree"
@@ -39,9 +39,7 @@ class FeatureSet:
     nodes: DataFrame | None = None
 
     def persist(self) -> "FeatureSet":
-        """Keep the papers' overlap inputs and both tables; fits reread them."""
-        if self.nodes is not None:
-            self.nodes.persist(StorageLevel.MEMORY_AND_DISK)
+        """Keep both tables; fits reread them."""
         self.train.persist(StorageLevel.MEMORY_AND_DISK)
         self.test.persist(StorageLevel.MEMORY_AND_DISK)
         return self
@@ -49,8 +47,6 @@ class FeatureSet:
     def release(self) -> None:
         self.train.unpersist()
         self.test.unpersist()
-        if self.nodes is not None:
-            self.nodes.unpersist()
 
 
 def build_features(papers: DataFrame, train: DataFrame, candidates: DataFrame,
@@ -58,9 +54,8 @@ def build_features(papers: DataFrame, train: DataFrame, candidates: DataFrame,
                    with_tfidf: bool = True) -> FeatureSet:
     """Prepare papers, label candidates and assemble both feature tables."""
     prepared = T.prepare_nodes(papers, num_features) if with_tfidf else None
-    # Computed once per paper row and read by all four pair joins.
-    nodes = P.with_overlap_inputs(prepared.nodes if prepared else T.tokenize(papers)).select(
-        "node_id", *P.OVERLAP_INPUTS, *(["tf_idf"] if with_tfidf else []))
+    # Written once and read by all four pair joins.
+    nodes = P.coded_papers(prepared.nodes if prepared else T.tokenize(papers), keep=["tf_idf"] if with_tfidf else [])
     labelled = P.label_pairs(candidates, edges)
     train_f = FT.pair_feature_table(train, nodes, hot=P.HotKeys.of(train), tfidf=with_tfidf)
     test_f = FT.pair_feature_table(labelled, nodes, hot=P.HotKeys.of(candidates),
@@ -84,22 +79,26 @@ class EdgePrediction:
 
 def fit_model(name: str, train: DataFrame, test: DataFrame | None = None, *,
               depths=MD.DEPTH_GRID, folds: int = TU.FOLDS, shapes=None,
-              parallelism: int = 4, tune: bool = True):
+              parallelism: int = 4, tune: bool = True, fit_rows: int | None = None):
     """Fit ``name`` the project's way; returns (model, search table, details).
 
+    ``fit_rows`` bounds the labelled rows of every fit, which trees, forests
+    and networks hold in memory as dense vectors.  By default the searches have
+    their own bounds and single fits take all rows.
+
     Trees and forests pick their depth by cross-validation; the network picks
     its hidden layers by accuracy at the best-F1 threshold on ``test``.
     """
     if tune and name in ("decision_tree", "random_forest"):
-        found = TU.tune_depth(train, name, depths, folds, parallelism)
+        found = TU.tune_depth(train, name, depths, folds, parallelism, fit_rows=fit_rows or TU.TREE_FIT_ROWS)
         return found.model, found.leaderboard, {"max_depth": found.best_depth}
     if tune and name == "multilayer_perceptron":
         if test is None:
             raise ValueError("the shape search scores candidate pairs")
-        found = TU.search_layer_shapes(train, test, shapes, parallelism)
+        found = TU.search_layer_shapes(train, test, shapes, parallelism, fit_rows=fit_rows or TU.MLP_FIT_ROWS)
         return found.model, found.leaderboard, {"hidden_layers": found.best_shape}
     width = MD.feature_width(train) if name == "multilayer_perceptron" else None
-    return MD.estimator(name, input_size=width).fit(train), None, {}
+    return MD.estimator(name, input_size=width).fit(TU.bounded_rows(train, fit_rows)), None, {}
 
 
 def quality_report(name: str, scored: DataFrame, threshold: float | None = None) -> DataFrame:
@@ -132,20 +131,22 @@ def predict_edges(papers: DataFrame, train: DataFrame, candidates: DataFrame,
                   num_features: int = T.TF_BUCKETS, depths=MD.DEPTH_GRID,
                   folds: int = TU.FOLDS, shapes=None, parallelism: int = 4,
                   validation: DataFrame | None = None,
-                  threshold: float | None = None) -> EdgePrediction:
+                  threshold: float | None = None, fit_rows: int | None = None) -> EdgePrediction:
     """Run the whole job for one classifier.
 
     ``fraction`` keeps each paper row with that probability (None keeps all).
-    With ``work`` set, the kept papers, the scored candidates and the report
-    are written there, so the sample is fixed once and results survive.
+    The kept papers, the scored candidates and the report are written to
+    ``work``, by default a fresh folder of the shared checkpoint root, so the
+    sample is fixed once and results survive.
     By default the network shape and the report's threshold are chosen on the
     scored candidates themselves; ``validation`` (candidate pairs labelled
     from the same citations) takes over the shape choice, and ``threshold``
-    fixes the report's threshold.
+    fixes the report's threshold.  ``fit_rows`` bounds the labelled pairs that
+    models are fitted on (see ``fit_model``); every candidate is scored.
     """
+    work = work or run_folder(papers.sparkSession, "predict_edges")
     kept = papers if fraction is None else sampling.sample_rows(papers, fraction, seed)
-    if work:
-        kept = write_table(kept, f"{work}/papers_kept")
+    kept = write_table(kept, f"{work}/papers_kept")
     feats = build_features(kept, train, candidates, edges, num_features=num_features).persist()
     selection = None
     if validation is not None:
@@ -156,16 +157,11 @@ def predict_edges(papers: DataFrame, train: DataFrame, candidates: DataFrame,
         fitted, search, details = fit_model(model, feats.train,
                                             selection if selection is not None else feats.test,
                                             depths=depths, folds=folds, shapes=shapes,
-                                            parallelism=parallelism)
-        scored = MD.score_pairs(fitted, feats.test)
-        if work:
-            scored = write_table(scored, f"{work}/scored")
-        report = quality_report(model, scored, threshold)
-        if work:
-            report = write_table(report, f"{work}/report")
-            if search is not None:
-                search = write_table(search, f"{work}/search")
+                                            parallelism=parallelism, fit_rows=fit_rows)
+        scored = write_table(MD.score_pairs(fitted, feats.test), f"{work}/scored")
+        report = write_table(quality_report(model, scored, threshold), f"{work}/report")
+        if search is not None:
+            search = write_table(search, f"{work}/search")
     finally:
-        if work:
-            feats.release()
+        feats.release()
     return EdgePrediction(model, fitted, scored, report, search, details)
