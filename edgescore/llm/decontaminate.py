@@ -2,9 +2,10 @@
 
 Both sides keep the smallest hash of every ``GUARANTEE - GRAM + 1`` consecutive
 word n-grams.  Any passage of ``GUARANTEE`` words that both share then has at
-least one kept hash in common, so a join of the kept hashes finds it, and the
-words around the hit show how far the match extends.  Items shorter than that
-are matched whole, by the hash of all their words.
+least one kept hash in common, so a join of the kept hashes finds it.  Each hit knows
+its place, and the few words around it on both sides show how far the match
+extends.  Items shorter than that are matched whole, by the hash of all their
+words.
 
 Everything is built-in column functions, so it runs inside the JVM.
 """
@@ -21,9 +22,15 @@ from edgescore.sources.tables import read_table
 
 GUARANTEE = 10
 GRAM = 5
+#: Words of a window that may stand before or after a fingerprint in it.
+REACH = GUARANTEE - GRAM
 NO_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-#: Benchmark fingerprints sent to every task at once; more are matched in several blocks.
-BLOCK_ROWS = 100_000
+#: A fingerprint is one number: the upper bits of a hash, then the place of its first word.  Words are
+#: compared after the join, so a shorter hash only means more to compare.
+PLACE_BITS = 28
+PLACES = (1 << PLACE_BITS) - 1
+#: Fingerprints and keys of texts sent to every task at once, 8 to 16 bytes each; more are joined by a shuffle.
+BROADCAST_ROWS = 2_000_000
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -38,63 +45,72 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(lowered, NO_WORD), "")
 
 
-def gram_hashes(words: Column, size: int) -> Column:
-    """Hash of every run of ``size`` words, in order; none for shorter texts."""
+def gram_prints(words: Column, size: int) -> Column:
+    """Fingerprint of every run of ``size`` words, in order; none for shorter texts."""
     # Single elements are read in place; slice() would copy the whole text for every run.
     return F.when(F.size(words) >= size, F.transform(
         F.sequence(F.lit(0), F.size(words) - size),
-        lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(size)]))
+        lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(size)]).bitwiseAND(F.lit(~PLACES)) + i)
     ).otherwise(F.array().cast("array<long>"))
 
 
-def winnowed(grams: Column, window: int) -> Column:
-    """The smallest hash of each ``window`` consecutive ones, each value once."""
-    return F.when(F.size(grams) >= window, F.array_distinct(F.transform(
-        F.sequence(F.lit(0), F.size(grams) - window),
-        lambda i: F.least(*[F.get(grams, i + k) for k in range(window)])))
+def winnowed(prints: Column, window: int) -> Column:
+    """The smallest of each ``window`` consecutive fingerprints, each place once."""
+    return F.when(F.size(prints) >= window, F.array_distinct(F.transform(
+        F.sequence(F.lit(0), F.size(prints) - window),
+        lambda i: F.least(*[F.get(prints, i + k) for k in range(window)])))
     ).otherwise(F.array().cast("array<long>"))
 
 
+def hash_of(fingerprint: Column) -> Column:
+    return fingerprint.bitwiseAND(F.lit(~PLACES))
+
+
+def place_of(fingerprint: Column) -> Column:
+    return fingerprint.bitwiseAND(F.lit(PLACES)).cast("int")
+
+
+def context(words: Column, place: Column) -> Column:
+    """Words around the fingerprint at ``place``, from ``REACH`` before it; null where the text has none."""
+    return F.array(*[F.when(place + k >= 0, F.get(words, place + k)) for k in range(-REACH, GUARANTEE)])
+
+
 def benchmark_fingerprints(benchmark: DataFrame, *, id_column: str = "item_id",
                            text_column: str = "text") -> DataFrame:
-    """``hash, size, whole, item, lead, around`` for every fingerprint of the benchmark.
+    """``hash, size, item, around`` for every fingerprint of the benchmark.
 
-    ``around`` holds the item's words near the fingerprint: every window of
-    ``GUARANTEE`` words that contains it.  ``lead`` of them stand before it.
+    ``around`` is the fingerprint's ``context``, which holds every window of
+    ``GUARANTEE`` words that contains it.  ``size`` is the number of words of an
+    item that is matched whole, else null.
     """
     items = (benchmark.select(F.col(id_column).cast("string").alias("item"),
                               words_of(F.col(text_column)).alias("words"))
              .filter(F.size("words") > 0).distinct())
-    words, reach = F.col("words"), GUARANTEE - GRAM
+    words = F.col("words")
     short = items.filter(F.size("words") < GUARANTEE).select(
-        F.xxhash64("words").alias("hash"), F.size("words").alias("size"), F.lit(True).alias("whole"), "item",
-        F.lit(0).alias("lead"), F.col("words").alias("around"))
+        hash_of(F.xxhash64("words")).alias("hash"), F.size("words").alias("size"), "item",
+        context(words, F.lit(0)).alias("around"))
+    chosen = once(gram_prints(words, GRAM), lambda prints: winnowed(prints, REACH + 1))
     long = (items.filter(F.size("words") >= GUARANTEE)
-            .withColumn("grams", gram_hashes(words, GRAM))
-            .withColumn("chosen", winnowed(F.col("grams"), reach + 1))
-            .select("item", "words", "chosen", F.posexplode("grams").alias("at", "hash"))
-            .filter(F.array_contains("chosen", F.col("hash")))
-            .withColumn("lead", F.least(F.col("at"), F.lit(reach)))
-            .select("hash", F.lit(GRAM).alias("size"), F.lit(False).alias("whole"), "item", "lead",
-                    F.slice(words, F.col("at") - F.col("lead") + 1, F.col("lead") + GUARANTEE).alias("around")))
-    return short.union(long)
+            .select("item", F.explode_outer(F.transform(chosen, lambda p: F.struct(
+                hash_of(p).alias("hash"), context(words, place_of(p)).alias("around")))).alias("p"))
+            .select("p.hash", F.lit(None).cast("int").alias("size"), "item", "p.around"))
+    return short.union(long).distinct()
+
+
+def _sized(table: DataFrame) -> DataFrame:
+    """The table, marked to be sent to every task if it is small enough."""
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
 
 
 def _shared_windows() -> Column:
-    """Start and end of each document window that equals one of the item's around the hit."""
-    size, lead, around = F.col("size"), F.col("lead"), F.col("around")
-    gram = F.slice(around, lead + 1, size)
-    need = F.when(F.col("whole"), size).otherwise(GUARANTEE)
-    last = F.size("words") - size + 1
-    # Comparing the first word first spares the slices, which copy the text.
-    hits = F.filter(F.sequence(F.lit(1), last), lambda i: (
-        F.get("words", i - 1) == F.get(around, lead)) & (F.slice("words", i, size) == gram))
-    windows = F.flatten(F.transform(hits, lambda i: F.transform(
-        F.sequence(F.lit(0), F.size(around) - need), lambda s: F.struct(
-            (i - lead + s).alias("start"), (s + 1).alias("there")))))
-    shared = F.filter(windows, lambda w: (w["start"] >= 1) & (w["start"] + need - 1 <= F.size("words")) & (
-        F.slice("words", F.greatest(w["start"], F.lit(1)), need) == F.slice(around, w["there"], need)))
-    return F.transform(shared, lambda w: F.struct(w["start"].alias("start"), (w["start"] + need).alias("end")))
+    """Start and end of each window around a hit whose words are the same in the text and the item."""
+    need = F.coalesce("size", F.lit(GUARANTEE))
+    equal = F.zip_with("context", "around", lambda here, there: F.coalesce(here == there, F.lit(False)))
+    starts = once(equal, lambda same: F.filter(F.sequence(F.lit(0), F.size(same) - need), lambda s: ~F.exists(
+        F.slice(same, s + 1, need), lambda one: ~one)))
+    first = F.col("place") - REACH
+    return F.transform(starts, lambda s: F.struct((first + s).alias("start"), (first + s + need).alias("end")))
 
 
 def _covered(spans: Column) -> Column:
@@ -119,38 +135,38 @@ def contamination(docs: DataFrame, benchmark: DataFrame, *, id_column: str = "do
     folder = run_folder(docs.sparkSession, "decontamination")
     prints = write_table(benchmark_fingerprints(benchmark, id_column=item_column, text_column=item_text_column),
                          f"{folder}/benchmark")
-    sizes = [row["size"] for row in prints.filter("whole").select("size").distinct().collect()]
-    blocks = max(1, -(-prints.count() // BLOCK_ROWS))
-
-    text, words = F.col(text_column), F.col("words")
-    chosen = F.array_union(
-        once(gram_hashes(words, GRAM), lambda grams: winnowed(grams, GUARANTEE - GRAM + 1)),
-        F.array_distinct(F.concat(F.array().cast("array<long>"), *[gram_hashes(words, n) for n in sizes])))
-    read = docs.select(F.col(id_column).alias("id"), F.xxhash64(text).alias("text_key"), words_of(text).alias("words"))
-
-    found = []
-    for block in range(blocks):
-        part = prints.filter(F.pmod("hash", F.lit(blocks)) == block)
-        # One extra row without a hash carries each document's own word count.  A plain explode()
-        # would get a filter on its array that splits the text anew for every word.
-        own = F.array(F.lit(None).cast("long"))
-        hashes = read.select("id", "text_key", "words", F.explode_outer(F.concat(own, chosen)).alias("hash"))
-        if block > 0:
-            hashes = hashes.filter("hash IS NOT NULL")
-        found.append(hashes.join(F.broadcast(part), "hash", "left")
-                     .filter("hash IS NULL OR size IS NOT NULL")
-                     .select("id", "text_key", F.when(F.col("hash").isNull(), F.size("words")).alias("n_words"),
-                             "item", F.when(F.col("size").isNotNull(), _shared_windows()).alias("spans")))
-    rows = found[0]
-    for more in found[1:]:
-        rows = rows.union(more)
-    item = F.when(F.size("spans") > 0, F.col("item"))
-    return (rows.groupBy("id", "text_key")
-            .agg(F.max("n_words").cast("long").alias("n_words"), F.count("n_words").cast("int").alias("copies"),
-                 F.array_distinct(F.flatten(F.collect_set("spans"))).alias("spans"),
-                 F.array_sort(F.collect_set(item)).alias("items"))
-            .select(F.col("id").alias(id_column), "n_words", _covered(F.col("spans")).alias("n_hit"), "items",
-                    F.explode(F.array_repeat(F.lit(1), F.col("copies"))).alias("copy")).drop("copy"))
+    sizes = [row["size"] for row in prints.filter("size IS NOT NULL").select("size").distinct().collect()]
+    text = F.col(text_column)
+
+    # The first number of a text's list is its count of words, so the text is cut into words only once.
+    numbers = once(words_of(text), lambda words: F.concat(
+        F.array(F.size(words).cast("long")),
+        once(gram_prints(words, GRAM), lambda prints: winnowed(prints, REACH + 1)), *[gram_prints(words, n) for n in sizes]))
+    known = prints.select(F.col("hash").alias("known")).distinct()
+    listed = (docs.select(F.col(id_column).alias("id"), F.xxhash64(text).alias("text_key"),
+                          # A plain posexplode() would get a filter that works the list out once more.
+                          F.posexplode_outer(numbers).alias("at", "number"))
+              .withColumn("hash", hash_of(F.col("number"))))
+    found = write_table(listed.join(_sized(known), F.col("hash") == F.col("known"), "left")
+                        .filter("at = 0 OR known IS NOT NULL").drop("known"), f"{folder}/found")
+
+    hits = found.filter("at > 0").select("text_key", "hash", place_of(F.col("number")).alias("place")).distinct()
+    places = write_table(hits.groupBy("text_key").agg(F.collect_set("place").alias("places")), f"{folder}/places")
+    hit_texts = (docs.select(F.xxhash64(text).alias("text_key"), text.alias("text"))
+                 .join(_sized(places.select("text_key")), "text_key", "left_semi")
+                 .groupBy("text_key").agg(F.first("text").alias("text")).join(places, "text_key"))
+    around = once(words_of(F.col("text")), lambda words: F.transform("places", lambda place: F.struct(
+        place.alias("place"), context(words, place).alias("context"))))
+    contexts = hit_texts.select("text_key", F.explode_outer(around).alias("c")).select("text_key", "c.place", "c.context")
+    spans = (hits.join(contexts, ["text_key", "place"]).join(prints, "hash")
+             .select("text_key", "item", _shared_windows().alias("spans")).filter(F.size("spans") > 0)
+             .groupBy("text_key").agg(F.flatten(F.collect_list("spans")).alias("spans"),
+                                      F.array_sort(F.collect_set("item")).alias("items"))
+             .select("text_key", _covered(F.col("spans")).alias("n_hit"), "items"))
+    return (found.filter("at = 0").join(spans, "text_key", "left")
+            .select(F.col("id").alias(id_column), F.col("number").alias("n_words"),
+                    F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
+                    F.coalesce("items", F.array().cast("array<string>")).alias("items")))
 
 
 def clean_documents(docs: DataFrame, benchmark: DataFrame, *, id_column: str = "doc_id") -> DataFrame:

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from edgescore.llm.components import connected_components
 from edgescore.llm.runs import runs, spanning_links
+from edgescore.llm.tables import by_size
 from edgescore.plans.workspace import run_folder, write_table
 from edgescore.sources.tables import read_table
 
@@ -35,6 +36,8 @@ MIN_MATCHES = 40
 #: Documents, and shingles of documents, of one group that a task compares with as many others.
 BLOCK_DOCUMENTS = 8192
 BLOCK_SHINGLES = 4_000_000
+#: Keys of texts sent to every task at once, 16 bytes each; more are looked up by a shuffle of the texts.
+BROADCAST_ROWS = 2_000_000
 #: Shingles that are hashed for all coordinates at once.
 _SHINGLES_AT_ONCE = 32_768
 _BYTES_AT_ONCE = 2_000_000
@@ -84,34 +87,21 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
     return found
 
 
-def _parts(batch: pa.RecordBatch) -> Iterator[tuple[pa.Array, list[bytes | None]]]:
-    """Ids and texts of a batch, about ``_BYTES_AT_ONCE`` of text at a time."""
-    ids, waiting, size, start = batch.column(0), [], 0, 0
-    for text in batch.column(1).cast(pa.binary()):
-        waiting.append(text.as_py())
-        size += len(waiting[-1] or b"")
-        if size > _BYTES_AT_ONCE:
-            yield ids.slice(start, len(waiting)), waiting
-            start, waiting, size = start + len(waiting), [], 0
-    yield ids.slice(start, len(waiting)), waiting
-
-
 def _measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     coordinate = np.arange(COORDINATES, dtype=np.uint64)
     for batch in batches:
-        for ids, texts in _parts(batch):
-            sets = shingle_sets(texts)
+        for rows in by_size(batch, 1, _BYTES_AT_ONCE):
+            sets = shingle_sets(rows.column("text").cast(pa.binary()).to_pylist())
             full = np.array([len(s) > 0 for s in sets], bool)
             values = np.zeros((len(sets), COORDINATES), np.uint64)
             values[full] = _mixed(signatures([s for s in sets if len(s)]) + coordinate)
             keys = np.array([xxhash.xxh3_64_intdigest(s.tobytes()) for s in sets], np.uint64).view(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [ids, pa.array(keys, mask=~full), pa.array([len(s) for s in sets], pa.int64()),
+                [rows.column("id"), rows.column("text_key"), pa.array(keys, mask=~full), pa.array([len(s) for s in sets], pa.int64()),
                  pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1) * COORDINATES, pa.int32()),
                                           pa.array(values.view(np.int64).ravel())),
-                 pa.array([v.astype(np.uint8).tobytes() for v in values], pa.binary()),
-                 pa.array([s.tobytes() for s in sets], pa.binary())],
-                ["id", "key", "n_shingles", "coordinates", "sketch", "shingles"])
+                 pa.array([v.astype(np.uint8).tobytes() for v in values], pa.binary())],
+                ["id", "text_key", "key", "n_shingles", "coordinates", "sketch"])
 
 
 def _in_blocks(rows: DataFrame, blocks: Column) -> DataFrame:
@@ -155,7 +145,7 @@ def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in runs(batches, 3):
         if rows.num_rows < 2:
             continue
-        sketches, sets = _sketches(rows), [np.frombuffer(s, np.uint64) for s in rows.column("shingles").to_pylist()]
+        sketches, sets = _sketches(rows), shingle_sets(rows.column("text").cast(pa.binary()).to_pylist())
         sizes = np.array([len(s) for s in sets])
         distinct, codes = np.unique(np.concatenate(sets), return_inverse=True)
         coded = np.split(codes, np.cumsum(sizes)[:-1])
@@ -208,14 +198,16 @@ def near_duplicate_sets(docs: DataFrame, *, id_column: str = "doc_id", text_colu
     component of their text, if it has one.  Rows that repeat come out as often.
     """
     folder = run_folder(docs.sparkSession, "minhash")
+    texts = docs.select(F.col(text_column).alias("text"), F.xxhash64(text_column).alias("text_key"))
     measured = write_table(
-        docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).mapInArrow(
-            _measured, "id long, key long, n_shingles long, coordinates array<long>, sketch binary, shingles binary")
-        .withColumn("row", F.monotonically_increasing_id()), f"{folder}/sets")
-    # Equal sets are one from here on; the row tells where to find its shingles.
+        docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"),
+                    F.xxhash64(text_column).alias("text_key")).mapInArrow(
+            _measured, "id long, text_key long, key long, n_shingles long, coordinates array<long>, sketch binary"),
+        f"{folder}/sets")
+    # Equal sets are one from here on, found again by the text of one of them.
     distinct = write_table(measured.filter("key IS NOT NULL").groupBy("key").agg(
-        F.min("row").alias("row"), F.first("coordinates").alias("coordinates"), F.first("sketch").alias("sketch"),
-        F.first("n_shingles").alias("n_shingles")), f"{folder}/distinct")
+        F.min("text_key").alias("text_key"), F.first("coordinates").alias("coordinates"),
+        F.first("sketch").alias("sketch"), F.first("n_shingles").alias("n_shingles")), f"{folder}/distinct")
 
     posts = write_table(posted(distinct, folder), f"{folder}/posts").join(distinct.select("key", "sketch"), "key")
     matches = _linked(_in_blocks(posts, F.ceil(F.col("documents") / BLOCK_DOCUMENTS)), "value", _matching)
@@ -224,9 +216,12 @@ def near_duplicate_sets(docs: DataFrame, *, id_column: str = "doc_id", text_colu
     members = groups.join(distinct.drop("coordinates"), groups["node"] == distinct["key"]).drop("node")
     sizes = members.groupBy("component").agg(F.sum("n_shingles").alias("all_shingles"))
     members = write_table(members.join(sizes, "component"), f"{folder}/members")
-    full = _in_blocks(members.join(measured.select("row", "shingles"), "row"),
-                      F.ceil(F.col("all_shingles") / BLOCK_SHINGLES))
-    joined = connected_components(_linked(full, "component", _confirmed, "shingles"))
+    wanted = members.select("text_key", "key")
+    if wanted.count() <= BROADCAST_ROWS:
+        wanted = F.broadcast(wanted)
+    found = texts.join(wanted, "text_key").groupBy("key").agg(F.first("text").alias("text"))
+    full = _in_blocks(members.join(found, "key"), F.ceil(F.col("all_shingles") / BLOCK_SHINGLES))
+    joined = connected_components(_linked(full, "component", _confirmed, "text"))
 
     ids = measured.groupBy("key").agg(F.min("id").alias("id"))
     labelled = ids.join(joined, ids["key"] == joined["node"], "left").select(

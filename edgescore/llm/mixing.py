@@ -13,6 +13,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from edgescore.llm.tables import unused_names
 from edgescore.operators.joins import find_hot_keys, skew_safe_join
 from edgescore.plans.workspace import run_folder, write_table
 from edgescore.sources.tables import read_table
@@ -68,26 +69,29 @@ def mix_sources(docs: DataFrame, rates: DataFrame, *, id_column: str = "doc_id",
     Rates must be finite and not negative; a source that ``rates`` lacks is
     left out.  The column ``copy_no`` counts a row's copies from 0, in place of any
     column of that name.
-    Repeated rows and rows with equal ids get equal counts.
+    Repeated rows and rows with equal ids get equal counts; rows without an id
+    are counted by all that they hold.
     """
+    source, rate, count, place = unused_names(docs, "_source", "_rate", "_count", "_order")
     # Written once, since working the rates out may read all documents.
-    rates = write_table(rates.select(F.col("source").alias("_source"), F.col("rate").alias("_rate")),
+    rates = write_table(rates.select(F.col("source").alias(source), F.col("rate").alias(rate)),
                         f"{run_folder(docs.sparkSession, 'mixing')}/rates")
     if rates.count() <= BROADCAST_ROWS:
-        rated = docs.join(F.broadcast(rates), docs[source_column].eqNullSafe(rates["_source"]))
+        rated = docs.join(F.broadcast(rates), docs[source_column].eqNullSafe(rates[source]))
     else:
-        rated = skew_safe_join(docs, rates, [source_column], ["_source"],
+        rated = skew_safe_join(docs, rates, [source_column], [source],
                                hot=find_hot_keys(docs, [source_column]), spread_by=[id_column])
-    key = F.xxhash64(F.lit(seed), F.col(id_column))
+    content = [c for c, kind in docs.dtypes if "map<" not in kind]
+    key = F.when(F.col(id_column).isNull(), F.xxhash64(F.lit(seed), *content)).otherwise(
+        F.xxhash64(F.lit(seed), F.col(id_column)))
     uniform = (F.shiftrightunsigned(key, 11).cast("double") + 0.5) / F.lit(float(1 << 53))
-    counted = (rated.withColumn("_count", poisson_quantile(uniform, F.col("_rate")).cast("int"))
-               .filter("_count > 0")
-               .withColumn("copy_no", F.explode(F.sequence(F.lit(0), F.col("_count") - 1)))
-               .drop("_source", "_rate", "_count"))
+    counted = (rated.withColumn(count, poisson_quantile(uniform, F.col(rate)).cast("int"))
+               .filter(F.col(count) > 0)
+               .withColumn("copy_no", F.explode(F.sequence(F.lit(0), F.col(count) - 1)))
+               .drop(source, rate, count))
     # Hashing whole rows spreads those that share an id, or have none.
     order = F.xxhash64(F.lit(seed + 1), *[c for c, kind in counted.dtypes if "map<" not in kind])
-    return (counted.withColumn("_order", order).repartition("_order")
-            .sortWithinPartitions("_order").drop("_order"))
+    return counted.withColumn(place, order).repartition(place).sortWithinPartitions(place).drop(place)
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:

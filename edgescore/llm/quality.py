@@ -17,6 +17,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from edgescore.llm.tables import unused_names
 from edgescore.sources.tables import read_table
 
 MIN_WORDS = 10
@@ -129,8 +130,8 @@ def quality_rules(docs: DataFrame, *, id_column: str = "doc_id", text_column: st
 
 def good_documents(docs: DataFrame, *, text_column: str = "text") -> DataFrame:
     """The rows of ``docs`` that the quality rules keep, with their columns."""
-    return (docs.withColumn("_quality", quality_column(F.col(text_column)))
-            .filter("_quality.kept").select(*docs.columns))
+    name, = unused_names(docs, "_quality")
+    return docs.withColumn(name, quality_column(F.col(text_column))).filter(F.col(name)["kept"]).select(*docs.columns)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from edgescore.llm.tables import by_size
 from edgescore.plans.workspace import run_folder, write_table
 from edgescore.sources.tables import read_table
 
@@ -38,7 +39,11 @@ VOCABULARY = "byte_bpe_50k.json"
 #: A file is closed at the first document that takes it to this many tokens.
 SHARD_TOKENS = 4_000_000
 #: A worker that knows more words than this forgets the later half; frequent words come early.
-REMEMBERED_WORDS = 800_000
+REMEMBERED_WORDS = 500_000
+#: Longer pieces, such as whole texts without spaces, are not remembered, which bounds the memory in bytes.
+REMEMBERED_LETTERS = 40
+#: Text that is cut into pieces at once.
+_BYTES_AT_ONCE = 1_000_000
 _NO_ID = np.iinfo(np.int64).min
 
 
@@ -47,10 +52,10 @@ def encode_levels(ids: np.ndarray) -> bytes:
     parts, rest = [], ids.astype("<u4")
     while True:
         more = rest > 0xFF
-        bitmap = np.packbits(more, bitorder="little")
-        before = np.concatenate([[0], np.cumsum(more, dtype="<i8")])[:-1:BLOCK_BITS] if len(rest) else []
-        parts += [len(rest).to_bytes(8, "little"), (rest & 0xFF).astype(np.uint8).tobytes(), bitmap.tobytes(),
-                  np.asarray(before, "<i8").tobytes()]
+        in_block = np.add.reduceat(more, np.arange(0, len(rest), BLOCK_BITS), dtype="<i8") if len(rest) else rest
+        before = np.cumsum(in_block, dtype="<i8") - in_block
+        parts += [len(rest).to_bytes(8, "little"), rest.astype(np.uint8).tobytes(),
+                  np.packbits(more, bitorder="little").tobytes(), before.astype("<i8").tobytes()]
         rest = rest[more] >> 8
         if not len(rest):
             return len(parts[::4]).to_bytes(8, "little") + b"".join(parts)
@@ -130,8 +135,9 @@ def word_encoder(vocabulary: str, remembered: int = REMEMBERED_WORDS) -> Callabl
             else:
                 pieces.append(text.replace(" ", "\0 ").split("\0"))
         new = list({p for cut in pieces if cut for p in cut} - known.keys())
-        known.update(zip(new, encode(new)))
-        out = [b"".join([known[p] for p in cut]) if cut else b"" for cut in pieces]
+        found = dict(zip(new, encode(new)))
+        known.update((p, ids) for p, ids in found.items() if len(p) <= REMEMBERED_LETTERS)
+        out = [b"".join([known.get(p) or found[p] for p in cut]) if cut else b"" for cut in pieces]
         for i, ids in zip(whole, encode([texts[i] for i in whole])):
             out[i] = ids
         return out
@@ -147,24 +153,23 @@ def _shards(vocabulary: str, end_id: int) -> Callable[[Iterator[pa.RecordBatch]]
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encoded, end = word_encoder(vocabulary), end_id.to_bytes(4, "little")
-        number, ids, parts, size = TaskContext.get().partitionId() << 24, [], [], 0
+        number, ids, ends, tokens = TaskContext.get().partitionId() << 24, [], [], bytearray()
 
         def shard() -> pa.RecordBatch:
-            tokens = np.frombuffer(b"".join(parts), "<u4")
-            ends = np.cumsum([len(p) // 4 for p in parts], dtype="<i8")
-            data = b"".join([MAGIC, np.array([number, len(ids), len(tokens)], "<i8").tobytes(),
-                             np.array(ids, "<i8").tobytes(), ends.tobytes(), encode_levels(tokens)])
+            data = b"".join([MAGIC, np.array([number, len(ids), len(tokens) // 4], "<i8").tobytes(),
+                             np.array(ids, "<i8").tobytes(), np.array(ends, "<i8").tobytes(),
+                             encode_levels(np.frombuffer(bytes(tokens), "<u4"))])
             return pa.RecordBatch.from_arrays([pa.array([data], pa.binary())], ["value"])
 
-        for batch in batches:
-            texts = ["" if t is None else t for t in batch.column(1).to_pylist()]
-            for doc_id, found in zip(batch.column(0).to_pylist(), encoded(texts)):
+        for part in (part for batch in batches for part in by_size(batch, 1, _BYTES_AT_ONCE)):
+            texts = ["" if t is None else t for t in part.column(1).to_pylist()]
+            for doc_id, found in zip(part.column(0).to_pylist(), encoded(texts)):
                 ids.append(_NO_ID if doc_id is None else doc_id)
-                parts.append(found + end)
-                size += len(parts[-1]) // 4
-                if size >= SHARD_TOKENS:
+                tokens += found + end
+                ends.append(len(tokens) // 4)
+                if ends[-1] >= SHARD_TOKENS:
                     yield shard()
-                    number, ids, parts, size = number + 1, [], [], 0
+                    number, ids, ends, tokens = number + 1, [], [], bytearray()
         if ids:
             yield shard()
 
@@ -172,16 +177,19 @@ def _shards(vocabulary: str, end_id: int) -> Callable[[Iterator[pa.RecordBatch]]
 
 
 def write_token_files(docs: DataFrame, path: str, vocabulary: str, *, id_column: str = "doc_id",
-                      text_column: str = "text", end_id: int = END_ID) -> None:
+                      text_column: str = "text", end_id: int = END_ID, as_stored: bool = False) -> None:
     """Write the ids of all texts to ``path``, in ascending order of the document id.
 
     ``vocabulary`` is the content of a tokenizer file.  ``end_id`` closes each
     document.  A null text is written as an empty one; rows without an id come
-    first.  Rows that share an id are ordered by their text.
+    first.  Rows that share an id are ordered by their text.  With
+    ``as_stored``, documents keep the order in which ``docs`` is stored, such
+    as the random one of a mixed corpus.
     """
-    ordered = (docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-               .repartitionByRange("id").sortWithinPartitions("id", "text"))
-    shards = ordered.mapInArrow(_shards(vocabulary, end_id), "value binary")
+    rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
+    if not as_stored:
+        rows = rows.repartitionByRange("id").sortWithinPartitions("id", "text")
+    shards = rows.mapInArrow(_shards(vocabulary, end_id), "value binary")
     # One row to a file: the text writer puts down the bytes as they are, and a line end.
     shards.select(F.col("value").cast("string")).write.option("maxRecordsPerFile", 1).text(path)
 
@@ -224,8 +232,8 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
     return token_files_of(read_table(spark, folder, "documents"))
 
 
-def token_files_of(docs: DataFrame) -> DataFrame:
+def token_files_of(docs: DataFrame, *, as_stored: bool = False) -> DataFrame:
     """Write ``docs`` as token files in a new shared folder and describe what the files hold."""
     path = f"{run_folder(docs.sparkSession, 'token-files')}/files"
-    write_token_files(docs, path, vocabulary_text())
+    write_token_files(docs, path, vocabulary_text(), as_stored=as_stored)
     return read_token_files(docs.sparkSession, path)

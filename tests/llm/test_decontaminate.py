@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import re
+import time
 
+from edgescore.llm import decontaminate
 from edgescore.llm.decontaminate import clean_documents, contamination
 
 
@@ -52,3 +54,21 @@ def test_repeated_rows_and_empty_tables(spark, make_docs, sentence):
     none = spark.createDataFrame([], "item_id long, text string")
     assert {r["n_hit"] for r in contamination(docs, none).collect()} == {0}
     assert clean_documents(make_docs([(1, text), (2, "fine words")]), benchmark).collect()[0]["doc_id"] == 2
+
+
+def test_time_grows_with_the_length_of_a_match(spark, make_docs, sentence):
+    item = sentence(1, 50_000)
+    docs = make_docs([(1, "start " + item + " end"), (2, "w " * 50_000), (3, sentence(2, 300))])
+    benchmark = spark.createDataFrame([("long", item), ("same", "w " * 20_000)], "item_id string, text string")
+    started = time.monotonic()
+    found = sorted(map(tuple, contamination(docs, benchmark).collect()))
+    assert found == [(1, 50_002, 50_000, ["long"]), (2, 50_000, 50_000, ["same"]), (3, 300, 0, [])]
+    assert time.monotonic() - started < 60
+
+
+def test_large_benchmarks_are_joined_by_a_shuffle(spark, make_docs, sentence, monkeypatch):
+    docs = make_docs([(i, f"{sentence(i, 20)} {sentence(i // 3, 15)}") for i in range(60)] + [(60, None)])
+    benchmark = spark.createDataFrame([(i, sentence(i, 15)) for i in range(0, 30, 4)], "item_id long, text string")
+    sent = sorted(map(tuple, contamination(docs, benchmark).collect()))
+    monkeypatch.setattr(decontaminate, "BROADCAST_ROWS", 0)
+    assert sorted(map(tuple, contamination(docs, benchmark).collect())) == sent

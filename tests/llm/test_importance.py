@@ -46,7 +46,7 @@ def test_equals_a_plain_count(make_docs, spark, sentence, monkeypatch):
     assert sorted(map(tuple, resample(make_docs(rows), table).collect()), key=str) == expected
     assert sum(r[4] is not None for r in expected) == 8
     monkeypatch.setattr(importance, "RUNS_AT_ONCE", 100)
-    assert sum(map(len, importance.run_buckets(rows[206][1].encode()))) == 14_997
+    assert len(importance.run_buckets(rows[206][1].encode())) == 2 * 14_997
 
 
 def test_empty_tables(make_docs):

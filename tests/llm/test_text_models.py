@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from edgescore.llm.backoff_scores import BACKOFF, backoff_scores
 from edgescore.llm.line_chunks import line_chunks, remove_repeated_chunks
+from edgescore.llm.mixing import mix_sources, tempered_rates
+from edgescore.llm.quality import good_documents
 from edgescore.llm.toxicity import COUNTED, INSULT, NEGATED, REPORTED, AIMED, ClauseScorer, score_toxicity
 
 
@@ -99,3 +101,23 @@ def test_short_passages_go_whole_from_different_documents(make_docs, sentence):
     rows += [(100, "Contents\n" + sentence(1, 9)), (101, "Contents\n" + sentence(2, 9))]
     expected |= dict(rows[-2:])
     assert {r["doc_id"]: r["text"] for r in remove_repeated_chunks(make_docs(rows)).collect()} == expected
+
+
+def test_ordinary_code_stays(make_docs):
+    # Made-up functions that share only their last lines.
+    first = "int add(int a, int b) {\n  if (a) {\n    return a + b;\n  }\n}\n"
+    second = "int neg(int a) {\n  if (a > 1) {\n    return -a;\n  }\n}\n"
+    docs = make_docs([(1, first), (2, second), (3, first + "// " + second)])
+    found = {r["doc_id"]: (r["text"], r["removed_chunks"]) for r in remove_repeated_chunks(docs).collect()}
+    assert found[1] == (first, 0) and found[2] == (second, 0)
+    assert found[3][0].startswith("// int neg") and found[3][1] == 5
+
+
+def test_columns_with_the_names_of_inner_ones(make_docs, sentence):
+    docs = make_docs([(1, sentence(1, 60) + "\n"), (2, sentence(1, 60) + "\n")])
+    names = ["_row_key", "_size", "_numbers", "_result", "_quality", "_rate", "_source", "_count", "_order", "source"]
+    wide = docs.select("*", *[F.lit(n).alias(n) for n in names])
+    for kept in (remove_repeated_chunks(wide).drop("removed_chunks"), good_documents(wide),
+                 mix_sources(wide, tempered_rates(wide)).drop("copy_no")):
+        assert kept.columns == wide.columns
+        assert all(r[n] == n for r in kept.collect() for n in names)

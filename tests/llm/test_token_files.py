@@ -39,3 +39,16 @@ def test_files_hold_all_documents_in_order(make_docs, sentence):
         at += len(ids)
     assert sorted(map(tuple, token_files_of(make_docs(rows)).collect()), key=lambda r: r[1]) == expected
     assert token_files_of(make_docs([])).count() == 0
+
+
+def test_long_texts_without_spaces_are_not_remembered(monkeypatch):
+    encode = word_encoder.__wrapped__(vocabulary_text())
+    known = next(c.cell_contents for c in encode.__closure__ if isinstance(c.cell_contents, dict))
+    encode(["日本語" * 20_000 + str(i) for i in range(5)] + ["short words stay"])
+    assert set(known) == {"short", " words", " stay"}
+
+
+def test_stored_order_can_be_kept(spark, make_docs, sentence):
+    docs = make_docs([(i * 7919 % 100, sentence(i, 5)) for i in range(100)]).coalesce(1)
+    found = token_files_of(docs, as_stored=True).orderBy("start").collect()
+    assert [r["doc_id"] for r in found] == [i * 7919 % 100 for i in range(100)]
