@@ -39,8 +39,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write the token files and describe what they hold."""
-    return token_files_of(docs)
+    """Write the token files in the random order of the mix and describe what they hold."""
+    return token_files_of(docs, as_stored=True)
 
 
 STAGES = [
