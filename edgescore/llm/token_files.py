@@ -17,6 +17,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import islice
@@ -39,7 +40,7 @@ VOCABULARY = "byte_bpe_50k.json"
 #: A file is closed at the first document that takes it to this many tokens.
 SHARD_TOKENS = 4_000_000
 #: A worker that knows more words than this forgets the later half; frequent words come early.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 800_000
 #: Longer pieces, such as whole texts without spaces, are not remembered, which bounds the memory in bytes.
 REMEMBERED_LETTERS = 40
 #: Text that is cut into pieces at once.
@@ -117,10 +118,11 @@ def word_encoder(vocabulary: str, remembered: int = REMEMBERED_WORDS) -> Callabl
     tokenizer = Tokenizer.from_str(vocabulary)
     special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
     known: dict[str, bytes] = {}
+    marks: dict[str, bytes] = {}
 
     def encode(texts: list[str]) -> list[bytes]:
         found = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
+        return [array("I", e.ids).tobytes() for e in found]
 
     def encoded(texts: list[str]) -> list[bytes]:
         if len(known) > remembered:
@@ -134,17 +136,26 @@ def word_encoder(vocabulary: str, remembered: int = REMEMBERED_WORDS) -> Callabl
                 whole.append(i)
             else:
                 pieces.append(text.replace(" ", "\0 ").split("\0"))
-        new = list({p for cut in pieces if cut for p in cut} - known.keys())
-        found = dict(zip(new, encode(new)))
-        known.update((p, ids) for p, ids in found.items() if len(p) <= REMEMBERED_LETTERS)
-        out = [b"".join([known.get(p) or found[p] for p in cut]) if cut else b"" for cut in pieces]
+        # A set difference with the keys would walk through all of them.
+        new = [p for p in set().union(*filter(None, pieces)) if p not in known]
+        stems = {p: p[:-1] for p in new if p[-1:] in _MARKS and p[-2:-1].isalpha()}
+        plain = [*{p for p in new if p not in stems}.union(s for s in stems.values() if s not in known)]
+        known.update(zip(plain, encode(plain)))
+        known.update((p, known[stem] + marks[p[-1]]) for p, stem in stems.items())
+        out = [b"".join(map(known.__getitem__, cut)) if cut else b"" for cut in pieces]
+        for piece in (*plain, *stems):
+            if len(piece) > REMEMBERED_LETTERS:
+                del known[piece]
         for i, ids in zip(whole, encode([texts[i] for i in whole])):
             out[i] = ids
         return out
 
+    marks.update(zip(_MARKS, encode(list(_MARKS))))
     return encoded
 
 
+#: Marks that the vocabulary always cuts off a letter before them, so words are remembered without them.
+_MARKS = ",.;:!?"
 #: A space that ends the text or stands before other white space.
 _ODD_SPACE = re.compile(r" (?:[\s\x85]|\Z)")
 

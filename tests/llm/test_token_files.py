@@ -24,7 +24,7 @@ def test_single_tokens_are_found_in_every_level():
 
 def test_pieces_give_the_ids_of_whole_texts(sentence):
     texts = ["", " ", "a  b", "a b ", "x\n y\n\n z", "it's  fine.\tYes ", "<|endoftext|> a", "a b  c", "\0 a b",
-             " lead", "é ü 12 3.5%", sentence(1, 200), "a  b", "a\u0085 b", "a \x1cb c"]
+             " lead", "One, two. three... four!? five?! it's. 6, x7. é. (a), :b; c:", "é ü 12 3.5%", sentence(1, 200), "a  b", "a\u0085 b", "a \x1cb c"]
     tokenizer = Tokenizer.from_str(vocabulary_text())
     whole = [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
     assert [np.frombuffer(ids, "<u4").tolist() for ids in word_encoder(vocabulary_text())(texts)] == whole
@@ -43,7 +43,7 @@ def test_files_hold_all_documents_in_order(make_docs, sentence):
 
 def test_long_texts_without_spaces_are_not_remembered(monkeypatch):
     encode = word_encoder.__wrapped__(vocabulary_text())
-    known = next(c.cell_contents for c in encode.__closure__ if isinstance(c.cell_contents, dict))
+    known = dict(zip(encode.__code__.co_freevars, (c.cell_contents for c in encode.__closure__)))["known"]
     encode(["日本語" * 20_000 + str(i) for i in range(5)] + ["short words stay"])
     assert set(known) == {"short", " words", " stay"}
 
