@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
+from datetime import UTC, datetime
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,9 @@ VERSION = b"WARC/1.1\r\n"
 END = b"\r\n\r\n"
 #: Payloads of fewer bytes are stored again for every page.
 MIN_REVISIT_BYTES = 1000
-RECORDS_PER_FILE = 2000
+#: Records in one archive, by the size of their payloads: an archive stays near 130 MB, or holds one page.
+RECORDS_PER_FILE = {1 << 16: 2000, 1 << 21: 64, 1 << 26: 2, (1 << 31) - 1: 1}
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 #: Revisits sent to every task at once; more of them are joined by a shuffle.
 BROADCAST_ROWS = 1_000_000
 
@@ -48,9 +51,11 @@ def revisits(pages: DataFrame, min_bytes: int = MIN_REVISIT_BYTES) -> DataFrame:
             .select("page_id", "digest", "size", "refers_to").distinct())
 
 
-def write_archives(pages: DataFrame, path: str) -> None:
+def write_archives(pages: DataFrame, path: str, fetched: datetime | None = None) -> None:
     """Write one record for every row of ``pages(page_id, url, html)`` under ``path``.
 
+    ``fetched`` is the time that the records carry, by default that of the call.
+
     A null page has an empty payload; its missing url or id is left empty.
     Pages that repeat with their id repeat as records of the same id.
     """
@@ -66,20 +71,29 @@ def write_archives(pages: DataFrame, path: str) -> None:
 
     revisit = F.col("refers_to").isNotNull()
     body = F.when(revisit, F.lit("")).otherwise(F.coalesce(F.col("html"), F.lit("")))
+    date = (fetched or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     record = F.concat(
         F.lit(VERSION.decode()),
         line("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
         line("WARC-Record-ID", F.concat(F.lit("<urn:page:"), F.col("page_id"), F.lit(">"))),
+        line("WARC-Date", F.lit(date)),
         # A line end inside an address would end the header.
         line("WARC-Target-URI", F.regexp_replace("url", r"[\r\n]", " ")),
         line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("digest"))),
         line("WARC-Payload-Length", F.col("size")),
-        F.when(revisit, line("WARC-Refers-To", F.concat(F.lit("<urn:page:"), F.col("refers_to"), F.lit(">"))))
-        .otherwise(""), line("Content-Length", F.octet_length(body)), F.lit("\r\n"), body)
+        F.when(revisit, F.concat(line("WARC-Refers-To", F.concat(F.lit("<urn:page:"), F.col("refers_to"), F.lit(">"))),
+                                 line("WARC-Profile", F.lit(SAME_PAYLOAD))))
+        .otherwise(line("Content-Type", F.lit("text/html; charset=utf-8"))), line("Content-Length", F.octet_length(body)), F.lit("\r\n"), body)
     # The writer closes each row with the two line ends that close a record.
     # An id may occur with several payloads, of which only some are stored elsewhere.
-    (pages.join(again, ["page_id", "digest", "size"], "left").select(record.alias("value"))
-     .write.option("lineSep", END.decode()).option("maxRecordsPerFile", RECORDS_PER_FILE).text(path))
+    records = pages.join(again, ["page_id", "digest", "size"], "left").select("size", record.alias("value"))
+    limit = F.lit(None)
+    for most in sorted(RECORDS_PER_FILE, reverse=True):
+        limit = F.when(F.col("size") <= most, most).otherwise(limit)
+    # Nearly always all pages are small, and this is one write.
+    for most, in pages.select(limit).distinct().collect() or [(min(RECORDS_PER_FILE),)]:
+        (records.filter(limit == most).select("value").write.mode("append").option("lineSep", END.decode())
+         .option("maxRecordsPerFile", RECORDS_PER_FILE[most]).text(path))
 
 
 def candidates(data: bytes) -> tuple[np.ndarray, np.ndarray]:

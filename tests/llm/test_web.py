@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import hashlib
+from datetime import UTC, datetime
 
 from edgescore.llm.html_text import fit_tree, main_text, training_blocks
-from edgescore.llm.warc import read_archives, write_archives
+from edgescore.llm.warc import read_archives, read_records, write_archives
 
 
 def test_archives_return_every_page(spark, scratch):
@@ -35,6 +36,22 @@ def test_every_payload_of_a_repeated_id_is_stored(spark, scratch):
                      ("<urn:page:2>", digests[0]): "response"}
 
 
+def test_records_have_the_mandatory_fields_and_archives_are_closed_by_size(spark, scratch):
+    pages = [(i, f"u{i}", str(i) * 3_000_000) for i in range(1, 6)] + [(i, "v", "small " * 300) for i in range(6, 9)]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1)
+    write_archives(table, f"{scratch}/warc", datetime(2026, 3, 1, 12, tzinfo=UTC))
+    archives = [r[0] for r in spark.read.format("binaryFile").load(f"{scratch}/warc").select("content").collect()]
+    assert len(archives) == 4 and max(map(len, archives)) < 7_000_000
+    records = [record for data in archives for record in read_records(data)]
+    for headers, payload in records:
+        assert headers["WARC-Date"] == "2026-03-01T12:00:00Z" and int(headers["Content-Length"]) == len(payload)
+        assert headers["WARC-Record-ID"].startswith("<urn:page:") and headers["WARC-Type"] in ("response", "revisit")
+        assert ("WARC-Profile" in headers) == ("WARC-Refers-To" in headers) == (headers["WARC-Type"] == "revisit")
+    assert sorted(len(p) for _, p in records) == [0, 0, 1800, *[3_000_000] * 5]
+    write_archives(table.limit(0), f"{scratch}/none")
+    assert read_archives(spark, f"{scratch}/none").count() == 0
+
+
 def test_article_text_of_odd_pages():
     tree = fit_tree(*training_blocks())
     page = """<!doctype html><title>T</title><script>var a = "</p><p>no";</script><nav><a href="/">Home</a></nav>
