@@ -198,7 +198,9 @@ def training_sample(docs: DataFrame, labels: DataFrame, most: int = TRAINING_ROW
     chosen = (labels.filter("doc_id IS NOT NULL AND toxic IN (0, 1)").select("doc_id", "toxic")
               .orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(most))
     rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # at most ``most`` rows
-            .select("doc_id", F.coalesce("text", F.lit("")).alias("text"), "toxic").collect())
+            .select("doc_id", F.coalesce("text", F.lit("")).alias("text"), "toxic")
+            # An id may have many rows, so the bound holds for the joined ones too.
+            .orderBy(F.xxhash64("doc_id"), "doc_id", F.xxhash64("text"), "toxic").limit(most).collect())
     return [(r["text"], r["toxic"]) for r in sorted(rows, key=lambda r: (r["doc_id"], r["text"], r["toxic"]))]
 
 

@@ -13,7 +13,7 @@ from edgescore.llm.backoff_scores import BACKOFF, backoff_scores
 from edgescore.llm.line_chunks import line_chunks, remove_repeated_chunks
 from edgescore.llm.mixing import mix_sources, tempered_rates
 from edgescore.llm.quality import good_documents
-from edgescore.llm.toxicity import COUNTED, INSULT, NEGATED, REPORTED, AIMED, ClauseScorer, score_toxicity
+from edgescore.llm.toxicity import COUNTED, INSULT, NEGATED, REPORTED, AIMED, ClauseScorer, score_toxicity, training_sample
 
 
 def test_grammar_tells_clauses_apart():
@@ -121,3 +121,12 @@ def test_columns_with_the_names_of_inner_ones(make_docs, sentence):
                  mix_sources(wide, tempered_rates(wide)).drop("copy_no")):
         assert kept.columns == wide.columns
         assert all(r[n] == n for r in kept.collect() for n in names)
+
+
+def test_repeated_ids_do_not_widen_the_training_sample(spark, make_docs, sentence):
+    docs = make_docs([(1, sentence(i, 5)) for i in range(200)] + [(i, sentence(i, 5)) for i in range(2, 30)])
+    labels = spark.createDataFrame([(i, i % 2) for i in range(1, 30)], "doc_id long, toxic int")
+    found = training_sample(docs, labels, 10)
+    assert len(found) == 10 and found == training_sample(docs.repartition(7), labels, 10)
+    every = training_sample(docs, labels.filter("doc_id > 1"), 100)
+    assert sorted(every) == sorted((sentence(i, 5), i % 2) for i in range(2, 30))
