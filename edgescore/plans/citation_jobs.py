@@ -1,10 +1,11 @@
-"""Jobs over the citation list alone: repairing ids and suggesting citations."""
+"""Jobs over the citation list: repairing ids, suggesting citations, making pairs and rating papers."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from edgescore.operators import influence, pair_sampling
 from edgescore.operators.joins import find_hot_keys, skew_safe_join
 from edgescore.operators.pairs import HotKeys
 from edgescore.plans.workspace import run_folder, write_table
@@ -29,24 +30,36 @@ def restored_ids(ids: DataFrame, papers: DataFrame) -> DataFrame:
             .select("id", F.coalesce("node_id", "_only").alias("restored")))
 
 
-def restore_citation_ids(spark: SparkSession, folder: str) -> DataFrame:
-    """The citation list with ids that lost their leading zeros restored.
-
-    Also writes ``edges``, the restored list ready for labelling, and
-    ``set_aside``, the rows with an end that could not be restored.
-    """
-    edges = tables.cite_edges(spark, folder)
-    work = run_folder(spark, "restore_citation_ids")
+def restored_edges(edges: DataFrame, papers: DataFrame, work: str) -> DataFrame:
+    """``edges`` with ``restored_src_id`` and ``restored_dst_id``, written under ``work``."""
     ends = (edges.select(F.explode(F.array("src_id", "dst_id")).alias("id"))
             .filter("id IS NOT NULL").distinct())
-    ids = write_table(restored_ids(ends, tables.papers(spark, folder)), f"{work}/ids")
+    ids = write_table(restored_ids(ends, papers), f"{work}/ids")
     hot, joined = HotKeys.of(edges), edges
     for end, other, keys in (("src", "dst_id", hot.src), ("dst", "src_id", hot.dst)):
         names = ids.select(F.col("id").alias(f"_{end}"), F.col("restored").alias(f"restored_{end}_id"))
         joined = skew_safe_join(joined, names, [f"{end}_id"], [f"_{end}"], "left", hot=keys,
                                 spread_by=[other])
-    restored = write_table(joined.select("src_id", "dst_id", "restored_src_id", "restored_dst_id"),
-                           f"{work}/restored")
+    return write_table(joined.select("src_id", "dst_id", "restored_src_id", "restored_dst_id"),
+                       f"{work}/restored")
+
+
+def citations_between(papers: DataFrame, edges: DataFrame, work: str) -> DataFrame:
+    """``src_id, dst_id``: every citation between two different ``papers`` once, with restored ids."""
+    found = restored_edges(edges, papers, work).select(
+        F.col("restored_src_id").alias("src_id"), F.col("restored_dst_id").alias("dst_id"))
+    # The comparison also drops ends that could not be restored.
+    return write_table(found.filter("src_id <> dst_id").distinct(), f"{work}/citations")
+
+
+def restore_citation_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """The citation list with ids that lost their leading zeros restored.
+
+    Also writes ``edges``, the restored list ready for labelling, and
+    ``set_aside``, the rows with an end that could not be restored.
+    """
+    work = run_folder(spark, "restore_citation_ids")
+    restored = restored_edges(tables.cite_edges(spark, folder), tables.papers(spark, folder), work)
     whole = F.col("restored_src_id").isNotNull() & F.col("restored_dst_id").isNotNull()
     write_table(restored.filter(whole).select(F.col("restored_src_id").alias("src_id"),
                                               F.col("restored_dst_id").alias("dst_id")), f"{work}/edges")
@@ -79,6 +92,33 @@ def suggest_citations(spark: SparkSession, folder: str) -> DataFrame:
     return suggestions(write_table(edges, run_folder(spark, "suggest_citations")))
 
 
+def _paper_ids(spark: SparkSession, folder: str, work: str) -> DataFrame:
+    papers = tables.papers(spark, folder).filter("node_id IS NOT NULL").select("node_id").distinct()
+    return write_table(papers, f"{work}/papers")
+
+
+def make_pairs_from_citations(spark: SparkSession, folder: str) -> DataFrame:
+    """Labelled training and test pairs for users who have papers and citations only.
+
+    Also writes ``train``, with labels, and ``test``, without, which are ready
+    for training and scoring.
+    """
+    work = run_folder(spark, "make_pairs_from_citations")
+    papers = _paper_ids(spark, folder, work)
+    citations = citations_between(papers, tables.cite_edges(spark, folder), work)
+    pairs = write_table(pair_sampling.labelled_pairs(papers, citations, work), f"{work}/pairs")
+    write_table(pairs.filter("part = 'train'").select("src_id", "dst_id", "label"), f"{work}/train")
+    write_table(pairs.filter("part = 'test'").select("src_id", "dst_id"), f"{work}/test")
+    return pairs
+
+
+def rank_papers_by_influence(spark: SparkSession, folder: str) -> DataFrame:
+    """Influence of every paper, where a citation from an influential paper counts for more."""
+    work = run_folder(spark, "rank_papers_by_influence")
+    papers = _paper_ids(spark, folder, work)
+    return influence.influence(papers, citations_between(papers, tables.cite_edges(spark, folder), work), work)
+
+
 # ---------------------------------------------------------------- DuckDB statements
 # Independent SQL statements of what the jobs above return, used in tests.
 
