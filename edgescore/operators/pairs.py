@@ -128,9 +128,9 @@ def coded_papers(nodes: DataFrame, *, keep: Sequence[str] = (),
 
 
 def node_side(nodes: DataFrame, prefix: str, *, attributes: bool = True,
-              overlap_inputs: bool = True, tfidf: bool = False,
+              overlap_inputs: bool = True, tfidf: bool = False, extra: Sequence[str] = (),
               options: OverlapOptions = OverlapOptions()) -> DataFrame:
-    """Per-paper columns needed at one end of a pair, renamed with ``prefix``.
+    """Per-paper columns needed at one end of a pair, and ``extra`` ones, renamed with ``prefix``.
 
     ``nodes`` is a prepared paper table, with or without its overlap inputs
     (see ``with_overlap_inputs``); they are computed here when missing.
@@ -150,7 +150,7 @@ def node_side(nodes: DataFrame, prefix: str, *, attributes: bool = True,
         cols += [F.col(c).alias(f"{prefix}{c}") for c in OVERLAP_INPUTS]
     if tfidf:
         cols.append(F.col("tf_idf").alias(f"{prefix}tf_idf"))
-    return nodes.select(*cols)
+    return nodes.select(*cols, *[F.col(c).alias(f"{prefix}{c}") for c in extra])
 
 
 def attach_source(pairs: DataFrame, nodes: DataFrame, *, hot: HotKeys | None = None,
@@ -167,7 +167,8 @@ def attach_source(pairs: DataFrame, nodes: DataFrame, *, hot: HotKeys | None = N
 
 def attach_both(pairs: DataFrame, nodes: DataFrame, *, hot: HotKeys | None = None,
                 attributes: bool = True, overlap_inputs: bool = True,
-                tfidf: bool = False, options: OverlapOptions = OverlapOptions()) -> DataFrame:
+                tfidf: bool = False, cited_columns: Sequence[str] = (),
+                options: OverlapOptions = OverlapOptions()) -> DataFrame:
     """Join pairs to the citing and the cited paper; pairs missing either drop out.
 
     The cited end is joined last because it carries the wide TF-IDF vector and
@@ -177,7 +178,7 @@ def attach_both(pairs: DataFrame, nodes: DataFrame, *, hot: HotKeys | None = Non
     with_src = attach_source(pairs, nodes, hot=hot, attributes=attributes,
                              overlap_inputs=overlap_inputs, options=options)
     side = node_side(nodes, "dst_", attributes=attributes, overlap_inputs=overlap_inputs,
-                     tfidf=tfidf, options=options)
+                     tfidf=tfidf, extra=cited_columns, options=options)
     spread = [c for c in ("src_id", "label") if c in pairs.columns]
     return skew_safe_join(with_src, side, ["dst_id"], ["dst_node_id"], "inner",
                           hot=hot.dst, spread_by=spread).drop("dst_node_id")

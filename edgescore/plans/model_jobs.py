@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from edgescore.operators import backtest
 from edgescore.operators import models as MD
 from edgescore.operators import tuning as TU
 from edgescore.plans import predict_edges as PE
@@ -171,3 +172,9 @@ def predict_edges_from_landed_files(spark: SparkSession, folder: str) -> DataFra
         spark.read.parquet(f"{work}/tables/{name}").drop("path", "line_no")
         for name in ("nodes", "labeled_pairs", "candidate_pairs", "edges")]
     return PE.predict_edges(papers, train, candidates, edges, fraction=None, work=work).scored
+
+
+def backtest_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """How well naive Bayes foresees the citations of each year from earlier years alone."""
+    work = run_folder(spark, "backtest_by_year")
+    return backtest.backtest_by_year(tables.papers(spark, folder), tables.train_pairs(spark, folder), work)
