@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,15 +20,25 @@ from pyspark.sql import functions as F
 
 from edgescore.sources.tables import read_table
 
+#: An attribute: name, and value in double, single or no quotes.  A quote that never closes is part of the value.
+_ATTRIBUTE = r"""[^\s/>][^\s/>=]*+(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))?+"""
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)", re.S)
+    rf"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*+)((?:[\s/]++|{_ATTRIBUTE})*+)(?:>|\Z)", re.S)
+_ATTRIBUTES = re.compile(_ATTRIBUTE)
 #: Elements whose content is never text of the page.
-UNSEEN = frozenset("script style noscript template svg math iframe object canvas video audio select textarea "
-                   "button title datalist".split())
+UNSEEN = frozenset("script style noscript template svg iframe object canvas video audio select textarea "
+                   "button title datalist annotation annotation-xml".split())
 #: Elements that stay inside a block of text.
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s "
-                   "samp small span strike strong sub sup time tt u var wbr".split())
+                   "samp small span strike strong sub sup time tt u var wbr "
+                   "math menclose merror mfrac mi mmultiscripts mn mo mover mpadded mphantom mroot mrow ms mspace "
+                   "msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover semantics".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: Elements that the next one of their kind ends, and those that hold them.
+ITEMS = frozenset("li dt dd tr td th".split())
+ITEM_ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"),
+             "th": ("td", "th")}
+LISTS = frozenset("ul ol menu dl table".split())
 MAIN_TAGS = frozenset(["article", "main"])
 ASIDE_TAGS = frozenset("nav header footer aside form menu dialog".split())
 #: A form, or an element that only its name marks, is the page itself if it holds this share of the words.
@@ -39,8 +49,7 @@ _ASIDE_NAME = re.compile(
     r"related|recommend\w*|comments?|disqus|replies|respond|toolbar|pagination|pager|copyright|legal)(?:$|[\s_-])",
     re.I)
 _HEADER_NAME = re.compile(r"(?:^|[\s_-])header(?:$|[\s_-])", re.I)
-_NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
-_HIDDEN = re.compile(r"(?:^|\s)hidden(?=[\s=]|$)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.I)
+_NOT_SHOWN = re.compile(r"display\s*:\s*none", re.I)
 
 FEATURES = ("words", "link density", "words before", "link density before", "words after", "link density after",
             "in a side element", "in an article")
@@ -61,60 +70,105 @@ class Element:
     """An element, whether it is a side element or an article, and the words inside."""
 
     tag: str
-    aside: bool
-    main: bool
-    around: tuple[Element, ...]
+    parent: Element | None = None
+    aside: bool = False
+    main: bool = False
     words: int = 0
 
+    def __post_init__(self) -> None:
+        around = self.parent
+        #: Whether it is an article or inside one.
+        self.in_main: bool = self.main or (around is not None and around.in_main)
+        #: The innermost list item or table cell that is open here, itself included.
+        self.item: Element | None = (self if self.tag in ITEMS else
+                                     None if around is None or self.tag in LISTS else around.item)
+
+
+def attributes(markup: str) -> dict[str, str]:
+    """Names, in lower case, and values of the attributes of a tag; the first of a name counts."""
+    found: dict[str, str] = {}
+    for attribute in _ATTRIBUTES.findall(markup):
+        name, _, value = attribute.partition("=")
+        value = value.strip()
+        if value[:1] in ("'", '"') and value[-1] == value[0]:
+            value = value[1:-1]
+        found.setdefault(name.strip().lower(), value)
+    return found
+
+
+def is_side_element(tag: str, markup: str, in_main: bool) -> bool:
+    """Whether an element is apart from the article, by its tag, its names or because it is hidden."""
+    given = attributes(markup)
+    named = " ".join(given.get(name, "") for name in ("class", "id", "role"))
+    # A header inside an article holds its title.
+    header = not in_main and (tag == "header" or _HEADER_NAME.search(named))
+    hidden = ("hidden" in given or given.get("aria-hidden", "").lower() == "true"
+              or _NOT_SHOWN.search(given.get("style", "")))
+    return tag not in MAIN_TAGS and bool(header or tag in ASIDE_TAGS - {"header"} or _ASIDE_NAME.search(named) or hidden)
+
 
 def unmark_wrappers(elements: list[Element], words: int) -> None:
     """Clear the side marks of forms and named elements that hold the content of the page.
 
     These are the ones around the article that has the fewest of them, so
     teasers and comments that are articles too stay side elements.  Without an
-    article, they are those with most of the page's ``words``.
+    article, they are those with most of the page's ``words``.  Elements come in
+    the order of their start tags.
     """
     def may_wrap(element: Element) -> bool:
         return element.tag == "form" or element.tag not in ASIDE_TAGS
 
+    # Number of side elements around and including each element; none if one of them cannot be a wrapper.
+    sides: dict[Element | None, int | None] = {None: 0}
     articles = []
     for element in elements:
-        if element.main and element.words and not any(e.main for e in element.around):
-            sides = [e for e in element.around if e.aside]
-            if all(map(may_wrap, sides)):
-                articles.append((len(sides), -element.words, sides))
-    wrappers = (min(articles, key=lambda a: a[:2])[2] if articles else
-                [e for e in elements if e.aside and may_wrap(e) and e.words >= PAGE_SHARE * words])
-    for element in wrappers:
-        element.aside = False
+        around = sides.get(element.parent, 0)
+        if element.main and element.words and not element.parent.in_main and around is not None:
+            articles.append((around, -element.words, len(articles), element))
+        sides[element] = (around if not element.aside else
+                          None if around is None or not may_wrap(element) else around + 1)
+    if articles:
+        wrapper = min(articles)[3].parent
+        while wrapper is not None:
+            wrapper.aside, wrapper = False, wrapper.parent
+        return
+    for element in elements:
+        if element.aside and may_wrap(element) and element.words >= PAGE_SHARE * words:
+            element.aside = False
 
 
 def text_blocks(page: str) -> list[Block]:
-    """The blocks of a page in order, with references decoded and white space made single."""
-    found: list[tuple[str, int, tuple[Element, ...]]] = []
-    parts, marked, total = [], [], 0
-    stack: list[Element] = []
-    link, at, size = 0, 0, len(page)
-
-    def around() -> tuple[Element, ...]:
-        return tuple(e for e in stack if e.aside or e.main)
+    """The blocks of a page in order, with references decoded and white space made single.
 
-    def close() -> None:
-        nonlocal total
+    The time is linear in the length of the page, however deep its elements nest.
+    """
+    found: list[tuple[str, int, Element]] = []
+    parts: list[tuple[str, bool]] = []
+    top = root = Element("")
+    elements: list[Element] = []
+    opened: Counter[str] = Counter()
+    link, at, size = False, 0, len(page)
+
+    def close_block() -> None:
         text = " ".join("".join(t for t, _ in parts).split())
         if text:
-            found.append((text, sum(len(t.split()) for t, in_link in parts if in_link), around()))
-            words = text.count(" ") + 1
-            total += words
-            for element in found[-1][2]:
-                element.words += words
+            found.append((text, sum(len(t.split()) for t, in_link in parts if in_link), top))
+            top.words += text.count(" ") + 1
         parts.clear()
 
+    def leave(last: Element) -> Element:
+        """The element around ``last``, after closing all up to it."""
+        element = top
+        while element is not last.parent:
+            opened[element.tag] -= 1
+            element = element.parent
+        return element
+
     while at < size:
         tag = _MARKUP.search(page, at)
         text = page[at:tag.start() if tag else size]
         if text:
-            parts.append((html.unescape(text), link > 0))
+            parts.append((html.unescape(text), link))
         if not tag:
             break
         at = tag.end()
@@ -122,38 +176,45 @@ def text_blocks(page: str) -> list[Block]:
             continue
         name, closing = tag[2].lower(), bool(tag[1])
         if name == "a":
-            link = 0 if closing else 1
+            link = not closing
         if name in UNSEEN:
-            if not closing and not tag[3].rstrip().endswith("/"):
-                end = re.compile(rf"</{re.escape(name)}\b[^>]*>", re.I).search(page, at)
+            # Only drawings can end in their own start tag; elsewhere the slash means nothing.
+            if not closing and not (name == "svg" and _ATTRIBUTES.sub("", tag[3]).endswith("/")):
+                end = re.compile(rf"</{re.escape(name)}(?=[\s/>])[^>]*>", re.I).search(page, at)
                 at = end.end() if end else size
             if name not in INLINE:
-                close()
+                close_block()
             continue
         if name in INLINE:
             continue
-        close()
-        if name in EMPTY:
+        close_block()
+        if name in EMPTY or name in ("html", "body"):
             continue
         if closing:
-            if any(e.tag == name for e in stack):
-                while stack.pop().tag != name:
-                    pass
-            link = 0
-        elif name not in ("p", "li", "html", "body"):
-            named = " ".join(v.strip("\"'") for v in _NAMES.findall(tag[3]))
-            # A header inside an article holds its title.
-            in_main = any(e.main for e in stack)
-            header = name == "header" or _HEADER_NAME.search(named)
-            aside = bool((header and not in_main) or name in ASIDE_TAGS - {"header"}
-                         or _ASIDE_NAME.search(named) or _HIDDEN.search(tag[3]))
-            stack.append(Element(name, aside and name not in MAIN_TAGS, name in MAIN_TAGS, around()))
-            if stack[-1].aside or stack[-1].main:
-                marked.append(stack[-1])
-    close()
-    unmark_wrappers(marked, total)
-    return [Block(text, linked, any(e.aside for e in inside), any(e.main for e in inside))
-            for text, linked, inside in found]
+            link = False
+            if opened[name]:
+                last = top
+                while last.tag != name:
+                    last = last.parent
+                top = leave(last)
+            continue
+        # A paragraph ends at the next block, and a list item or cell at the next one of its list or table.
+        if top.tag == "p":
+            top = leave(top)
+        while top.item and top.item.tag in ITEM_ENDS.get(name, ()):
+            top = leave(top.item)
+        top = Element(name, top, is_side_element(name, tag[3], top.in_main), name in MAIN_TAGS)
+        opened[name] += 1
+        elements.append(top)
+    close_block()
+
+    for element in reversed(elements):
+        element.parent.words += element.words
+    unmark_wrappers(elements, root.words)
+    apart = {root: False}
+    for element in elements:
+        apart[element] = element.aside or apart[element.parent]
+    return [Block(text, linked, apart[inside], inside.in_main) for text, linked, inside in found]
 
 
 def block_features(blocks: list[Block]) -> np.ndarray:
@@ -211,6 +272,18 @@ PAGES = (
 1 <div class="content-sidebar-wrap"><article><p>Plant bulbs before the first frost, twice as deep as they are high.</p>
 1 <p>Water them once.</p></article>
 0 <div class="sidebar"><article>Ten plants for a dark and narrow balcony that need hardly any care</article></div></div>""",
+    """0 <div>Example Weekly</div>
+0 <div>Sections</div>
+0 <div>Archive</div>
+1 <div>The ferry is back</div>
+1 <div>The ferry to the island runs again from Monday, after its engine was replaced during the long winter break.</div>
+1 <div>Bring a coat.</div>
+1 <div>Tickets cost the same as last year, and children under the age of six travel free on all days of the week.</div>
+0 <div>Print this</div>
+0 <div>Share</div>
+0 <div><a href=/w>What our readers wrote last week</a> <a href=/k>Ten islands for a short trip</a></div>
+0 <div><a href=/j>Jobs on the island</a></div>
+0 <div>Contact</div>""",
 )
 
 
@@ -228,7 +301,7 @@ def training_blocks() -> tuple[np.ndarray, np.ndarray]:
 Tree = int | tuple[int, float, "Tree", "Tree"]
 
 
-def fit_tree(features: np.ndarray, labels: np.ndarray, depth: int = 5) -> Tree:
+def fit_tree(features: np.ndarray, labels: np.ndarray, depth: int = 7) -> Tree:
     """A classification tree that lowers the Gini impurity most at every split."""
     majority = int(2 * labels.sum() >= len(labels))
     if not depth or labels.min() == labels.max():

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import hashlib
+import time
 from datetime import UTC, datetime
 
-from edgescore.llm.html_text import fit_tree, main_text, training_blocks
+import pytest
+
+from edgescore.llm.html_text import classify, fit_tree, main_text, training_blocks
 from edgescore.llm.warc import read_archives, read_records, write_archives
 
 
@@ -76,3 +79,39 @@ def test_article_text_inside_page_wide_elements():
                  f'<form><div class="menu"><a href="/">Home</a></div><div><p>{text}</p></div></form>',
                  f'<article><p>{text}</p><div class="comments">{teaser}</div></article>{bar}'):
         assert main_text(page, tree) == text
+
+
+@pytest.mark.parametrize("markup, text", [
+    # Made-up markup with the slips that real pages have.
+    ("""<p class="a"">one two</p>""", "one two"),
+    ("<p title=it's>one two</p>", "one two"),
+    ('<p title="open>one two</p>', "one two"),
+    ("<script src=https://a.b/c/>var x</script><p>one two</p>", "one two"),
+    ("<script/>var x</script><svg/><p>one two</p>", "one two"),
+    ("<p>so <math><mi>x</mi><mo>=</mo><mn>1</mn></math> holds", "so x=1 holds"),
+    ('<p>one<p class="advert">buy now<p>two', "one two"),
+    ('<ul><li>one<li class="comment">so true<ul><li>indeed</ul><li>two</ul>', "one two"),
+    ('<p data-id="advert" title="class=comment">one two', "one two"),
+    ("<p>a < b and <b>c</b>", "a < b and c"),
+])
+def test_slips_and_marked_paragraphs(markup, text):
+    assert main_text(f"<article>{markup}</article>", fit_tree(*training_blocks())) == text
+
+
+def test_blocks_without_telling_names():
+    features, labels = training_blocks()
+    tree = fit_tree(features, labels)
+    assert (classify(tree, features) == labels).all()
+    story = ["The old mill was sold to a group of neighbours who want to grind flour there again.", "Work starts in May.",
+             "They are looking for people who can repair the wheel and the roof before the winter comes."]
+    page = ("<div><a href=/>News of the whole valley today</a> <a href=/s>Sports</a></div>"
+            + "".join(f"<div>{t}</div>" for t in story) + "<div><a href=/m>More stories from the valley</a></div>")
+    assert main_text(page, tree) == " ".join(story)
+
+
+def test_deep_and_long_pages_take_linear_time():
+    tree, deep = fit_tree(*training_blocks()), 20_000
+    start = time.process_time()
+    assert main_text('<div class="ad">' * deep + "x" + "<ul><li>a</li>" * deep, tree) == ""
+    assert main_text("<article>" + "<div>x" * deep + "</b></div><li>q</li>" * deep, tree).count("q") == deep
+    assert time.process_time() - start < 30
