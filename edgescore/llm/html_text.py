@@ -284,6 +284,12 @@ PAGES = (
 0 <div><a href=/w>What our readers wrote last week</a> <a href=/k>Ten islands for a short trip</a></div>
 0 <div><a href=/j>Jobs on the island</a></div>
 0 <div>Contact</div>""",
+    """0 <div><a href=/>Walks and talks for all ages</a></div>
+1 <div>The talk on owls is on Friday evening, and everyone who comes can hold one of the young birds afterwards.</div>
+1 <div>Tea is free.</div>
+0 <div><a href=/t>All talks of this year</a> <a href=/u>Past talks</a></div>""",
+    """1 <div>The path along the canal is open again after the storm, but the lower bridge stays closed until the spring.</div>
+0 <div><a href=/p>Back to the list of all paths</a></div>""",
 )
 
 
