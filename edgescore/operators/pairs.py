@@ -18,10 +18,10 @@ from edgescore.operators.joins import HotKeyParts, find_hot_ends, skew_safe_join
 from edgescore.plans.workspace import run_folder, write_table
 
 
-def label_pairs(candidates: DataFrame, edges: DataFrame) -> DataFrame:
+def label_pairs(candidates: DataFrame, edges: DataFrame, *, dedupe: bool = False) -> DataFrame:
     """Label each candidate 1 per matching directed edge row, else 0 once.
 
-    An edge listed twice doubles its candidate, and edge (A, B) does not label
+    An edge listed twice doubles its candidate, unless ``dedupe`` is set, and edge (A, B) does not label
     candidate (B, A).  Returns the candidate's src_id and dst_id plus ``label``.
     The join key is the whole pair, so rows sharing a key are identical
     copies: there is nothing to salt them by, and adaptive execution splits a
@@ -29,6 +29,8 @@ def label_pairs(candidates: DataFrame, edges: DataFrame) -> DataFrame:
     """
     e = edges.select(F.col("src_id").alias("_edge_src"), F.col("dst_id").alias("_edge_dst"),
                      F.lit(1).alias("_edge"))
+    if dedupe:
+        e = e.distinct()
     joined = skew_safe_join(candidates.select("src_id", "dst_id"), e, ["src_id", "dst_id"],
                             ["_edge_src", "_edge_dst"], "left")
     return joined.select("src_id", "dst_id",

@@ -96,9 +96,9 @@ def bounded_rows(df: DataFrame, rows: int | None, seed: int = FOLD_SEED,
                      < int(parts * rows / total))
 
 
-def hard_prediction_evaluator(label: str = "label") -> BinaryClassificationEvaluator:
-    """ROC area with the 0/1 prediction as the score."""
-    return BinaryClassificationEvaluator(rawPredictionCol="prediction", labelCol=label,
+def roc_evaluator(label: str = "label", score_col: str = "prediction") -> BinaryClassificationEvaluator:
+    """ROC area with ``score_col`` as the score, by default the 0/1 prediction."""
+    return BinaryClassificationEvaluator(rawPredictionCol=score_col, labelCol=label,
                                          metricName="areaUnderROC")
 
 
@@ -114,9 +114,13 @@ class DepthSearch:
 def tune_depth(train: DataFrame, kind: str = "decision_tree", depths=DEPTH_GRID,
                folds: int = FOLDS, parallelism: int = 4, seed: int = FOLD_SEED,
                features: str = "features", label: str = "label",
-               fit_rows: int | None = TREE_FIT_ROWS) -> DepthSearch:
+               fit_rows: int | None = TREE_FIT_ROWS, score_col: str = "prediction") -> DepthSearch:
     """k-fold search over ``depths``; the best (ties to the smaller depth) is
-    refitted on all rows of the search: about ``fit_rows`` of ``train``, or all for None."""
+    refitted on all rows of the search: about ``fit_rows`` of ``train``, or all for None.
+
+    Depths are compared by ROC area of the 0/1 predictions; with ``score_col``
+    'probability', by that of the scores.
+    """
     train = bounded_rows(train, fit_rows)
     est = decision_tree() if kind == "decision_tree" else random_forest()
     est = est.setFeaturesCol(features).setLabelCol(label)
@@ -126,7 +130,7 @@ def tune_depth(train: DataFrame, kind: str = "decision_tree", depths=DEPTH_GRID,
     grid = ParamGridBuilder().addGrid(est.maxDepth, list(depths)).build()
     data = add_folds(train, folds, seed)
     cv = CrossValidator(estimator=est, estimatorParamMaps=grid,
-                        evaluator=hard_prediction_evaluator(label), numFolds=folds,
+                        evaluator=roc_evaluator(label, score_col), numFolds=folds,
                         foldCol="fold", parallelism=parallelism, seed=seed)
     model = cv.fit(data)
     metrics = list(model.avgMetrics)

@@ -91,3 +91,21 @@ def test_depth_search_takes_a_bound(spark, data_root):
     alone = TU.tune_depth(TU.bounded_rows(feats.train, 300), depths=(2,), folds=2, fit_rows=None)
     assert bounded.leaderboard.collect() == alone.leaderboard.collect()
     assert bounded.model.toDebugString.split("\n", 1)[1] == alone.model.toDebugString.split("\n", 1)[1]
+
+
+def test_repeated_edges_can_label_a_candidate_once(spark):
+    pairs = spark.createDataFrame([("a", "b"), ("b", "a"), ("a", "b")], "src_id string, dst_id string")
+    edges = spark.createDataFrame([("a", "b"), ("a", "b"), (None, "b")], "src_id string, dst_id string")
+    assert sorted(map(tuple, P.label_pairs(pairs, edges).collect())) == [("a", "b", 1)] * 4 + [("b", "a", 0)]
+    assert sorted(map(tuple, P.label_pairs(pairs, edges, dedupe=True).collect())) == [("a", "b", 1)] * 2 + [("b", "a", 0)]
+
+
+def test_depth_search_can_compare_scores(spark):
+    # Positives are 1, 9 and 4 in ten by the value of x, so first and last have one prediction but two scores.
+    rows = [(f"s{i}", f"d{i}", float(i % 10 < (1, 9, 4)[i // 10 % 3]), i // 10 % 3) for i in range(1200)]
+    table = spark.createDataFrame(rows, "src_id string, dst_id string, label double, x int")
+    train = FT.assembler(["x"]).transform(table)
+    hard, soft = [TU.tune_depth(train, depths=(2,), folds=2, **options).leaderboard.first().asDict()
+                  for options in ({}, {"score_col": "probability"})]
+    name = next(k for k, v in hard.items() if isinstance(v, float))
+    assert soft[name] > hard[name] + 0.01
