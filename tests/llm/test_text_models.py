@@ -9,7 +9,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from edgescore.llm.backoff_scores import BACKOFF, backoff_scores
+from edgescore.llm import backoff_scores as language_model
+from edgescore.llm.backoff_scores import BACKOFF, backoff_scores, ngram_requests, word_slices
 from edgescore.llm.line_chunks import line_chunks, remove_repeated_chunks
 from edgescore.llm.mixing import mix_sources, tempered_rates
 from edgescore.llm.quality import good_documents
@@ -72,6 +73,22 @@ def test_scores_follow_the_counts(make_docs, common):
     assert backoff_scores(make_docs([])).count() == 0
 
 
+def test_scores_do_not_depend_on_slices_and_buckets(make_docs, sentence, monkeypatch):
+    docs = make_docs([(i, sentence(i % 7, 9)) for i in range(20)] + [(3, "a b"), (None, "a b c"), (None, None)])
+    expected = {r["doc_id"]: (r["n_words"], pytest.approx(r["log_score"])) for r in backoff_scores(docs).collect()}
+    monkeypatch.setattr(language_model, "SLICE_WORDS", 10)
+    monkeypatch.setattr(language_model, "BUCKET_NGRAMS", 20)
+    assert {r["doc_id"]: (r["n_words"], r["log_score"]) for r in backoff_scores(docs).collect()} == expected
+
+
+def test_counting_moves_little_more_than_the_text(make_docs, sentence):
+    # Made-up words that hardly repeat are the hardest to pack.
+    texts = [sentence(i, 2000) for i in range(40)]
+    slices = word_slices(make_docs(list(enumerate(texts))).coalesce(1)).withColumn("slice", F.lit(0).cast("long"))
+    size = F.aggregate(F.concat("keys", "counts"), F.lit(0), lambda n, part: n + F.length(part))
+    assert ngram_requests(slices, 4).agg(F.sum(size)).first()[0] < 3.5 * sum(map(len, texts))
+
+
 def test_repeated_passages_go_once(make_docs, sentence):
     lines = [sentence(i, 6) for i in range(40)]
     shared = "\n".join(lines)
