@@ -58,3 +58,18 @@ def test_a_seed_with_shared_codes_is_given_up(spark, papers, monkeypatch):
     monkeypatch.setattr(P, "codes_are_exact", lambda coded: False)
     with pytest.raises(RuntimeError):
         P.coded_papers(T.tokenize(papers))
+
+
+@pytest.mark.parametrize("bits", [31, 3])
+def test_pairs_carry_short_codes_that_tell_all_tokens_apart(spark, papers, monkeypatch, bits):
+    monkeypatch.setattr(P, "SHORT_BITS", bits)  # with 3 bits, most codes start like another one
+    nodes = T.tokenize(papers)
+    words = {r.node_id: (r.title_clean, r.authors_tokens, r.abstract_clean) for r in nodes.collect()}
+    pairs = spark.createDataFrame([(a, b) for a in words for b in words], "src_id string, dst_id string")
+    joined = P.attach_both(pairs, P.coded_papers(nodes), attributes=False)
+    assert {t for c, t in joined.dtypes if c.endswith("_codes")} == {"array<int>"}
+    found = joined.select("src_id", "dst_id", *[
+        tagged_overlap(f"src_{c}_codes", f"dst_{c}_codes") for c in ("title", "authors", "abstract")]).collect()
+    assert len(found) == 41 * 41
+    for a, b, *shared in found:
+        assert shared == [sum((Counter(x) & Counter(y)).values()) for x, y in zip(words[a], words[b])]
