@@ -56,6 +56,12 @@ def test_influence_of_small_graphs(graph, scratch):
     assert {r["influence"] for r in alone} == {0.25}
 
 
+def test_links_are_kept_as_numbers(spark, graph, scratch):
+    influence(*graph("ABC", [("A", "B"), ("C", "B")]), scratch)
+    links = spark.read.parquet(f"{scratch}/links")
+    assert links.dtypes == [("place", "bigint"), ("dst", "bigint")] and links.count() == 2
+
+
 def check_pairs(rows, ids, links):
     pairs = [(r["src_id"], r["dst_id"]) for r in rows]
     drawn = {(r["src_id"], r["dst_id"]) for r in rows if r["label"] == 0}
