@@ -49,6 +49,11 @@ def test_naive_bayes_matches_closed_form(scalar_features):
         assert row.prediction == (1.0 if r[1.0] > r[0.0] else 0.0)
 
 
+def test_classifiers_know_the_classes_without_a_pass_over_the_rows(scalar_features):
+    for table in (scalar_features.train, scalar_features.test):
+        assert table.schema["label"].metadata["ml_attr"]["type"] == "binary"
+
+
 @pytest.mark.parametrize("name", ["logistic_regression", "linear_svm", "gradient_boosted_trees",
                                   "decision_tree", "random_forest"])
 def test_models_score_every_candidate(scalar_features, name):
