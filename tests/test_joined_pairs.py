@@ -39,6 +39,15 @@ def test_destination_adds_the_cited_paper_and_its_vector(spark, papers):
     assert all(r.dst_tf_idf == vectors[r.dst_id, r.dst_year] for r in found)
 
 
+def test_words_travel_as_one_text_and_come_back_as_lists(spark):
+    lists = [["a", "", "b,c"], [""], [], None, ["", ""]]
+    side = spark.createDataFrame([(i, x, [t.replace(",", "\n") for t in x] if x is not None else None) for i, x in enumerate(lists)],
+                                 "id int, src_title_clean array<string>, src_authors array<string>")
+    packed = P.packed_lists(side)
+    assert dict(packed.dtypes) == {"id": "int", "src_title_clean": "string", "src_authors": "string"}
+    assert sorted(P.unpacked_lists(packed, side).collect()) == sorted(side.collect())
+
+
 def test_slots_of_the_assembled_vector(spark, papers):
     nodes = T.prepare_nodes(papers).nodes
     pairs = spark.createDataFrame([("2", "1", 1)], "src_id string, dst_id string, label int")
