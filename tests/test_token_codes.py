@@ -73,3 +73,27 @@ def test_pairs_carry_short_codes_that_tell_all_tokens_apart(spark, papers, monke
     assert len(found) == 41 * 41
     for a, b, *shared in found:
         assert shared == [sum((Counter(x) & Counter(y)).values()) for x, y in zip(words[a], words[b])]
+
+
+def test_rare_codes_travel_beside_frequent_ones(spark, papers, monkeypatch):
+    monkeypatch.setattr(P, "FREQUENT_CODES", 20)
+    nodes = T.tokenize(papers)
+    words = {r.node_id: r.abstract_clean for r in nodes.collect()}
+    coded = P.coded_papers(nodes)
+    numbers = Counter(n for r in coded.select("abstract_short").collect() for n in r.abstract_short)
+    assert min(n for n, _ in numbers.most_common(10)) >= -20 and max(numbers) >= 0
+    pairs = spark.createDataFrame([(a, b) for a in words for b in words], "src_id string, dst_id string")
+    found = P.attach_both(pairs, coded, attributes=False).select(
+        "src_id", "dst_id", tagged_overlap("src_abstract_codes", "dst_abstract_codes")).collect()
+    assert len(found) == 41 * 41
+    assert all(shared == sum((Counter(words[a]) & Counter(words[b])).values()) for a, b, shared in found)
+
+
+def test_small_numbers_are_packed_apart(spark):
+    lists = [[], None, [-1, -128, -129, -32768, -32769, 0, 7, 1 << 30]]
+    side = spark.createDataFrame([(i, x) for i, x in enumerate(lists)], "id int, codes array<int>")
+    packed = P.packed_lists(side)
+    assert [tuple(map(len, r.codes)) if r.codes else None for r in packed.orderBy("id").collect()] == [
+        (0, 0), None, (4, 4)]
+    found = P.unpacked_lists(packed, side).orderBy("id").collect()
+    assert [r.codes and sorted(r.codes) for r in found] == [x and sorted(x) for x in lists]
