@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.linalg import Vectors
 
 from edgescore.operators import models as MD
-from edgescore.operators.trees import TreeModel
+from edgescore.operators.trees import TreeModel, _best_splits
+from edgescore.operators.tuning import _areas_of_predictions, roc_evaluator
 
 WIDTH = 300
 
@@ -49,3 +51,29 @@ def test_saved_trees_give_the_same_scores(spark, rows, scratch):
     model = MD.random_forest(3, trees=3).fit(rows)
     model.save(f"{scratch}/model")
     assert scores(TreeModel.load(spark, f"{scratch}/model"), rows) == scores(model, rows)
+
+
+def test_splits_of_many_nodes_are_found_together():
+    # Two slots with three and two value ranges; zeros are in the middle range and the first one.
+    first, zeros, size = np.array([0, 3, 5]), np.array([1, 0], np.int8), 6
+    rng, counts, expected = random.Random(3), [], {}
+    for node in range(200):
+        rows = [(rng.randrange(3), rng.randrange(2), rng.randrange(2)) for _ in range(rng.randrange(1, 12))]
+        for a, b, label in rows:
+            counts += [(node * size + cell, 1.0, float(label)) for cell in [size - 1] + [a] * (a != 1) + [3 + b] * (b != 0)]
+        gains = {}
+        for slot, at in ((0, 0), (0, 1), (1, 0)):
+            sides = [[r[2] for r in rows if (r[slot] <= at) == left] for left in (True, False)]
+            if all(sides):
+                gains[slot, at] = sum(sum(s)**2 / len(s) for s in sides) - sum(r[2] for r in rows)**2 / len(rows)
+        best = max(gains, key=lambda k: round(gains[k], 9), default=None)
+        expected[node] = best if best and gains[best] > 1e-9 else (-1, 0)
+    rng.shuffle(counts)
+    found = _best_splits(*map(np.array, zip(*counts)), first, zeros).to_pylist()
+    assert {r["node"]: (r["slot"], r["bin"]) for r in found} == expected
+
+
+def test_areas_counted_in_one_job_equal_those_of_spark_ml(spark):
+    tables = [[(0.0, 1.0), (0.0, 0.0), (0.0, 0.0), (1.0, 1.0), (1.0, 0.0)], [(0.0, 1.0), (0.0, 0.0)], [(1.0, 1.0)], [(1.0, 0.0), (0.0, 1.0)]]
+    tables = [spark.createDataFrame(rows, "label double, prediction double") for rows in tables]
+    assert _areas_of_predictions(tables, "label") == pytest.approx([roc_evaluator().evaluate(t) for t in tables])
